@@ -13,18 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .relational import join_on_groups
+from .relational import join_on_groups, running_totals
 
 
 def value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """(by..., value, cnt, cum, prev_cum, n): counts per distinct value with running totals."""
+    """(by..., value, cnt, cum, prev_cum, n): counts per distinct value with running totals.
+
+    Running totals come from range-partitioned slices, so a hot group is spread
+    over many tasks.
+    """
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(*by).orderBy(value)
-    return (
-        counts.withColumn("cum", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("n", F.sum("cnt").over(Window.partitionBy(*by)))
-        .withColumn("prev_cum", F.col("cum") - F.col("cnt"))
-    )
+    cum = running_totals(counts, [value], ["cnt"], by).withColumnRenamed("cnt_cum", "cum")
+    sizes = counts.groupBy(*by).agg(F.sum("cnt").alias("n"))
+    return join_on_groups(cum, sizes, by).withColumn("prev_cum", F.col("cum") - F.col("cnt"))
 
 
 def _value_at_rank(rank: Column) -> Column:
@@ -32,37 +33,54 @@ def _value_at_rank(rank: Column) -> Column:
     return F.min(F.when((F.col("prev_cum") < rank) & (rank <= F.col("cum")), F.col("value_")))
 
 
-def hazen_quantiles(df: DataFrame, value: str, by: list[str], probs: dict[str, float]) -> DataFrame:
-    """Hazen quantiles: h = n*p + 0.5, interpolated between x(floor h) and x(floor h + 1), clamped."""
+def _position(method: str, p: float) -> Column:
+    n = F.col("n")
+    if method == "hazen":
+        return n * p + 0.5
+    if method == "type7":
+        return (n - 1) * p + 1
+    raise ValueError(f"unknown quantile method {method!r}")
+
+
+def exact_quantiles(df: DataFrame, value: str, by: list[str], probs: dict[str, float],
+                    method: str = "type7") -> DataFrame:
+    """Exact quantiles per group from ranks over value counts.
+
+    ``type7``: x at position 1 + (n-1)p; ``hazen``: x at n*p + 0.5. Both
+    interpolate linearly between x(floor h) and x(floor h + 1), clamped to
+    x(1)..x(n). Only the value counts are ranked, never the raw rows.
+    """
     vc = value_counts(df, value, by).withColumnRenamed(value, "value_")
-    h = {name: F.col("n") * p + 0.5 for name, p in probs.items()}
-    lo = {name: F.least(F.greatest(F.floor(e), F.lit(1)), F.col("n")) for name, e in h.items()}
-    hi = {name: F.least(F.greatest(F.floor(e) + 1, F.lit(1)), F.col("n")) for name, e in h.items()}
+    pos = {name: _position(method, p) for name, p in probs.items()}
+    cols = []
+    for name, h in pos.items():
+        lo = F.least(F.greatest(F.floor(h), F.lit(1)), F.col("n"))
+        hi = F.least(F.greatest(F.floor(h) + 1, F.lit(1)), F.col("n"))
+        frac = F.when(h < 1, 0.0).when(h >= F.col("n"), 0.0).otherwise(h - F.floor(h))
+        cols += [lo.alias(f"__{name}_lo"), hi.alias(f"__{name}_hi"), frac.alias(f"__{name}_f")]
+    vc = vc.select("*", *cols)
     aggs = [F.first("n").alias("n")]
     for name in probs:
-        aggs += [_value_at_rank(lo[name]).alias(f"__{name}_lo"), _value_at_rank(hi[name]).alias(f"__{name}_hi")]
-    # Fractions are constant within a group (they depend on n only); first() reads them.
-    vc = vc.select("*", *[(h[name] - F.floor(h[name])).alias(f"__{name}_frac") for name in probs])
-    vc = vc.select("*", *[
-        F.when(h[name] < 1, 0.0).when(h[name] >= F.col("n"), 0.0).otherwise(F.col(f"__{name}_frac"))
-        .alias(f"__{name}_f") for name in probs
-    ])
-    aggs += [F.first(f"__{name}_f").alias(f"__{name}_f") for name in probs]
+        aggs += [
+            _value_at_rank(F.col(f"__{name}_lo")).alias(f"__{name}_vlo"),
+            _value_at_rank(F.col(f"__{name}_hi")).alias(f"__{name}_vhi"),
+            F.first(f"__{name}_f").alias(f"__{name}_f"),
+        ]
     out = vc.groupBy(*by).agg(*aggs)
-    cols = [
-        (F.col(f"__{name}_lo") + F.col(f"__{name}_f") * (F.col(f"__{name}_hi") - F.col(f"__{name}_lo")))
+    result = [
+        (F.col(f"__{name}_vlo") + F.col(f"__{name}_f") * (F.col(f"__{name}_vhi") - F.col(f"__{name}_vlo")))
         .cast("double").alias(name)
         for name in probs
     ]
-    return out.select(*by, "n", *cols)
+    return out.select(*by, "n", *result)
+
+
+def hazen_quantiles(df: DataFrame, value: str, by: list[str], probs: dict[str, float]) -> DataFrame:
+    return exact_quantiles(df, value, by, probs, "hazen")
 
 
 def type7_quantiles(df: DataFrame, value: str, by: list[str], probs: dict[str, float]) -> DataFrame:
-    """Type-7 quantiles (x at 1+(n-1)p, linearly interpolated), exact, per group."""
-    names = list(probs)
-    q = F.percentile(F.col(value).cast("double"), [probs[n] for n in names])
-    out = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-    return out.select(*by, "n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+    return exact_quantiles(df, value, by, probs, "type7")
 
 
 def box_stats(df: DataFrame, value: str, by: list[str], method: str = "type7") -> DataFrame:
@@ -93,12 +111,10 @@ def gaussian_kde(df: DataFrame, value: str, by: str, points: int = 512, out: str
     """
     data = df.where(F.col(value).isNotNull())
     x = F.col(value).cast("double")
-    stats = data.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp(x).alias("sd"),
-        F.percentile(x, [0.25, 0.75]).alias("q"),
-    )
-    iqr_scale = (F.col("q")[1] - F.col("q")[0]) / 1.34
+    moments = data.groupBy(by).agg(F.stddev_samp(x).alias("sd"))
+    quart = type7_quantiles(data, value, [by], {"q1": 0.25, "q3": 0.75})
+    stats = quart.join(moments, by)
+    iqr_scale = (F.col("q3") - F.col("q1")) / 1.34
     lo = F.least(F.col("sd"), iqr_scale)
     lo = F.when(lo > 0, lo).when(F.col("sd") > 0, F.col("sd")).otherwise(F.lit(1.0))
     stats = stats.select(by, "n", (0.9 * lo * F.pow(F.col("n").cast("double"), -0.2)).alias("h"))

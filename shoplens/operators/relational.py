@@ -100,3 +100,45 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str
         c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def _block_offsets(tagged: DataFrame, by: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Per (group, range partition): totals of earlier partitions of the same group."""
+    blocks = tagged.groupBy("__pid", *by).agg(*[e.alias(f"__blk_{name}") for name, e in sums.items()])
+    w = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
+        "__pid", *by,
+        *[F.coalesce(F.sum(f"__blk_{name}").over(w), F.lit(0)).alias(f"__off_{name}") for name in sums],
+        *[F.col(f"__blk_{name}") for name in sums],
+    )
+
+
+def running_totals(df: DataFrame, order: list[str], sums: list[str], by: list[str] | None = None) -> DataFrame:
+    """Add ``<col>_cum``: the inclusive running sum of each ``sums`` column within ``by``, in ``order``.
+
+    ``order`` must be a total order within each group. The rows are range
+    partitioned on (by, order), so one large group is spread over many tasks
+    instead of one: each task sums its own slice, the per-slice totals (one row
+    per group and partition) give each slice its offset, and a join adds it.
+    """
+    by = by or []
+    keys = [*by, *order]
+    tagged = df.repartitionByRange(*keys).withColumn("__pid", F.spark_partition_id())
+    local = Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_local = tagged.select("*", *[F.sum(c).over(local).alias(f"__loc_{c}") for c in sums])
+    offsets = _block_offsets(with_local, by, {c: F.sum(c) for c in sums})
+    joined = join_on_groups(with_local, offsets.drop(*[f"__blk_{c}" for c in sums]), ["__pid", *by])
+    return joined.select(
+        *df.columns, *[(F.col(f"__loc_{c}") + F.col(f"__off_{c}")).alias(f"{c}_cum") for c in sums]
+    )
+
+
+def row_index(df: DataFrame, order: list[str], by: list[str] | None = None, out: str = "row_index") -> DataFrame:
+    """0-based position of each row within its ``by`` group in ``order`` (a total order), exact.
+
+    Same range-partitioned scheme as :func:`running_totals`; no group is ever
+    gathered into one task.
+    """
+    with_one = df.withColumn("__one", F.lit(1))
+    out_df = running_totals(with_one, order, ["__one"], by)
+    return out_df.withColumn(out, F.col("__one_cum") - 1).drop("__one", "__one_cum")
