@@ -165,21 +165,32 @@ def _token_value(attrs: Column, i: Column) -> Column:
     return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), start, step)
 
 
-def sentiment_from_attrs(attrs: Column) -> Column:
-    """Compound score in [-1, 1] rounded to 4 places; 0 with no lexicon token; NULL for no tokens."""
-    values = F.transform(
+def token_values(attrs: Column) -> Column:
+    """Per token: its valence after the look-back rules, 0 for a token without valence."""
+    return F.transform(
         attrs,
         lambda a, i: F.when(a["valence"].isNotNull(), _token_value(attrs, i)).otherwise(F.lit(0.0)),
     )
-    s = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    score = F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)
-    return F.when(F.size(attrs) == 0, F.lit(None).cast("double")).otherwise(score)
+
+
+def compound(total: Column) -> Column:
+    """s / sqrt(s^2 + alpha), rounded to 4 places. ``total`` should be a column reference."""
+    return F.round(total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA)), 4)
 
 
 def sentiment_score(df: DataFrame, tokens: str, dictionary: Dictionary, out: str = "sentiment_score") -> DataFrame:
-    """Lexicon score of each row's ``tokens`` with look-back booster, dampener and negator rules."""
+    """Lexicon score of each row's ``tokens`` with look-back booster, dampener and negator rules.
+
+    Score in [-1, 1] rounded to 4 places; 0 with no lexicon token; NULL for no
+    tokens. Each intermediate is its own column, so the token annotations and
+    the valence sum are computed once per row.
+    """
     annotated = dictionary.annotate(df, tokens, "__score_attrs")
-    return annotated.withColumn(out, sentiment_from_attrs(F.col("__score_attrs"))).drop("__score_attrs")
+    summed = annotated.withColumn(
+        "__score_sum", F.aggregate(token_values(F.col("__score_attrs")), F.lit(0.0), lambda acc, v: acc + v)
+    )
+    score = F.when(F.size("__score_attrs") == 0, F.lit(None).cast("double")).otherwise(compound(F.col("__score_sum")))
+    return summed.withColumn(out, score).drop("__score_attrs", "__score_sum")
 
 
 def sentiment_category(score: Column | str, pos: float = 0.2, neg: float = -0.2) -> Column:

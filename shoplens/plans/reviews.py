@@ -8,6 +8,13 @@ lower-cased and reduced to ASCII letters and white space.
 
 from __future__ import annotations
 
+import threading
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +24,7 @@ from ..operators import distributions as dist
 from ..operators import relational as rel
 from ..operators import sketches
 from ..operators import text as tx
-from ..session import publish
+from ..session import publish, table_path
 from ..sources.tables import read_table
 
 CLEAN_COLUMNS = [
@@ -275,9 +282,12 @@ def sentiment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("recommended").alias("axis"), parse_int_flag("recommended_ind").alias("y")),
         )).alias("p"),
     ).select("p.axis", "score_bin", "p.y")
+    # NULLs are excluded by the count, not by a filter: a filter on the score would
+    # be pushed below the de-duplication with the whole scoring expression inlined.
+    counted = F.count_if(F.col("score_bin").isNotNull() & F.col("y").isNotNull())
     return (
-        both.where(F.col("score_bin").isNotNull() & F.col("y").isNotNull())
-        .groupBy("axis", "score_bin", "y").agg(F.count(F.lit(1)).alias("review_count"))
+        both.groupBy("axis", "score_bin", "y").agg(counted.alias("review_count"))
+        .where(F.col("review_count") > 0)
     )
 
 
@@ -333,3 +343,117 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = tx.term_frequencies(tokens, "review_id", "tokens")
     weighted = tx.tf_idf(counts.crossJoin(F.broadcast(n_docs)), "review_id", F.col("n"))
     return weighted
+
+
+# ---------------------------------------------------------------- topics and classification
+
+TOPICS = 10
+TOPIC_ITERATIONS = 10
+TOPIC_TERMS = 10
+SEED = 123
+MAX_VOCABULARY = 1 << 20
+
+_FITTED: dict[tuple, object] = {}
+_FIT_LOCK = threading.Lock()
+
+
+def tfidf_stages(max_vocabulary: int = MAX_VOCABULARY) -> list:
+    """Term counts over a vocabulary of every term (up to ``max_vocabulary``) and IDF weights.
+
+    Spark's IDF is ln((N + 1) / (df + 1)), the weight of :func:`review_tfidf`.
+    """
+    return [
+        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max_vocabulary, minDF=1.0),
+        IDF(inputCol="tf", outputCol="tfidf"),
+    ]
+
+
+def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    tokens = processed_reviews(load_clean(spark, data_dir), dictionary(spark, data_dir))
+    return tokens.select("review_id", "tokens", "recommended_ind")
+
+
+def topic_model(spark: SparkSession, data_dir: str, k: int = TOPICS, iterations: int = TOPIC_ITERATIONS):
+    """Fit (once per session and input folder) TF-IDF plus online LDA and save the pipeline."""
+    key = ("topics", spark.sparkContext.applicationId, data_dir, k, iterations)
+    with _FIT_LOCK:
+        if key not in _FITTED:
+            tokens = review_tokens(spark, data_dir).select("review_id", "tokens")
+            lda = LDA(k=k, maxIter=iterations, seed=SEED, featuresCol="tfidf", optimizer="online")
+            model = Pipeline(stages=[*tfidf_stages(), lda]).fit(tokens)
+            model.write().overwrite().save(table_path(spark, "models/review_topics"))
+            _FITTED[key] = model
+        return _FITTED[key]
+
+
+def review_topics(spark: SparkSession, data_dir: str, k: int = TOPICS, terms: int = TOPIC_TERMS) -> DataFrame:
+    """Each topic's ``terms`` heaviest terms with their weights, heaviest first."""
+    model = topic_model(spark, data_dir, k)
+    vocabulary = model.stages[0].vocabulary
+    described = model.stages[-1].describeTopics(terms).collect()
+    rows = [
+        (int(r["topic"]), rank + 1, vocabulary[i], float(w))
+        for r in described
+        for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))
+    ]
+    return spark.createDataFrame(rows, "topic int, term_rank int, term string, weight double")
+
+
+def review_topic_mixture(spark: SparkSession, data_dir: str, k: int = TOPICS) -> DataFrame:
+    """Every cleaned review's topic mixture and its dominant topic (lowest index on ties)."""
+    model = topic_model(spark, data_dir, k)
+    mixed = model.transform(review_tokens(spark, data_dir).select("review_id", "tokens"))
+    dist_col = vector_to_array("topicDistribution")
+    return mixed.select(
+        "review_id", dist_col.alias("topic_distribution")
+    ).withColumn(
+        "dominant_topic",
+        (F.array_position("topic_distribution", F.array_max("topic_distribution")) - 1).cast("int"),
+    )
+
+
+def recommendation_classifier(spark: SparkSession, data_dir: str, train_share: float = 0.7) -> DataFrame:
+    """Logistic regression of the recommendation flag on TF-IDF features; test rows scored.
+
+    TF-IDF is fitted on all cleaned reviews; rows are split by a seeded hash
+    of review_id, so the split does not depend on partitioning.
+    """
+    tokens = review_tokens(spark, data_dir)
+    flag = parse_int_flag("recommended_ind")
+    labelled = tokens.where(flag.isin(0, 1)).withColumn("label", flag.cast("int"))
+    tfidf = Pipeline(stages=tfidf_stages()).fit(tokens.select("tokens")).transform(labelled)
+    u = F.pmod(F.xxhash64(F.lit(SEED), F.col("review_id")), F.lit(1 << 30)) / float(1 << 30)
+    tfidf = tfidf.withColumn("__train", u < train_share).withColumn("y", F.col("label").cast("double"))
+    lr = LogisticRegression(featuresCol="tfidf", labelCol="y", maxIter=50, regParam=0.01,
+                            elasticNetParam=0.0)
+    model = lr.fit(tfidf.where("__train"))
+    model.write().overwrite().save(table_path(spark, "models/recommendation_classifier"))
+    scored = model.transform(tfidf.where(~F.col("__train")))
+    prob = vector_to_array("probability")[1]
+    return scored.select(
+        "review_id", "label", prob.alias("probability"),
+        F.when(prob >= 0.5, 1).otherwise(0).alias("prediction"),
+    )
+
+
+# ---------------------------------------------------------------- the whole review run
+
+REPORTS = [
+    "sentiment_breakdown", "sentiment_correlations", "sentiment_scatter", "sentiment_rating_crosstab",
+    "item_sentiment_summary", "reviews_per_department", "department_ratings", "rating_matrix",
+    "department_summary", "complaint_words", "top_ages", "top_age_ratings", "class_ratings",
+    "items_needing_improvement", "most_reviewed_items", "review_topics",
+]
+
+
+def review_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, score and fit topics, then write the scored table and every report.
+
+    Returns one row per written table with its row count.
+    """
+    jobs = globals()
+    written = [("reviews_clean", clean_reviews(spark, data_dir).count()),
+               ("reviews_scored", score_reviews(spark, data_dir).count())]
+    for name in REPORTS:
+        written.append((f"report_{name}", publish(jobs[name](spark, data_dir), f"report_{name}").count()))
+    return spark.createDataFrame(written, "table_name string, rows bigint")
