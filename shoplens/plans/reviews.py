@@ -92,17 +92,23 @@ INGEST_COLUMNS = [
 ]
 
 
+def typed_columns(prefix: str = "") -> list:
+    """The typed review columns, read from raw columns (optionally inside struct ``prefix``)."""
+    c = (lambda n: F.col(f"{prefix}.{n}").alias(n)) if prefix else F.col
+    return [
+        F.col("review_id"), c("clothing_id"), c("age"), c("title"), c("review_text"), c("rating"),
+        parse_int_flag(f"{prefix}.recommended_ind" if prefix else "recommended_ind").alias("recommended"),
+        c("department_name"), c("class_name"), c("submitted_at"),
+    ]
+
+
 def latest_per_review(raw: DataFrame) -> DataFrame:
     """One row per review_id: the row with the greatest (loaded_at, row content), typed."""
     fields = [c for c in raw.columns if c not in ("review_id", "loaded_at")]
     best = raw.groupBy("review_id").agg(
         F.max_by(F.struct(*fields), F.struct("loaded_at", *fields)).alias("r")
     )
-    return best.select(
-        "review_id", "r.clothing_id", "r.age", "r.title", "r.review_text", "r.rating",
-        parse_int_flag("r.recommended_ind").alias("recommended"),
-        "r.department_name", "r.class_name", "r.submitted_at",
-    )
+    return best.select(*typed_columns("r"))
 
 
 def review_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
