@@ -254,17 +254,18 @@ def _tree(cost_complexity: float, tree_depth: int, min_n: int) -> DecisionTreeCl
     )
 
 
-_ASSEMBLER = VectorAssembler(inputCols=FEATURES, outputCol="features")
+def _assemble(df: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
 def fit_tree(train: DataFrame, cost_complexity: float, tree_depth: int, min_n: int):
-    data = _ASSEMBLER.transform(train).withColumn("y", (F.col("label") == POSITIVE_STATUS).cast("double"))
+    data = _assemble(train).withColumn("y", (F.col("label") == POSITIVE_STATUS).cast("double"))
     return _tree(cost_complexity, tree_depth, min_n).fit(data)
 
 
 def score_tree(model, df: DataFrame) -> DataFrame:
     other = [lbl for lbl in STATUS_LEVELS if lbl != POSITIVE_STATUS][0]
-    out = model.transform(_ASSEMBLER.transform(df))
+    out = model.transform(_assemble(df))
     return out.withColumn("prob_closed", vector_to_array("probability")[1]).withColumn(
         "predicted", F.when(F.col("prob_closed") > 0.5, POSITIVE_STATUS).otherwise(other)
     ).drop("features", "rawPrediction", "probability", "prediction")
@@ -571,3 +572,82 @@ def approx_income_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return q.select("card_type", F.posexplode("quantiles").alias("i", "income"), "n").select(
         "card_type", (F.col("i") + 1).cast("int").alias("decile"), "n", F.col("income").cast("double")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the reports above return, over ``accounts``
+# registered as a view. Tests run them in DuckDB and compare with the Spark jobs.
+
+KNOWN_CTE = """
+WITH known AS (SELECT * FROM accounts WHERE customer_status IN ('closed_account', 'active'))
+"""
+
+LOAD_ACCOUNTS_SQL = KNOWN_CTE + "SELECT * FROM known"
+
+AGE_BY_STATUS_SQL = KNOWN_CTE + """
+SELECT customer_status, count(*) AS accounts, avg(age) AS avg_age FROM known GROUP BY customer_status
+"""
+
+INCOME_BY_STATUS_SQL = KNOWN_CTE + """
+SELECT customer_status, count(*) AS accounts, avg(income) AS avg_income FROM known GROUP BY customer_status
+"""
+
+CLOSURE_RATE_BY_CARD_SQL = KNOWN_CTE + """
+SELECT card_type, count(*) AS accounts, count(*) FILTER (WHERE customer_status = 'closed_account') AS closed,
+       count(*) FILTER (WHERE customer_status = 'closed_account') / count(*) AS closure_rate
+FROM known GROUP BY card_type
+"""
+
+CLOSURE_RATE_BY_EDUCATION_SQL = KNOWN_CTE + """
+SELECT education, count(*) AS accounts, count(*) FILTER (WHERE customer_status = 'closed_account') AS closed,
+       count(*) FILTER (WHERE customer_status = 'closed_account') / count(*) AS closure_rate
+FROM known GROUP BY education
+"""
+
+STATUS_SHARES_BY_EDUCATION_SQL = KNOWN_CTE + """
+SELECT education, customer_status, count(*) AS accounts,
+       count(*) / sum(count(*)) OVER (PARTITION BY education) AS share
+FROM known GROUP BY education, customer_status
+"""
+
+AGE_HISTOGRAM_BY_EDUCATION_SQL = KNOWN_CTE + """
+SELECT education, customer_status, CAST(5 * ceil(age / 5 - 0.5) AS INTEGER) AS bin_center, count(*) AS accounts
+FROM known WHERE age IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+INCOME_BOX_BY_CARD_SQL = KNOWN_CTE + """,
+q AS (
+  SELECT card_type, customer_status, count(*) AS n,
+         quantile_cont(income, 0.25) AS q1, quantile_cont(income, 0.5) AS median,
+         quantile_cont(income, 0.75) AS q3
+  FROM known WHERE income IS NOT NULL GROUP BY 1, 2)
+SELECT q.card_type, q.customer_status, q.n, q.q1, q.median, q.q3,
+       min(k.income) FILTER (WHERE k.income BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1))
+         AS lower_whisker,
+       max(k.income) FILTER (WHERE k.income BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1))
+         AS upper_whisker,
+       count(*) FILTER (WHERE NOT (k.income BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)))
+         AS outlier_count
+FROM q JOIN known k ON k.card_type IS NOT DISTINCT FROM q.card_type AND k.customer_status = q.customer_status
+WHERE k.income IS NOT NULL
+GROUP BY q.card_type, q.customer_status, q.n, q.q1, q.median, q.q3
+"""
+
+CHURN_ROC_AUC_SQL = KNOWN_CTE + """,
+c AS (SELECT CAST(months_inactive_last_year AS DOUBLE) AS s,
+             count(*) FILTER (WHERE customer_status = 'closed_account') AS pos,
+             count(*) FILTER (WHERE customer_status = 'active') AS neg
+      FROM known WHERE months_inactive_last_year IS NOT NULL GROUP BY 1)
+SELECT sum(p.pos * n.neg * CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0.0 END)
+       / ((SELECT sum(pos) FROM c) * (SELECT sum(neg) FROM c)) AS roc_auc
+FROM c p, c n
+"""
+
+CHURN_CLASS_METRICS_SQL = KNOWN_CTE + """,
+t AS (SELECT customer_status = 'closed_account' AS pos, months_inactive_last_year >= 3 AS pred
+      FROM known WHERE months_inactive_last_year IS NOT NULL)
+SELECT avg(CASE WHEN pos = pred THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(*) FILTER (WHERE pos AND pred) / count(*) FILTER (WHERE pos) AS sensitivity,
+       count(*) FILTER (WHERE NOT pos AND NOT pred) / count(*) FILTER (WHERE NOT pos) AS specificity
+FROM t
+"""

@@ -538,3 +538,173 @@ def library_load(spark: SparkSession, data_dir: str, database: str = "library")
         ))
     return _union(report)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the reports above return, over the export tables
+# registered as views under their own names. Tests run them in DuckDB and
+# compare the rows with the Spark jobs.
+
+LOANS_CTE = "WITH loans AS (SELECT DISTINCT * FROM borrows)"
+
+AVAILABLE_MATERIALS_SQL = """
+SELECT material_id, title FROM materials
+WHERE material_id NOT IN (SELECT material_id FROM borrows WHERE return_date IS NULL)
+"""
+
+OVERDUE_LOANS_SQL = LOANS_CTE + """
+SELECT m.title, l.borrow_date, l.due_date
+FROM loans l JOIN materials m ON l.material_id = m.material_id
+WHERE l.return_date IS NULL AND l.due_date < DATE '2023-04-01'
+"""
+
+MOST_BORROWED_TITLES_SQL = LOANS_CTE + """
+SELECT m.title, count(*) AS borrow_count
+FROM loans l JOIN materials m ON l.material_id = m.material_id
+WHERE l.return_date IS NOT NULL
+GROUP BY m.title ORDER BY borrow_count DESC, m.title LIMIT 10
+"""
+
+AUTHOR_MATERIAL_COUNT_SQL = """
+SELECT a.name AS author_name, count(*) AS material_count
+FROM authors a JOIN authorships w ON a.author_id = w.author_id
+WHERE a.name = (SELECT name FROM authors ORDER BY author_id LIMIT 1)
+GROUP BY a.name
+"""
+
+MULTI_AUTHOR_MATERIALS_SQL = """
+SELECT m.material_id, m.title, count(w.author_id) AS author_count
+FROM materials m JOIN authorships w ON m.material_id = w.material_id
+GROUP BY m.material_id, m.title HAVING count(w.author_id) >= 2
+"""
+
+GENRE_POPULARITY_SQL = LOANS_CTE + """
+SELECT g.name AS genre_name, count(*) AS borrow_count
+FROM loans l JOIN materials m ON l.material_id = m.material_id JOIN genres g ON m.genre_id = g.genre_id
+GROUP BY g.name ORDER BY borrow_count DESC
+"""
+
+GENRE_LATE_RETURNS_SQL = LOANS_CTE + """
+SELECT g.name AS genre_name, count(*) AS returned,
+       count(*) FILTER (WHERE l.return_date > l.due_date) AS returned_late,
+       count(*) FILTER (WHERE l.return_date > l.due_date) / count(*) AS late_share
+FROM loans l JOIN materials m ON l.material_id = m.material_id JOIN genres g ON m.genre_id = g.genre_id
+WHERE l.return_date IS NOT NULL
+GROUP BY g.name
+"""
+
+LOANS_IN_PERIOD_SQL = LOANS_CTE + """
+SELECT count(*) AS loan_count FROM loans
+WHERE borrow_date BETWEEN DATE '2020-09-01' AND DATE '2020-10-31'
+"""
+
+OVERDUE_MATERIALS_SQL = LOANS_CTE + """
+SELECT borrow_id, member_id, material_id, due_date FROM loans
+WHERE return_date IS NULL AND due_date < DATE '2023-04-01'
+"""
+
+OVERDUE_ALERTS_SQL = LOANS_CTE + """
+SELECT l.borrow_id, l.member_id, p.name AS member_name, l.material_id, l.due_date
+FROM loans l JOIN members p ON l.member_id = p.member_id
+WHERE l.return_date IS NULL AND l.due_date < DATE '2023-04-01'
+"""
+
+OCCURRENCES_CTE = LOANS_CTE + """,
+occ AS (
+  SELECT member_id,
+         count(*) FILTER (WHERE due_date < DATE '2023-04-01'
+                            AND (return_date IS NULL OR return_date > due_date)) AS occurrence_count
+  FROM loans WHERE member_id IS NOT NULL GROUP BY member_id)
+"""
+
+OVERDUE_OCCURRENCES_SQL = OCCURRENCES_CTE + "SELECT member_id, occurrence_count FROM occ"
+
+DEACTIVATE_MEMBERS_SQL = OCCURRENCES_CTE + """
+SELECT p.member_id, p.name,
+       CASE WHEN o.occurrence_count >= 3 THEN 'inactive' ELSE p.status END AS status
+FROM members p LEFT JOIN occ o ON p.member_id = o.member_id
+"""
+
+REACTIVATE_MEMBERS_SQL = OCCURRENCES_CTE + """
+SELECT p.member_id, p.name,
+       CASE WHEN o.occurrence_count < 3 THEN 'active' ELSE p.status END AS status
+FROM members p LEFT JOIN occ o ON p.member_id = o.member_id
+"""
+
+MEMBER_STATUS_POLICY_SQL = OCCURRENCES_CTE + """,
+new AS (
+  SELECT p.member_id, p.name, p.status AS old_status,
+         CASE WHEN o.occurrence_count >= 3 THEN 'inactive'
+              WHEN o.occurrence_count < 3 THEN 'active'
+              ELSE p.status END AS status
+  FROM members p LEFT JOIN occ o ON p.member_id = o.member_id)
+SELECT member_id, name, status, status IS DISTINCT FROM old_status AS changed FROM new
+"""
+
+MEMBER_LOAN_SUMMARY_SQL = LOANS_CTE + """
+SELECT p.member_id,
+       count(l.borrow_id) AS loans,
+       count(l.borrow_id) FILTER (WHERE l.return_date IS NULL) AS open_loans,
+       count(l.borrow_id) FILTER (WHERE l.return_date IS NULL AND l.due_date < DATE '2023-04-01') AS overdue_loans,
+       count(l.borrow_id) FILTER (WHERE l.return_date > l.due_date) AS late_returns,
+       min(l.borrow_date) AS first_borrow, max(l.borrow_date) AS last_borrow
+FROM members p LEFT JOIN loans l ON p.member_id = l.member_id
+GROUP BY p.member_id
+"""
+
+AUTHOR_LOAN_COUNTS_SQL = LOANS_CTE + """,
+pairs AS (SELECT DISTINCT author_id, material_id FROM authorships
+          WHERE author_id IS NOT NULL AND material_id IS NOT NULL),
+per_material AS (SELECT material_id, count(*) AS n FROM loans GROUP BY material_id)
+SELECT a.author_id, a.name, count(*) AS material_count, coalesce(sum(pm.n), 0) AS loan_count
+FROM pairs p JOIN authors a ON a.author_id = p.author_id
+LEFT JOIN per_material pm ON pm.material_id = p.material_id
+GROUP BY a.author_id, a.name
+"""
+
+STAFF_WORKLOAD_SQL = LOANS_CTE + """
+SELECT l.staff_id, s.name AS staff_name, count(*) AS loans,
+       count(DISTINCT l.member_id) AS distinct_members,
+       count(*) FILTER (WHERE l.return_date IS NULL) AS open_loans
+FROM loans l LEFT JOIN staff s ON l.staff_id = s.staff_id
+GROUP BY l.staff_id, s.name
+"""
+
+MONTHLY_LOANS_BY_CATALOG_SQL = LOANS_CTE + """
+SELECT c.name AS catalog_name, CAST(date_trunc('month', l.borrow_date) AS DATE) AS month,
+       count(*) AS loans, count(DISTINCT l.material_id) AS distinct_materials
+FROM loans l JOIN materials m ON l.material_id = m.material_id
+LEFT JOIN catalogs c ON m.catalog_id = c.catalog_id
+GROUP BY 1, 2
+"""
+
+LOAD_LOANS_SQL = "SELECT DISTINCT * FROM borrows"
+
+RETURN_MATERIAL_SQL = LOANS_CTE + """
+SELECT borrow_id, material_id, coalesce(return_date, DATE '2023-04-01') AS return_date
+FROM loans WHERE material_id = 1
+"""
+
+PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k} AS key_value, count(*) AS occurrences FROM {t} "
+    f"GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in PRIMARY_KEYS.items()
+)
+
+NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {PRIMARY_KEYS[t]} AS key_value, count(*) AS violations "
+    f"FROM {t} WHERE {c} IS NULL GROUP BY {PRIMARY_KEYS[t]}"
+    for t, cols in REQUIRED.items() for c in cols
+)
+
+FOREIGN_KEY_ORPHANS_SQL = " UNION ".join(
+    f"SELECT '{c}' AS child_table, '{fk}' AS fk_column, {PRIMARY_KEYS[c]} AS child_key, {fk} AS missing_value "
+    f"FROM {c} WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)"
+    for c, fk, p, pk in FOREIGN_KEYS
+)
+
+OVER_LENGTH_VALUES_SQL = " UNION ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {PRIMARY_KEYS[t]} AS key_value, "
+    f"CAST(length({c}) AS INTEGER) AS value_length FROM {t} WHERE length({c}) > {n}"
+    for (t, c), n in MAX_LENGTHS.items()
+)

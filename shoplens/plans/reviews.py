@@ -463,3 +463,94 @@ def review_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in REPORTS:
         written.append((f"report_{name}", publish(jobs[name](spark, data_dir), f"report_{name}").count()))
     return spark.createDataFrame(written, "table_name string, rows bigint")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the reports above return, over the raw tables
+# registered as views under their own names. Tests run them in DuckDB and
+# compare the rows with the Spark jobs.
+
+CLEAN_CTE = r"""
+WITH clean AS (
+  SELECT review_id, clothing_id, age,
+         regexp_replace(lower(review_text), '[^a-zA-Z \t\n\x0B\f\r]', '', 'g') AS review_text,
+         rating, recommended_ind, department_name, class_name
+  FROM (SELECT DISTINCT * FROM reviews)
+  WHERE review_text IS NOT NULL AND rating IS NOT NULL)
+"""
+
+CLEAN_REVIEWS_SQL = CLEAN_CTE + """
+SELECT review_id, clothing_id, age, review_text, rating, recommended_ind, department_name, class_name,
+       CAST(length(review_text) AS INTEGER) AS review_length
+FROM clean
+"""
+
+REVIEW_INGEST_SQL = """
+SELECT DISTINCT review_id, clothing_id, age, title, review_text, rating,
+       TRY_CAST(trim(recommended_ind) AS INTEGER) AS recommended,
+       department_name, class_name, submitted_at
+FROM reviews
+"""
+
+REVIEW_DUPLICATE_REPORT_SQL = """
+SELECT review_id, count(*) AS copies, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+LATE_REVIEW_ARRIVALS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews),
+lag AS (SELECT CAST(date_trunc('month', submitted_at) AS DATE) AS month,
+               epoch_us(loaded_at) - epoch_us(submitted_at) AS lag FROM r)
+SELECT month,
+       count(*) FILTER (WHERE lag <= 86400000000) AS on_time,
+       count(*) FILTER (WHERE lag > 86400000000 AND lag <= 60 * 86400000000) AS late,
+       count(*) FILTER (WHERE lag > 60 * 86400000000) AS very_late,
+       CAST(floor(max(lag) / 86400000000) AS INTEGER) AS max_lag_days
+FROM lag GROUP BY month
+"""
+
+REVIEWS_PER_DEPARTMENT_SQL = CLEAN_CTE + """
+SELECT department_name, count(*) AS review_count FROM clean GROUP BY department_name
+ORDER BY review_count DESC
+"""
+
+DEPARTMENT_RATINGS_SQL = CLEAN_CTE + """
+SELECT department_name, avg(rating) AS avg_rating FROM clean GROUP BY department_name
+ORDER BY avg_rating DESC
+"""
+
+RATING_MATRIX_SQL = CLEAN_CTE + """
+SELECT department_name,
+       count(*) FILTER (WHERE rating = 1) AS rating_1, count(*) FILTER (WHERE rating = 2) AS rating_2,
+       count(*) FILTER (WHERE rating = 3) AS rating_3, count(*) FILTER (WHERE rating = 4) AS rating_4,
+       count(*) FILTER (WHERE rating = 5) AS rating_5
+FROM clean GROUP BY department_name
+"""
+
+CLASS_RATINGS_SQL = CLEAN_CTE + """
+SELECT class_name, avg(rating) AS avg_rating, count(*) AS review_count
+FROM clean WHERE class_name IS NOT NULL AND class_name <> ''
+GROUP BY class_name ORDER BY avg_rating DESC
+"""
+
+ITEMS_NEEDING_IMPROVEMENT_SQL = CLEAN_CTE + """
+SELECT clothing_id, count(*) AS review_count, avg(rating) AS avg_rating
+FROM clean GROUP BY clothing_id HAVING count(*) >= 100 AND avg(rating) < 4
+ORDER BY avg_rating
+"""
+
+MOST_REVIEWED_ITEMS_SQL = CLEAN_CTE + """
+SELECT clothing_id, count(*) AS review_count, avg(rating) AS avg_rating
+FROM clean GROUP BY clothing_id ORDER BY review_count DESC, clothing_id ASC NULLS LAST LIMIT 10
+"""
+
+TOP_AGES_SQL = CLEAN_CTE + """
+SELECT age, count(*) AS review_count FROM clean GROUP BY age
+ORDER BY review_count DESC, age ASC NULLS LAST LIMIT 10
+"""
+
+REVIEW_WORD_COUNTS_SQL = CLEAN_CTE + r"""
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_split_to_array(review_text, '[ \t\n\x0B\f\r]+')) AS word FROM clean)
+WHERE word <> '' GROUP BY word
+"""
