@@ -124,11 +124,11 @@ def gaussian_kde(df: DataFrame, value: str, by: str, points: int = 512, out: str
     grid = (
         vc.join(F.broadcast(stats), by)
         .join(F.broadcast(rng), how="inner", on=F.lit(True))
-        .select(by, x.alias("x"), "cnt", "n", "h", "gmin", "gmax",
+        .select(by, x.alias("__x"), "cnt", "n", "h", "gmin", "gmax",
                 F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     )
     g = F.col("gmin") + F.col("point") * step
-    z = (F.col(out) - F.col("x")) / F.col("h")
+    z = (F.col(out) - F.col("__x")) / F.col("h")
     contrib = F.col("cnt") * F.exp(-(z * z) / 2)
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
     return (
