@@ -7,8 +7,9 @@ positive class.
 Model fitting is split between Spark and the driver by size: Spark computes the
 sufficient statistics (class counts, sums and cross-products of the 22
 features) in one aggregation over all rows; only those fixed-size statistics
-reach the driver, where the 22 x 22 matrices are inverted. Scoring is a column
-expression, so it runs inside each task. Trees use Spark ML.
+reach the driver, where the 22 x 22 matrices are inverted. Scoring runs inside
+each task as an Arrow-batched pandas UDF over the fitted parameters. Trees use
+Spark ML.
 """
 
 from __future__ import annotations
