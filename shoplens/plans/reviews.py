@@ -409,9 +409,17 @@ def review_topic_mixture(spark: SparkSession, data_dir: str, k: int = TOPICS) ->
     """Every cleaned review's topic mixture and its dominant topic (lowest index on ties)."""
     model = topic_model(spark, data_dir, k)
     mixed = model.transform(review_tokens(spark, data_dir).select("review_id", "tokens"))
-    dist_col = vector_to_array("topicDistribution")
+    # A review without tokens carries no evidence; it gets the prior mean of the
+    # topic mixture (the normalised document concentration) instead of zeros.
+    alpha = model.stages[-1].estimatedDocConcentration().toArray()
+    prior = F.array(*[F.lit(float(a / alpha.sum())) for a in alpha])
+    raw = vector_to_array("topicDistribution")
+    total = F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v)
     return mixed.select(
-        "review_id", dist_col.alias("topic_distribution")
+        "review_id", raw.alias("__raw"), total.alias("__total")
+    ).select(
+        "review_id",
+        F.when(F.col("__total") > 0, F.col("__raw")).otherwise(prior).alias("topic_distribution"),
     ).withColumn(
         "dominant_topic",
         (F.array_position("topic_distribution", F.array_max("topic_distribution")) - 1).cast("int"),
