@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, month_start, safe_ratio
 from ..operators import relational as rel
-from ..session import publish
+from ..session import publish, table_path
 from ..sources.schemas import FOREIGN_KEYS, LIBRARY_TABLES, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED
 from ..sources.tables import read_table
 
@@ -295,7 +295,8 @@ def remove_member(spark: SparkSession, data_dir: str, name: str | None = None) -
         kept_loans = borrows.where(~F.col("member_id").eqNullSafe(F.lit(member_id)))
     kept_members = publish(kept_members, "library_members_removed")
     kept_loans = publish(kept_loans, "library_borrows_removed")
-    removed = borrows.agg(F.count_if(F.col("member_id").eqNullSafe(F.lit(member_id))).alias("loans_removed"))
+    # Plain equality: with no match (NULL id) no loan counts, not even those without a member.
+    removed = borrows.agg(F.count_if(F.col("member_id") == F.lit(member_id)).alias("loans_removed"))
     return (
         removed.crossJoin(kept_members.agg(F.count(F.lit(1)).alias("members_remaining")))
         .crossJoin(kept_loans.agg(F.count(F.lit(1)).alias("loans_remaining")))
