@@ -101,7 +101,9 @@ class Dictionary:
         key = "__tokens_key"
         keyed = df.withColumn(key, F.array_join(F.col(tokens), " "))
         texts = keyed.select(key, tokens).dropDuplicates([key])
-        exploded = texts.select(key, F.posexplode(tokens).alias("__pos", "__word"))
+        exploded = texts.select(key, F.posexplode_outer(tokens).alias("__pos", "__word")).where(
+            F.col("__pos").isNotNull()
+        )
         attrs = self.attrs.withColumnRenamed("word", "__word")
         joined = exploded.join(attrs, "__word", "left")
         regrouped = joined.groupBy(key).agg(
@@ -199,19 +201,29 @@ def sentiment_category(score: Column | str, pos: float = 0.2, neg: float = -0.2)
     return F.when(score > pos, "Positive").when(score < neg, "Negative").otherwise("Neutral")
 
 
+def explode_tokens(tokens: Column | str) -> Column:
+    """One row per token; callers drop the NULL row of an empty array with ``!= ''``.
+
+    ``explode_outer`` is used on purpose: a plain ``explode`` makes Catalyst infer
+    ``size(tokens) > 0`` and push it below the de-duplication, which inlines the
+    whole tokenizer into the scan filter and runs it twice.
+    """
+    return F.explode_outer(F.col(tokens) if isinstance(tokens, str) else tokens)
+
+
 def word_counts(df: DataFrame, tokens: str, word_col: str = "word", count_col: str = "occurrences") -> DataFrame:
     """Every occurrence of every word; empty tokens never count.
 
     The explode is followed by a partial (map-side) count, so a very common word
     is pre-aggregated in each task before the shuffle.
     """
-    words = df.select(F.explode(F.col(tokens)).alias(word_col)).where(F.col(word_col) != "")
+    words = df.select(explode_tokens(tokens).alias(word_col)).where(F.col(word_col) != "")
     return words.groupBy(word_col).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def term_frequencies(df: DataFrame, key: str, tokens: str) -> DataFrame:
     """(key, term, term_count) for each term of each row; partial counts are combined map-side."""
-    terms = df.select(key, F.explode(F.col(tokens)).alias("term")).where(F.col("term") != "")
+    terms = df.select(key, explode_tokens(tokens).alias("term")).where(F.col("term") != "")
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("term_count"))
 
 

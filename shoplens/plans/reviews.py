@@ -229,7 +229,7 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001,
                      capacity: int = 10_000) -> DataFrame:
     """Words with at least ``support`` of all word occurrences, from one bounded-memory pass."""
-    words = load_clean(spark, data_dir).select(F.explode(split_words("review_text")).alias("word"))
+    words = load_clean(spark, data_dir).select(tx.explode_tokens(split_words("review_text")).alias("word"))
     found = sketches.frequent_items(words, "word", support * 0.9, capacity)
     return found.select(F.col("item").alias("word"), F.col("count").alias("occurrences"))
 

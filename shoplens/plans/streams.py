@@ -143,7 +143,7 @@ def stream_complaint_words(spark: SparkSession, data_dir: str, source: str | Non
         & (F.col("department_name") == department) & (F.col("rating") <= max_rating)
     ).withColumn("review_text", clean_text("review_text"))
     tokens = rv.processed_reviews(low, words)
-    counts = tokens.select(F.explode("tokens").alias("word")).where(F.col("word") != "").groupBy("word").agg(
+    counts = tokens.select(F.explode_outer("tokens").alias("word")).where(F.col("word") != "").groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
 
