@@ -32,8 +32,13 @@ OVERDUE_THRESHOLD = 3
 # ---------------------------------------------------------------- building blocks
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan rows with exact repeats kept once."""
-    return read_table(spark, data_dir, "borrows").dropDuplicates()
+    """Loan rows with exact repeats kept once.
+
+    The export repeats a loan as an exact copy of its row, so rows sharing a
+    borrow_id are equal and one row per id is exactly the distinct rows. Keying
+    on the id lets Spark read only the columns a report uses.
+    """
+    return read_table(spark, data_dir, "borrows").dropDuplicates(["borrow_id"])
 
 
 def is_overdue_open(as_of: str | dt.date | None = AS_OF):
