@@ -9,6 +9,7 @@ lower-cased and reduced to ASCII letters and white space.
 from __future__ import annotations
 
 import threading
+from contextvars import ContextVar
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -61,7 +62,27 @@ def cleaned_reviews(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+# Cleaned and scored tables that a running end-to-end job has already written,
+# keyed by input folder, so its reports read them instead of recomputing.
+_PREPARED: ContextVar[dict | None] = ContextVar("shoplens_prepared_reviews", default=None)
+PREPARED_EXTRA = ["submitted_at"]
+
+
+def _prepared(data_dir: str, keep: list[str] | None) -> dict | None:
+    prepared = _PREPARED.get()
+    if prepared is None or prepared["data_dir"] != data_dir or not set(keep or []) <= set(PREPARED_EXTRA):
+        return None
+    return prepared
+
+
+def _extra(keep: list[str] | None) -> list[str]:
+    return [c for c in (keep or []) if c not in CLEAN_COLUMNS]
+
+
 def load_clean(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    prepared = _prepared(data_dir, keep)
+    if prepared is not None:
+        return prepared["clean"].select(*CLEAN_COLUMNS, *_extra(keep))
     return cleaned_reviews(read_table(spark, data_dir, "reviews"), keep)
 
 
@@ -80,7 +101,13 @@ def scored_reviews(clean: DataFrame, words: tx.Dictionary) -> DataFrame:
     return scored.withColumn("sentiment_category", tx.sentiment_category("sentiment_score"))
 
 
+SCORE_OUTPUTS = ["processed_text", "tokens", "sentiment_score", "sentiment_category"]
+
+
 def load_scored(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    prepared = _prepared(data_dir, keep)
+    if prepared is not None:
+        return prepared["scored"].select(*CLEAN_COLUMNS, *_extra(keep), *SCORE_OUTPUTS)
     return scored_reviews(load_clean(spark, data_dir, keep), dictionary(spark, data_dir))
 
 
@@ -474,13 +501,21 @@ REPORTS = [
 def review_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, score and fit topics, then write the scored table and every report.
 
-    Returns one row per written table with its row count.
+    Cleaning and scoring run once: both tables are written first, and every
+    report of the run then reads the written tables. Returns one row per
+    written table with its row count.
     """
     jobs = globals()
-    written = [("reviews_clean", clean_reviews(spark, data_dir).count()),
-               ("reviews_scored", score_reviews(spark, data_dir).count())]
-    for name in REPORTS:
-        written.append((f"report_{name}", publish(jobs[name](spark, data_dir), f"report_{name}").count()))
+    clean = publish(load_clean(spark, data_dir, PREPARED_EXTRA), "reviews_clean_run")
+    scored = publish(scored_reviews(clean, dictionary(spark, data_dir)), "reviews_scored_run")
+    token = _PREPARED.set({"data_dir": data_dir, "clean": clean, "scored": scored})
+    try:
+        written = [("reviews_clean", clean_reviews(spark, data_dir).count()),
+                   ("reviews_scored", score_reviews(spark, data_dir).count())]
+        for name in REPORTS:
+            written.append((f"report_{name}", publish(jobs[name](spark, data_dir), f"report_{name}").count()))
+    finally:
+        _PREPARED.reset(token)
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
