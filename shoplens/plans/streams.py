@@ -15,70 +15,13 @@ replaces the published table, so readers always see a whole table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
-from ..session import table_path
-from ..sources.schemas import SCHEMAS
+from ..streaming.feeds import feed_path, read_feed, run_append, run_complete
 from . import reviews as rv
 
-MAX_FILES_PER_TRIGGER = 1
-
-
-def feed_path(data_dir: str, name: str) -> str:
-    """Glob matching the export file ``name.parquet`` in ``data_dir``.
-
-    The file source watches folders or patterns; a pattern that matches only
-    the one export file (and any later file of the same name) serves both.
-    """
-    return f"{data_dir.rstrip('/')}/{name}.parq[u]et"
-
-
-def read_feed(spark: SparkSession, source: str, name: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(source)
-
-
-def _location(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output table, checkpoint) of ``job`` for one source; each source has its own progress."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    base = table_path(spark, f"streams/{job}-{tag}")
-    return f"{base}/table", f"{base}/checkpoint"
-
-
-def _run_append(df: DataFrame, spark: SparkSession, job: str, source: str) -> DataFrame:
-    out, checkpoint = _location(spark, job, source)
-    query = (
-        df.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    query.awaitTermination()
-    return spark.read.parquet(out)
-
-
-def _run_complete(df: DataFrame, spark: SparkSession, job: str, source: str, finish=None) -> DataFrame:
-    """Complete-mode aggregate; after every batch the whole result replaces the published table."""
-    out, checkpoint = _location(spark, job, source)
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(out)
-
-    query = (
-        df.writeStream.outputMode("complete")
-        .foreachBatch(publish_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(out)
-
-
 # ---------------------------------------------------------------- review feed
 
 def typed_reviews(stream: DataFrame) -> DataFrame:
@@ -89,7 +32,7 @@ def typed_reviews(stream: DataFrame) -> DataFrame:
 def stream_review_ingest(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Append each new document once to the typed review table; returns the table."""
     source = source or feed_path(data_dir, "reviews")
-    return _run_append(typed_reviews(read_feed(spark, source, "reviews")), spark, "review_ingest", source)
+    return run_append(typed_reviews(read_feed(spark, source, "reviews")), spark, "review_ingest", source)
 
 
 def _scored_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -112,7 +55,7 @@ def stream_department_sentiment(spark: SparkSession, data_dir: str, source: str
         F.avg("sentiment_score").alias("avg_sentiment"),
         F.avg("rating").alias("avg_rating"),
     )
-    return _run_complete(agg, spark, "department_sentiment", source)
+    return run_complete(agg, spark, "department_sentiment", source)
 
 
 def stream_daily_reviews(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -126,7 +69,7 @@ def stream_daily_reviews(spark: SparkSession, data_dir: str, source: str | None
     agg = stream.groupBy(F.to_date("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("review_count"), F.count_if(late).alias("late_count")
     )
-    return _run_complete(agg, spark, "daily_reviews", source)
+    return run_complete(agg, spark, "daily_reviews", source)
 
 
 def stream_complaint_words(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -150,7 +93,7 @@ def stream_complaint_words(spark: SparkSession, data_dir: str, source: str | Non
     def top(batch: DataFrame) -> DataFrame:
         return batch.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(k)
 
-    return _run_complete(counts, spark, "complaint_words", source, finish=top)
+    return run_complete(counts, spark, "complaint_words", source, finish=top)
 
 
 # ---------------------------------------------------------------- loan export
@@ -162,4 +105,4 @@ def stream_daily_loans(spark: SparkSession, data_dir: str, source: str | None =
     agg = stream.where(F.col("borrow_date").isNotNull()).groupBy("borrow_date").agg(
         F.count(F.lit(1)).alias("loans"), F.count_if(F.col("return_date").isNull()).alias("open_loans")
     )
-    return _run_complete(agg, spark, "daily_loans", source)
+    return run_complete(agg, spark, "daily_loans", source)

@@ -17,7 +17,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "shoplens", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC timestamps."""
+    """A session with adaptive execution on, the UI off, UTC timestamps and RocksDB stream state."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", app: str = "shoplens", shuffle_parti
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
