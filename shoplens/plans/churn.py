@@ -575,7 +575,7 @@ def approx_income_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the reports
 # Plain SQL statements of what the reports above return, over ``accounts``
 # registered as a view. Tests run them in DuckDB and compare with the Spark jobs.
 

@@ -546,7 +546,7 @@ def library_load(spark: SparkSession, data_dir: str, database: str = "library")
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the reports
 # Plain SQL statements of what the reports above return, over the export tables
 # registered as views under their own names. Tests run them in DuckDB and
 # compare the rows with the Spark jobs.

@@ -519,7 +519,7 @@ def review_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the reports
 # Plain SQL statements of what the reports above return, over the raw tables
 # registered as views under their own names. Tests run them in DuckDB and
 # compare the rows with the Spark jobs.

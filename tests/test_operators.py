@@ -57,8 +57,8 @@ def _hazen(xs, p):
     return xs[lo - 1] + frac * (xs[hi - 1] - xs[lo - 1])
 
 
-@pytest.mark.parametrize("method,reference", [("type7", _type7), ("hazen", _hazen)])
-def test_exact_quantiles(spark, method, reference):
+@pytest.mark.parametrize("method,brute_force", [("type7", _type7), ("hazen", _hazen)])
+def test_exact_quantiles(spark, method, brute_force):
     rng = random.Random(3)
     rows = [(rng.choice(["x", "y", "z"]), rng.choice([1, 2, 3, 3, 4, 5, 5, 5, None])) for _ in range(500)]
     rows += [("single", 4), ("pair", 1), ("pair", 5)]
@@ -69,7 +69,7 @@ def test_exact_quantiles(spark, method, reference):
         xs = [v for gg, v in rows if gg == g and v is not None]
         assert got[g].n == len(xs)
         for name, p in probs.items():
-            assert got[g][name] == pytest.approx(reference(xs, p))
+            assert got[g][name] == pytest.approx(brute_force(xs, p))
 
 
 def test_box_stats_whiskers_and_outliers(spark):
