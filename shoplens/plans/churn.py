@@ -391,6 +391,21 @@ def tree_churn_model(spark: SparkSession, data_dir: str, cost_complexity: float
     return _final_tree(spark, data_dir, given).select("customer_id", "label", "prob_closed", "predicted")
 
 
+def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each of the 22 features in the tree refitted with the best parameters.
+
+    Importances sum to 1 (all zero for a tree without splits); ranked largest first.
+    """
+    params = _best(spark, data_dir)
+    frame = model_frame(spark, data_dir)
+    model = fit_tree(frame.where(F.col("split") == "train"), **params)
+    weights = model.featureImportances.toArray()
+    rows = [(name, float(w)) for name, w in zip(FEATURES, weights)]
+    table = spark.createDataFrame(rows, "feature string, importance double")
+    order = Window.orderBy(F.col("importance").desc(), F.col("feature"))
+    return table.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 def churn_last_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the tree refitted with the best parameters; the predictions are written too."""
     predictions = publish(_final_tree(spark, data_dir, None).select(

@@ -254,6 +254,17 @@ def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.word_counts(words, "words")
 
 
+def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clothing item and calendar month written: cleaned review count and mean rating.
+
+    Shows which items are slipping; a NULL item is its own group.
+    """
+    clean = load_clean(spark, data_dir, keep=["submitted_at"])
+    return clean.groupBy("clothing_id", month_start("submitted_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating")
+    )
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
@@ -603,6 +614,16 @@ SELECT age, count(*) AS review_count FROM clean GROUP BY age
 ORDER BY review_count DESC, age ASC NULLS LAST LIMIT 10
 """
 
+ITEM_RATING_TREND_SQL = """
+WITH clean AS (
+  SELECT clothing_id, rating, submitted_at
+  FROM (SELECT DISTINCT * FROM reviews)
+  WHERE review_text IS NOT NULL AND rating IS NOT NULL)
+SELECT clothing_id, CAST(date_trunc('month', submitted_at) AS DATE) AS month,
+       count(*) AS review_count, avg(rating) AS avg_rating
+FROM clean GROUP BY 1, 2
+"""
+
 REVIEW_WORD_COUNTS_SQL = CLEAN_CTE + r"""
 SELECT word, count(*) AS occurrences
 FROM (SELECT unnest(regexp_split_to_array(review_text, '[ \t\n\x0B\f\r]+')) AS word FROM clean)

@@ -93,3 +93,9 @@ def test_income_deciles_within_rank_error(spark, data_dir):
             hi = np.searchsorted(xs, v, "right")
             target = max(math.ceil(d * n / 10), 1)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_feature_importance_sums_to_one(spark, data_dir):
+    imp = churn.churn_feature_importance(spark, data_dir).toPandas().sort_values("rank")
+    assert list(imp["rank"]) == list(range(1, 23)) and set(imp["feature"]) == set(churn.FEATURES)
+    assert imp["importance"].sum() == pytest.approx(1.0) and imp["importance"].is_monotonic_decreasing

@@ -48,6 +48,7 @@ CASES = [
     (reviews.most_reviewed_items, reviews.MOST_REVIEWED_ITEMS_SQL),
     (reviews.top_ages, reviews.TOP_AGES_SQL),
     (reviews.review_word_counts, reviews.REVIEW_WORD_COUNTS_SQL),
+    (reviews.item_rating_trend, reviews.ITEM_RATING_TREND_SQL),
     (churn.load_accounts, churn.LOAD_ACCOUNTS_SQL),
     (churn.age_by_status, churn.AGE_BY_STATUS_SQL),
     (churn.income_by_status, churn.INCOME_BY_STATUS_SQL),
