@@ -27,6 +27,10 @@ NEGATION_FACTOR = -0.74
 DISTANCE_SCALE = [1.0, 0.95, 0.9]
 NORMALIZATION_ALPHA = 15.0
 
+ALL_FIELDS = ("stop", "lemma", "valence", "booster", "dampener", "negator")
+PREPROCESS_FIELDS = ("stop", "lemma")
+SCORE_FIELDS = ("valence", "booster", "dampener", "negator")
+
 ATTR_TYPE = (
     "struct<word:string,stop:boolean,lemma:string,valence:double,"
     "booster:boolean,dampener:boolean,negator:boolean>"
@@ -80,21 +84,29 @@ class Dictionary:
         literal = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(table[k]))])
         return F.when(w.isin(keys), F.try_element_at(literal, w)).cast(dtype)
 
-    def _attr_struct(self, w: Column) -> Column:
+    def _attr_struct(self, w: Column, fields: tuple[str, ...]) -> Column:
+        """Attributes of token ``w``; fields not asked for are constants, so they cost nothing."""
+        def pick(name: str, value: Column, unused: Column) -> Column:
+            return (value if name in fields else unused).alias(name)
+
+        no = F.lit(False)
         return F.struct(
             w.alias("word"),
-            self._member(w, "stop").alias("stop"),
-            self._lookup(w, "lemma", "string").alias("lemma"),
-            self._lookup(w, "valence", "double").alias("valence"),
-            self._member(w, "booster").alias("booster"),
-            self._member(w, "dampener").alias("dampener"),
-            self._member(w, "negator").alias("negator"),
+            pick("stop", self._member(w, "stop"), no),
+            pick("lemma", self._lookup(w, "lemma", "string"), F.lit(None).cast("string")),
+            pick("valence", self._lookup(w, "valence", "double"), F.lit(None).cast("double")),
+            pick("booster", self._member(w, "booster"), no),
+            pick("dampener", self._member(w, "dampener"), no),
+            pick("negator", self._member(w, "negator"), no),
         )
 
-    def annotate(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        """Add ``out``: the attributes of each token of ``tokens``, in token order."""
+    def annotate(self, df: DataFrame, tokens: str, out: str, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
+        """Add ``out``: the attributes of each token of ``tokens``, in token order.
+
+        Only the ``fields`` asked for are looked up (the others are constants).
+        """
         if self.inline is not None:
-            return df.withColumn(out, F.transform(F.col(tokens), self._attr_struct))
+            return df.withColumn(out, F.transform(F.col(tokens), lambda w: self._attr_struct(w, fields)))
         return self._annotate_by_join(df, tokens, out)
 
     def _annotate_by_join(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
@@ -137,7 +149,7 @@ def preprocess(df: DataFrame, text: str, dictionary: Dictionary,
     """
     raw = "__raw_tokens"
     out = df.withColumn(raw, word_tokens(F.col(text)))
-    out = dictionary.annotate(out, raw, "__raw_attrs")
+    out = dictionary.annotate(out, raw, "__raw_attrs", PREPROCESS_FIELDS)
     kept = F.filter(F.col("__raw_attrs"), lambda a: ~a["stop"])
     lemmas = F.transform(kept, lambda a: F.coalesce(a["lemma"], a["word"]))
     return (
@@ -187,7 +199,7 @@ def sentiment_score(df: DataFrame, tokens: str, dictionary: Dictionary, out: str
     tokens. Each intermediate is its own column, so the token annotations and
     the valence sum are computed once per row.
     """
-    annotated = dictionary.annotate(df, tokens, "__score_attrs")
+    annotated = dictionary.annotate(df, tokens, "__score_attrs", SCORE_FIELDS)
     summed = annotated.withColumn(
         "__score_sum", F.aggregate(token_values(F.col("__score_attrs")), F.lit(0.0), lambda acc, v: acc + v)
     )
