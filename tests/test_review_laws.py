@@ -170,3 +170,45 @@ def test_top_age_ratings_hazen(spark, data_dir, python_reviews):
             return xs[lo - 1] + frac * (xs[hi - 1] - xs[lo - 1])
 
         assert (row.n, row.q1, row.median, row.q3) == (n, hazen(0.25), hazen(0.5), hazen(0.75))
+
+
+def _python_score(tokens, words):
+    valence = {w["word"]: w["valence"] for w in words if w["kind"] == "lexicon"}
+    kinds = {k: {w["word"] for w in words if w["kind"] == k} for k in ("booster", "dampener", "negator")}
+    if not tokens:
+        return None
+    total = 0.0
+    for i, t in enumerate(tokens):
+        if t not in valence:
+            continue
+        v = valence[t]
+        for d, scale in zip((1, 2, 3), (1.0, 0.95, 0.9)):
+            if i - d < 0:
+                break
+            p = tokens[i - d]
+            if p in valence:
+                continue
+            step = 0.293 * (-1.0 if v < 0 else 1.0) * scale
+            if p in kinds["booster"]:
+                v += step
+            if p in kinds["dampener"]:
+                v -= step
+            if p in kinds["negator"]:
+                v *= -0.74
+        total += v
+    return round(total / math.sqrt(total * total + 15), 4)
+
+
+def test_scores_match_python_on_the_feed(spark, data_dir, python_reviews):
+    clean, words = python_reviews
+    got = {r.review_id: r for r in reviews.score_reviews(spark, data_dir).collect()}
+    assert set(got) == set(clean)
+    for rid, r in clean.items():
+        expected = _python_score(r["processed"], words)
+        row = got[rid]
+        if expected is None:
+            assert row.sentiment_score is None and row.sentiment_category == "Neutral"
+        else:
+            assert row.sentiment_score == pytest.approx(expected, abs=1e-4)
+            category = "Positive" if expected > 0.2 else "Negative" if expected < -0.2 else "Neutral"
+            assert row.sentiment_category == category
