@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .relational import join_on_groups, running_totals
+from .relational import join_on_groups, running_totals, scalars
 
 
 def value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
@@ -118,13 +118,12 @@ def gaussian_kde(df: DataFrame, value: str, by: str, points: int = 512, out: str
     lo = F.least(F.col("sd"), iqr_scale)
     lo = F.when(lo > 0, lo).when(F.col("sd") > 0, F.col("sd")).otherwise(F.lit(1.0))
     stats = stats.select(by, "n", (0.9 * lo * F.pow(F.col("n").cast("double"), -0.2)).alias("h"))
-    rng = data.agg(F.min(x).alias("gmin"), F.max(x).alias("gmax"))
+    rng = scalars(data.agg(F.min(x).alias("gmin"), F.max(x).alias("gmax")))
     vc = data.groupBy(by, value).agg(F.count(F.lit(1)).alias("cnt"))
     step = (F.col("gmax") - F.col("gmin")) / (points - 1)
     grid = (
         vc.join(F.broadcast(stats), by)
-        .join(F.broadcast(rng), how="inner", on=F.lit(True))
-        .select(by, x.alias("__x"), "cnt", "n", "h", "gmin", "gmax",
+        .select(by, x.alias("__x"), "cnt", "n", "h", rng["gmin"].alias("gmin"), rng["gmax"].alias("gmax"),
                 F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     )
     g = F.col("gmin") + F.col("point") * step
@@ -142,9 +141,9 @@ def density_histogram(df: DataFrame, value: str, by: str, bins: int = 30) -> Dat
     """Equal-width bins over the overall range; density = count / (group count * width)."""
     data = df.where(F.col(value).isNotNull())
     x = F.col(value).cast("double")
-    rng = data.agg(F.min(x).alias("gmin"), F.max(x).alias("gmax"))
+    rng = scalars(data.agg(F.min(x).alias("gmin"), F.max(x).alias("gmax")))
     width = (F.col("gmax") - F.col("gmin")) / bins
-    binned = data.join(F.broadcast(rng), how="inner", on=F.lit(True)).select(
+    binned = data.select("*", rng["gmin"].alias("gmin"), rng["gmax"].alias("gmax")).select(
         by, "gmin", width.alias("width"),
         F.least(F.floor((x - F.col("gmin")) / width), F.lit(bins - 1)).cast("int").alias("bin"),
     )

@@ -20,16 +20,16 @@ def not_in(df: DataFrame, sub: DataFrame, key: str, sub_key: str | None = None)
     """Rows whose ``key`` is NOT IN ``sub``'s key column, with SQL null-aware semantics.
 
     One NULL in the subquery empties the result, and a NULL key never qualifies.
-    Built as an anti join plus a one-row NULL probe, so a large subquery is
-    shuffled rather than broadcast when it is too big for that.
+    Built as an anti join plus an EXISTS probe for a NULL key, so a large
+    subquery is shuffled rather than broadcast when it is too big for that.
     """
     sub_key = sub_key or key
     keys = sub.select(F.col(sub_key).alias("__k"))
-    has_null = keys.where(F.col("__k").isNull()).limit(1).select(F.lit(True).alias("__null_seen"))
+    null_seen = keys.where(F.col("__k").isNull()).exists()
     kept = df.where(F.col(key).isNotNull()).join(
         keys.where(F.col("__k").isNotNull()), F.col(key) == F.col("__k"), "left_anti"
     )
-    return kept.join(F.broadcast(has_null), on=F.lit(True), how="left_anti")
+    return kept.where(~null_seen)
 
 
 def semi_join(df: DataFrame, sub: DataFrame, key: str) -> DataFrame:
@@ -58,12 +58,20 @@ def keep_top_groups(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     return df.join(F.broadcast(top), key, "left_semi")
 
 
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row aggregate as a scalar-subquery column.
+
+    All columns travel in one struct-valued subquery, so the aggregate runs
+    once and its values are used as constants: no join is planned.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("v")).scalar()
+    return {c: packed[c] for c in one_row.columns}
+
+
 def share_of_total(counts: DataFrame, count_col: str = "count", share_col: str = "share") -> DataFrame:
-    """Each group's count over the total, with the total joined as a one-row broadcast."""
-    total = counts.agg(F.sum(count_col).alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        share_col, F.col(count_col) / F.col("__total")
-    ).drop("__total")
+    """Each group's count over the total; the total is a scalar subquery."""
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(share_col, F.col(count_col) / total)
 
 
 def share_within(counts: DataFrame, group: list[str], count_col: str, share_col: str = "share") -> DataFrame:
@@ -93,7 +101,7 @@ def correlation(x: Column, y: Column, nulls: str = "zero") -> Column:
 def join_on_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on grouping keys where NULL matches NULL (a NULL group is a group)."""
     if not keys:
-        return left.crossJoin(F.broadcast(right)) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_on_groups needs at least one key")
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:

@@ -66,9 +66,9 @@ def frequent_items(items: DataFrame, item_col: str, support: float, capacity: in
         _misra_gries(capacity), _SUMMARY_SCHEMA
     )
     merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("item").isNull()).select(F.col("count").alias("total"))
+    total = merged.where(F.col("item").isNull()).select("count").scalar()
     return (
         merged.where(F.col("item").isNotNull())
-        .crossJoin(F.broadcast(total))
+        .withColumn("total", total)
         .where(F.col("count") >= F.lit(support) * F.col("total"))
     )

@@ -107,20 +107,19 @@ def complete_rows(df: DataFrame) -> DataFrame:
 def features(df: DataFrame, fit_rows: Column) -> DataFrame:
     """Numeric predictors z-scored with the mean and sample sd of the ``fit_rows``; factors dummy-coded.
 
-    The scaling statistics are one aggregate row, joined back as a broadcast.
+    The scaling statistics are one aggregate, used as scalar subqueries.
     """
-    stats = df.where(fit_rows).agg(
-        *[F.avg(c).alias(f"__m_{c}") for c in NUMERIC_PREDICTORS],
-        *[F.stddev_samp(c).alias(f"__s_{c}") for c in NUMERIC_PREDICTORS],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    numeric = [((F.col(c) - F.col(f"__m_{c}")) / F.col(f"__s_{c}")).alias(c) for c in NUMERIC_PREDICTORS]
+    stats = rel.scalars(df.where(fit_rows).agg(
+        *[F.avg(c).alias(f"m_{c}") for c in NUMERIC_PREDICTORS],
+        *[F.stddev_samp(c).alias(f"s_{c}") for c in NUMERIC_PREDICTORS],
+    ))
+    numeric = [((F.col(c) - stats[f"m_{c}"]) / stats[f"s_{c}"]).alias(c) for c in NUMERIC_PREDICTORS]
     dummies = [
         (F.col(c) == F.lit(level)).cast("double").alias(f"{c}_{level}")
         for c, levels in FACTOR_LEVELS.items() for level in levels[1:]
     ]
     keep = [c for c in df.columns if c not in PREDICTORS]
-    return joined.select(*keep, *numeric, *dummies)
+    return df.select(*keep, *numeric, *dummies)
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,9 +279,9 @@ def classification_metrics(scored: DataFrame, score: str = "prob_closed", label:
         F.count_if(positive & pred).alias("tp"), F.count_if(positive & ~pred).alias("fn"),
         F.count_if(~positive & ~pred).alias("tn"), F.count_if(~positive & pred).alias("fp"),
     )
-    auc = roc_auc(scored.withColumn("__pos", positive), score, "__pos")
-    wide = counts.crossJoin(auc).select(
-        F.col("roc_auc"),
+    auc = roc_auc(scored.withColumn("__pos", positive), score, "__pos").scalar()
+    wide = counts.select(
+        auc.alias("roc_auc"),
         F.try_divide(F.col("tp") + F.col("tn"), F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"))
         .cast("double").alias("accuracy"),
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("sensitivity"),
@@ -468,7 +467,8 @@ def churn_roc_curve(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCO
     counts = score_counts(_scored_accounts(spark, data_dir, score), score, "__pos")
     cum = rel.running_totals(counts, ["s"], ["pos", "neg"])
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    inner = cum.crossJoin(F.broadcast(totals)).select(
+    t = rel.scalars(totals)
+    inner = cum.select("*", t["P"].alias("P"), t["N"].alias("N")).select(
         F.col("s").alias("threshold"),
         F.try_divide(F.col("P") - (F.col("pos_cum") - F.col("pos")), F.col("P")).cast("double").alias("sensitivity"),
         F.try_divide(F.col("neg_cum") - F.col("neg"), F.col("N")).cast("double").alias("specificity"),
@@ -507,9 +507,9 @@ def binned_roc_auc(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCOR
     small task whatever the input size.
     """
     data = _scored_accounts(spark, data_dir, score)
-    rng = data.agg(F.min(score).alias("lo"), F.max(score).alias("hi"))
+    rng = rel.scalars(data.agg(F.min(score).alias("lo"), F.max(score).alias("hi")))
     width = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / bins).otherwise(F.lit(1.0))
-    binned = data.crossJoin(F.broadcast(rng)).select(
+    binned = data.select("*", rng["lo"].alias("lo"), rng["hi"].alias("hi")).select(
         F.least(F.floor((F.col(score) - F.col("lo")) / width), F.lit(bins - 1)).cast("int").alias("b"), "__pos"
     )
     counts = binned.groupBy("b").agg(

@@ -302,11 +302,10 @@ def remove_member(spark: SparkSession, data_dir: str, name: str | None = None) -
     kept_loans = publish(kept_loans, "library_borrows_removed")
     # Plain equality: with no match (NULL id) no loan counts, not even those without a member.
     removed = borrows.agg(F.count_if(F.col("member_id") == F.lit(member_id)).alias("loans_removed"))
-    return (
-        removed.crossJoin(kept_members.agg(F.count(F.lit(1)).alias("members_remaining")))
-        .crossJoin(kept_loans.agg(F.count(F.lit(1)).alias("loans_remaining")))
-        .select(F.lit(member_id).cast("bigint").alias("member_id"), "loans_removed",
-                "members_remaining", "loans_remaining")
+    return removed.select(
+        F.lit(member_id).cast("bigint").alias("member_id"), "loans_removed",
+        kept_members.agg(F.count(F.lit(1))).scalar().alias("members_remaining"),
+        kept_loans.agg(F.count(F.lit(1))).scalar().alias("loans_remaining"),
     )
 
 
@@ -349,13 +348,11 @@ def add_material(spark: SparkSession, data_dir: str, author: str = "New Author",
         raise ValueError(f"genre name {genre!r} is not unique")
     genre_id = genre_ids[0]["genre_id"] if genre_ids else None
 
-    def next_id(df: DataFrame, key: str, alias: str) -> DataFrame:
-        return df.agg((F.coalesce(F.max(key), F.lit(0)) + 1).alias(alias))
+    def next_id(df: DataFrame, key: str):
+        return df.agg(F.coalesce(F.max(key), F.lit(0)) + 1).scalar().alias(key)
 
-    ids = (
-        next_id(authors, "author_id", "author_id")
-        .crossJoin(next_id(materials, "material_id", "material_id"))
-        .crossJoin(next_id(links, "authorship_id", "authorship_id"))
+    ids = spark.range(1).select(
+        next_id(authors, "author_id"), next_id(materials, "material_id"), next_id(links, "authorship_id")
     )
     new_author = ids.select("author_id", F.lit(author).alias("name"),
                             F.lit(None).cast("date").alias("birth_date"),
@@ -537,9 +534,9 @@ def library_load(spark: SparkSession, data_dir: str, database: str = "library")
             F.count(F.lit(1)).alias("rows_distinct"),
             F.count_if(F.size("reasons") > 0).alias("rows_quarantined"),
         )
-        read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        report.append(read.crossJoin(counts).select(
-            F.lit(table).alias("table_name"), "rows_read", "rows_distinct", "rows_quarantined",
+        rows_read = raw.agg(F.count(F.lit(1))).scalar()
+        report.append(counts.select(
+            F.lit(table).alias("table_name"), rows_read.alias("rows_read"), "rows_distinct", "rows_quarantined",
             (F.col("rows_distinct") - F.col("rows_quarantined")).alias("rows_written"),
         ))
     return _union(report)

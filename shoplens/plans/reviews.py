@@ -396,7 +396,7 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = tokens.select("review_id", "tokens")
     n_docs = tokens.agg(F.count(F.lit(1)).alias("n"))
     counts = tx.term_frequencies(tokens, "review_id", "tokens")
-    weighted = tx.tf_idf(counts.crossJoin(F.broadcast(n_docs)), "review_id", F.col("n"))
+    weighted = tx.tf_idf(counts, "review_id", n_docs.scalar())
     return weighted
 
 
