@@ -107,13 +107,16 @@ def complete_rows(df: DataFrame) -> DataFrame:
 def features(df: DataFrame, fit_rows: Column) -> DataFrame:
     """Numeric predictors z-scored with the mean and sample sd of the ``fit_rows``; factors dummy-coded.
 
-    The scaling statistics are one aggregate, used as scalar subqueries.
+    The scaling statistics are one aggregate row of 26 numbers; they reach the
+    driver and enter the plan as literals, like any fitted parameter.
     """
-    stats = rel.scalars(df.where(fit_rows).agg(
+    stats = df.where(fit_rows).agg(
         *[F.avg(c).alias(f"m_{c}") for c in NUMERIC_PREDICTORS],
         *[F.stddev_samp(c).alias(f"s_{c}") for c in NUMERIC_PREDICTORS],
-    ))
-    numeric = [((F.col(c) - stats[f"m_{c}"]) / stats[f"s_{c}"]).alias(c) for c in NUMERIC_PREDICTORS]
+    ).first()
+    numeric = [
+        ((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"])).alias(c) for c in NUMERIC_PREDICTORS
+    ]
     dummies = [
         (F.col(c) == F.lit(level)).cast("double").alias(f"{c}_{level}")
         for c, levels in FACTOR_LEVELS.items() for level in levels[1:]
@@ -279,9 +282,9 @@ def classification_metrics(scored: DataFrame, score: str = "prob_closed", label:
         F.count_if(positive & pred).alias("tp"), F.count_if(positive & ~pred).alias("fn"),
         F.count_if(~positive & ~pred).alias("tn"), F.count_if(~positive & pred).alias("fp"),
     )
-    auc = roc_auc(scored.withColumn("__pos", positive), score, "__pos").scalar()
+    auc = roc_auc(scored.withColumn("__pos", positive), score, "__pos").first()["roc_auc"]
     wide = counts.select(
-        auc.alias("roc_auc"),
+        F.lit(auc).cast("double").alias("roc_auc"),
         F.try_divide(F.col("tp") + F.col("tn"), F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"))
         .cast("double").alias("accuracy"),
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("sensitivity"),
