@@ -110,33 +110,48 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def _block_offsets(tagged: DataFrame, by: list[str], sums: dict[str, Column]) -> DataFrame:
-    """Per (group, range partition): totals of earlier partitions of the same group."""
-    blocks = tagged.groupBy("__pid", *by).agg(*[e.alias(f"__blk_{name}") for name, e in sums.items()])
-    w = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select(
-        "__pid", *by,
-        *[F.coalesce(F.sum(f"__blk_{name}").over(w), F.lit(0)).alias(f"__off_{name}") for name in sums],
-        *[F.col(f"__blk_{name}") for name in sums],
-    )
+def slice_bounds(df: DataFrame, column: str, slices: int) -> list:
+    """At most ``slices - 1`` ascending cut points that deal the values of ``column`` into even slices."""
+    shares = [i / slices for i in range(1, slices)]
+    found = df.agg(F.percentile_approx(column, shares, 100 * slices).alias("q")).first()["q"] if shares else None
+    return sorted(set(found or []))
+
 
+def slice_of(value: Column, bounds: list) -> Column:
+    """Index of the slice a value falls in (NULL first), as a balanced tree of comparisons.
+
+    It depends on the value alone, so every branch of a plan that derives the
+    slice again gets the same one, however its partitions are dealt.
+    """
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value <= F.lit(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
 
-def running_totals(df: DataFrame, order: list[str], sums: list[str], by: list[str] | None = None) -> DataFrame:
+    return F.when(value.isNull(), F.lit(0)).otherwise(tree(0, len(bounds)))
+
+
+def running_totals(df: DataFrame, order: list[str], sums: list[str], by: list[str] | None = None,
+                   slices: int | None = None) -> DataFrame:
     """Add ``<col>_cum``: the inclusive running sum of each ``sums`` column within ``by``, in ``order``.
 
-    ``order`` must be a total order within each group. The rows are range
-    partitioned on (by, order), so one large group is spread over many tasks
-    instead of one: each task sums its own slice, the per-slice totals (one row
-    per group and partition) give each slice its offset, and a join adds it.
+    ``order`` must be a total order within each group and begin with a numeric
+    or date column. Its approximate quantiles are the cut points of ``slices``
+    slices (default: the session's shuffle partitions), so one large group is
+    spread over many tasks: each sums its own slice, and the totals of earlier
+    slices (one row per group and slice) are added through a join.
     """
     by = by or []
-    keys = [*by, *order]
-    tagged = df.repartitionByRange(*keys).withColumn("__pid", F.spark_partition_id())
-    local = Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = tagged.select("*", *[F.sum(c).over(local).alias(f"__loc_{c}") for c in sums])
-    offsets = _block_offsets(with_local, by, {c: F.sum(c) for c in sums})
-    joined = join_on_groups(with_local, offsets.drop(*[f"__blk_{c}" for c in sums]), ["__pid", *by])
-    return joined.select(
+    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.withColumn("__slice", slice_of(F.col(order[0]), slice_bounds(df, order[0], slices)))
+    within = Window.partitionBy("__slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("__slice", *by).agg(*[F.sum(c).alias(f"__all_{c}") for c in sums]).select(
+        "__slice", *by, *[F.coalesce(F.sum(f"__all_{c}").over(earlier), F.lit(0)).alias(f"__off_{c}") for c in sums]
+    )
+    local = tagged.select("*", *[F.sum(c).over(within).alias(f"__loc_{c}") for c in sums])
+    return join_on_groups(local, offsets, ["__slice", *by]).select(
         *df.columns, *[(F.col(f"__loc_{c}") + F.col(f"__off_{c}")).alias(f"{c}_cum") for c in sums]
     )
 
@@ -144,8 +159,7 @@ def running_totals(df: DataFrame, order: list[str], sums: list[str], by: list[st
 def row_index(df: DataFrame, order: list[str], by: list[str] | None = None, out: str = "row_index") -> DataFrame:
     """0-based position of each row within its ``by`` group in ``order`` (a total order), exact.
 
-    Same range-partitioned scheme as :func:`running_totals`; no group is ever
-    gathered into one task.
+    Same slices as :func:`running_totals`; no group is ever gathered into one task.
     """
     with_one = df.withColumn("__one", F.lit(1))
     out_df = running_totals(with_one, order, ["__one"], by)

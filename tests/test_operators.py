@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import distributions as dist
 from shoplens.operators import relational as rel
 from shoplens.operators import sketches
+from shoplens.plans.churn import roc_auc
 
 
 def test_running_totals_match_cumsum_with_a_hot_group(spark):
@@ -35,6 +37,25 @@ def test_row_index_is_a_dense_position_per_group(spark):
         assert [got[k] for k in ks] == list(range(len(ks)))
 
 
+def test_row_index_keeps_every_row_when_partitions_are_coalesced(spark):
+    df = spark.range(3_000_000).select("id", F.xxhash64("id").alias("h"), F.repeat(F.lit("x"), 40).alias("wide"))
+    out = rel.row_index(df, ["h", "id"]).agg(
+        F.count(F.lit(1)), F.count_distinct("row_index"), F.min("row_index"), F.max("row_index"),
+        F.count_distinct("wide")).first()
+    assert tuple(out) == (3_000_000, 3_000_000, 0, 2_999_999, 1)
+
+
+def test_roc_auc_is_exact_over_many_distinct_scores(spark):
+    df = spark.range(2_000_000).select(
+        (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) + F.col("id") % 2 * (1 << 38)).cast("double").alias("s"),
+        (F.col("id") % 2 == 1).alias("pos"))
+    rows = df.toPandas()
+    ranks = rows.s.rank().to_numpy()
+    p, n = int(rows.pos.sum()), int((~rows.pos).sum())
+    expected = (ranks[rows.pos.to_numpy()].sum() - p * (p + 1) / 2) / (p * n)
+    assert roc_auc(df, "s", "pos").first().roc_auc == pytest.approx(expected, abs=1e-12)
+
+
 def test_not_in_follows_sql_null_semantics(spark):
     left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     no_null = spark.createDataFrame([(2,)], "k int")
