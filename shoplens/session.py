@@ -8,9 +8,14 @@ local-mode session with neither setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import json
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OUTPUT_DIR_KEY = "shoplens.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -75,16 +80,49 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def publish(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing an earlier run) and return the written rows.
+def write_once(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to a fresh folder below table ``name`` and return the written rows.
 
-    Reading the written files back cuts the lineage: later actions read the
-    published table instead of recomputing the plan.
+    Nothing that exists is touched, so frames of earlier runs stay readable.
+    Reading the files back cuts the lineage: later actions and lost executors
+    start from the written rows instead of recomputing the plan.
     """
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite").format(fmt)
+    return _write_version(df, name, _new_version(), partition_by, fmt)
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_version(df: DataFrame, name: str, version: str, partition_by: list[str] | None, fmt: str) -> DataFrame:
+    path = f"{table_path(df.sparkSession, name)}/{version}"
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return spark.read.format(fmt).load(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+def publish(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the new version of table ``name`` and return the written rows.
+
+    The version becomes the current one only after all its rows are written, by
+    adding its folder to the table's list of versions. A failed write leaves the
+    earlier version current, and frames read from earlier versions stay valid.
+    """
+    spark = df.sparkSession
+    version = _new_version()
+    written = _write_version(df, name, version, partition_by, fmt)
+    row = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.lit(fmt).alias("format"),
+                                F.lit(written.schema.json()).alias("schema"))
+    row.write.mode("append").json(f"{table_path(spark, name)}/versions")
+    return written
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of table ``name``."""
+    path = table_path(spark, name)
+    current = spark.read.schema("version string, format string, schema string").json(f"{path}/versions").orderBy(
+        F.col("version").desc()).first()
+    schema = StructType.fromJson(json.loads(current["schema"]))
+    return spark.read.schema(schema).format(current["format"]).load(f"{path}/{current['version']}")

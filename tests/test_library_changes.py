@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import library
+from shoplens.session import read_published
 
 
 @pytest.fixture()
@@ -86,7 +87,7 @@ def test_status_policy_is_stable_on_rerun(spark, data_dir, out):
         if c is not None:
             assert r.status == ("inactive" if c >= 3 else "active")
     # Apply the policy to its own output: nothing changes the second time.
-    updated = spark.read.parquet(library.table_path(spark, "library_members_policy")).drop("changed")
+    updated = read_published(spark, "library_members_policy").drop("changed")
     again = library.policy_status(updated, library.occurrence_counts(library.loans(spark, data_dir)))
     assert again.where("changed").count() == 0
 
