@@ -56,7 +56,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     where adaptive execution splits a group that holds a large share of the rows.
     """
     found = write_once(recipes(docs, id_column, text_column), "exact-dedup/recipes")
-    doubtful = ambiguous_chunks(found)
+    doubtful = write_once(ambiguous_chunks(found), "exact-dedup/ambiguous")
     touched = found.select("text_sha256", F.explode("chunks.chunk_id").alias("chunk_id")).join(
         doubtful, "chunk_id", "left_semi").select("text_sha256").distinct()
     keyed = found.join(touched.withColumn("doubt", F.lit(True)), "text_sha256", "left").select(
