@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import WordTable, ragged, slices, split_words
+from .words import WordTable, slices, split_words
 
 NO_RANK = np.iinfo(np.int64).max
 

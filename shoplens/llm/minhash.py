@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import write_once
 from .blocks import BLOCK_KEYS, spanning_links, to_blocks, whole_blocks
 from .components import connected_components
-from .words import mixed, ragged, slices, word_hashes
+from .words import mixed, slices, word_hashes
 
 BANDS, BAND_ROWS = 32, 5
 HASHES = BANDS * BAND_ROWS
