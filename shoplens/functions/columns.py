@@ -17,21 +17,6 @@ def parse_int_flag(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast("int")
 
 
-def cast_column(c: Column | str, dtype: str) -> Column:
-    """A cast that yields NULL instead of failing on malformed text."""
-    return _col(c).try_cast(dtype)
-
-
-def case_when(branches: list[tuple[Column, object]], default: object = None) -> Column:
-    """First true branch wins; a NULL test falls through to the next branch."""
-    expr = None
-    for cond, value in branches:
-        value = value if isinstance(value, Column) else F.lit(value)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    default = default if isinstance(default, Column) else F.lit(default)
-    return default if expr is None else expr.otherwise(default)
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month, as a DATE."""
     return F.trunc(F.to_date(_col(c)), "month")
@@ -46,10 +31,6 @@ def as_date(value: str | dt.date | None) -> Column:
     return F.lit(value)
 
 
-def before_date(c: Column | str, as_of: str | dt.date | None = None) -> Column:
-    return _col(c) < as_date(as_of)
-
-
 def metric_label(name: str, c: Column | str, digits: int = 4) -> Column:
     return F.format_string(f"{name}: %.{digits}f", _col(c))
 

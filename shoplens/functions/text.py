@@ -39,10 +39,6 @@ def clean_text(c: Column | str) -> Column:
     return letters_only(lowercase(c))
 
 
-def text_length(c: Column | str) -> Column:
-    return F.length(_col(c))
-
-
 def split_words(c: Column | str) -> Column:
     """Split on runs of white space, dropping empty pieces; '' gives an empty array."""
     return F.filter(F.split(_col(c), WHITESPACE_PATTERN), lambda w: w != "")

@@ -142,7 +142,7 @@ def density_histogram(df: DataFrame, value: str, by: str, bins: int = 30) -> Dat
     data = df.where(F.col(value).isNotNull())
     x = F.col(value).cast("double")
     rng = scalars(data.agg(F.min(x).alias("gmin"), F.max(x).alias("gmax")))
-    width = (F.col("gmax") - F.col("gmin")) / bins
+    width = F.when(F.col("gmax") > F.col("gmin"), (F.col("gmax") - F.col("gmin")) / bins).otherwise(F.lit(1.0))
     binned = data.select("*", rng["gmin"].alias("gmin"), rng["gmax"].alias("gmax")).select(
         by, "gmin", width.alias("width"),
         F.least(F.floor((x - F.col("gmin")) / width), F.lit(bins - 1)).cast("int").alias("bin"),
@@ -172,8 +172,3 @@ def proportions_within(df: DataFrame, group: str, category: str, count_col: str
     """Category shares that sum to 1 within each group."""
     counts = df.groupBy(group, category).agg(F.count(F.lit(1)).alias(count_col))
     return counts.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy(group)))
-
-
-def scatter_bins(df: DataFrame, x: Column, y: Column) -> DataFrame:
-    """Joint distribution as cell counts instead of every point."""
-    return df.groupBy(x.alias("x_bin"), y.alias("y")).agg(F.count(F.lit(1)).alias("count"))

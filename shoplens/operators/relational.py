@@ -11,30 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def distinct_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows equal in every column (or in ``subset``)."""
-    return df.dropDuplicates(subset) if subset else df.dropDuplicates()
-
-
 def not_in(df: DataFrame, sub: DataFrame, key: str, sub_key: str | None = None) -> DataFrame:
     """Rows whose ``key`` is NOT IN ``sub``'s key column, with SQL null-aware semantics.
 
-    One NULL in the subquery empties the result, and a NULL key never qualifies.
-    Built as an anti join plus an EXISTS probe for a NULL key, so a large
-    subquery is shuffled rather than broadcast when it is too big for that.
+    One NULL in the subquery empties the result, and a NULL key qualifies only
+    against an empty subquery. Built as an anti join plus two EXISTS probes. The
+    subquery's keys are made distinct first, so a key that repeats very often
+    reaches the join once.
     """
     sub_key = sub_key or key
     keys = sub.select(F.col(sub_key).alias("__k"))
     null_seen = keys.where(F.col("__k").isNull()).exists()
-    kept = df.where(F.col(key).isNotNull()).join(
-        keys.where(F.col("__k").isNotNull()), F.col(key) == F.col("__k"), "left_anti"
-    )
-    return kept.where(~null_seen)
-
-
-def semi_join(df: DataFrame, sub: DataFrame, key: str) -> DataFrame:
-    """``key IN (subquery)``: never multiplies rows."""
-    return df.join(sub.select(key), key, "left_semi")
+    distinct = keys.where(F.col("__k").isNotNull()).distinct()
+    kept = df.join(distinct, F.col(key) == F.col("__k"), "left_anti")
+    return kept.where(~null_seen & (F.col(key).isNotNull() | ~keys.exists()))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:

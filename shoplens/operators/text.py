@@ -2,14 +2,14 @@
 
 Word resources come from a ``word_lists`` table (word, kind, valence, lemma).
 Each token is annotated with its word attributes, as an array of structs in
-token order. For a dictionary of bounded size (checked) the attributes are
-inlined into the plan as hashed literal sets and maps, so annotation runs inside
-each task with no shuffle. A larger dictionary is joined instead: distinct texts
-are exploded to tokens, joined to the dictionary and regrouped.
+token order. The word list is a resource of a few thousand words, however large
+the texts are; it enters the plan as hashed literal sets and maps, so annotation
+runs inside each task with no shuffle, in batch jobs and streams alike.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import join_words, split_on_space, word_tokens
 
-# Largest dictionary inlined into the plan; larger ones are joined.
-MAX_INLINE_WORDS = 20_000
-
 # Look-back rules of the lexicon scorer: modifier step, negation factor, distance scaling
 # for the first, second and third preceding token, and the normalisation constant.
 BOOST_STEP = 0.293
@@ -51,17 +48,13 @@ def word_attributes(word_lists: DataFrame) -> DataFrame:
 
 @dataclass
 class Dictionary:
-    """Word attributes, either inlined (small) or as a DataFrame to join (large)."""
+    """Word attributes by kind."""
 
-    attrs: DataFrame
-    inline: dict | None
+    inline: dict
 
     @classmethod
-    def from_word_lists(cls, word_lists: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> "Dictionary":
-        attrs = word_attributes(word_lists)
-        bounded = attrs.limit(max_inline + 1).collect()
-        if len(bounded) > max_inline:
-            return cls(attrs, None)
+    def from_word_lists(cls, word_lists: DataFrame) -> "Dictionary":
+        bounded = word_attributes(word_lists).collect()
         inline = {
             "stop": sorted(r.word for r in bounded if r.stop),
             "lemma": {r.word: r.lemma for r in bounded if r.lemma is not None},
@@ -70,7 +63,7 @@ class Dictionary:
             "dampener": sorted(r.word for r in bounded if r.dampener),
             "negator": sorted(r.word for r in bounded if r.negator),
         }
-        return cls(attrs, inline)
+        return cls(inline)
 
     def _member(self, w: Column, kind: str) -> Column:
         words = self.inline[kind]
@@ -81,7 +74,7 @@ class Dictionary:
         if not table:
             return F.lit(None).cast(dtype)
         keys = sorted(table)
-        literal = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(table[k]))])
+        literal = F.from_json(F.lit(json.dumps(table)), f"map<string,{dtype}>")
         return F.when(w.isin(keys), F.try_element_at(literal, w)).cast(dtype)
 
     def _attr_struct(self, w: Column, fields: tuple[str, ...]) -> Column:
@@ -105,39 +98,8 @@ class Dictionary:
 
         Only the ``fields`` asked for are looked up (the others are constants).
         """
-        if self.inline is not None:
-            return df.withColumn(out, F.transform(F.col(tokens), lambda w: self._attr_struct(w, fields)))
-        return self._annotate_by_join(df, tokens, out)
-
-    def _annotate_by_join(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        key = "__tokens_key"
-        keyed = df.withColumn(key, F.array_join(F.col(tokens), " "))
-        texts = keyed.select(key, tokens).dropDuplicates([key])
-        exploded = texts.select(key, F.posexplode_outer(tokens).alias("__pos", "__word")).where(
-            F.col("__pos").isNotNull()
-        )
-        attrs = self.attrs.withColumnRenamed("word", "__word")
-        joined = exploded.join(attrs, "__word", "left")
-        regrouped = joined.groupBy(key).agg(
-            F.array_sort(F.collect_list(F.struct(
-                F.col("__pos"),
-                F.struct(
-                    F.col("__word").alias("word"),
-                    F.coalesce("stop", F.lit(False)).alias("stop"),
-                    F.col("lemma"),
-                    F.col("valence"),
-                    F.coalesce("booster", F.lit(False)).alias("booster"),
-                    F.coalesce("dampener", F.lit(False)).alias("dampener"),
-                    F.coalesce("negator", F.lit(False)).alias("negator"),
-                ).alias("a"),
-            ))).alias("__sorted")
-        ).select(key, F.transform("__sorted", lambda s: s["a"]).alias(out))
-        empty = F.array().cast(f"array<{ATTR_TYPE}>")
-        return (
-            keyed.join(regrouped, key, "left")
-            .withColumn(out, F.coalesce(F.col(out), empty))
-            .drop(key)
-        )
+        return df.withColumn(out, F.transform(F.col(tokens), lambda w: self._attr_struct(w, fields)))
+
 
 
 def preprocess(df: DataFrame, text: str, dictionary: Dictionary,

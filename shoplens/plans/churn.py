@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from ..operators import distributions as dist
 from ..operators import relational as rel
 from ..operators import sketches
-from ..session import publish, table_path
+from ..session import files_version, publish, save_model
 from ..sources.schemas import ACCOUNTS, FACTOR_LEVELS, NUMERIC_PREDICTORS, POSITIVE_STATUS, STATUS_LEVELS
 from ..sources.tables import read_table, read_typed
 
@@ -223,17 +223,15 @@ def score_discriminant(df: DataFrame, model: dict) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, model: dict, name: str) -> None:
-    """Write a fitted parameter set as a one-row JSON table."""
-    spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode("overwrite").json(
-        table_path(spark, f"models/{name}")
-    )
+def save_parameters(spark: SparkSession, model: dict, name: str) -> None:
+    """Publish a fitted parameter set as a one-row JSON table."""
+    publish(spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1), f"models/{name}", fmt="json")
 
 
 def _discriminant(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     frame = model_frame(spark, data_dir)
     model = fit_discriminant(frame.where(F.col("split") == "train"), kind)
-    save_model(spark, model, f"{kind}_churn")
+    save_parameters(spark, model, f"{kind}_churn")
     scored = score_discriminant(frame.where(F.col("split") == "test"), model)
     return scored.select("customer_id", "label", "prob_closed", "predicted")
 
@@ -327,7 +325,7 @@ def churn_tree_tuning(spark: SparkSession, data_dir: str, n_candidates: int = 5,
     refitted on each fold's training part. The result is written once per
     session and input folder and reused by the jobs that depend on it.
     """
-    key = (spark.sparkContext.applicationId, data_dir, n_candidates, v)
+    key = (spark.sparkContext.applicationId, files_version(accounts(spark, data_dir)), n_candidates, v)
     with _TUNING_LOCK:
         if key in _TUNING_CACHE:
             return _TUNING_CACHE[key]
@@ -381,7 +379,7 @@ def _final_tree(spark: SparkSession, data_dir: str, params: dict | None) -> Data
     params = params or _best(spark, data_dir)
     frame = model_frame(spark, data_dir)
     model = fit_tree(frame.where(F.col("split") == "train"), **params)
-    model.write().overwrite().save(table_path(spark, "models/tree_churn"))
+    save_model(spark, model, "tree_churn")
     return score_tree(model, frame.where(F.col("split") == "test"))
 
 
@@ -503,18 +501,15 @@ def churn_class_metrics(spark: SparkSession, data_dir: str, score: str = DEFAULT
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCORE,
-                   bins: int = 10_000) -> DataFrame:
-    """ROC AUC from at most ``bins`` equal-width score bins; pairs inside one bin count one half.
+                   bins: int = 512) -> DataFrame:
+    """ROC AUC from at most ``bins`` score bins of about equal size; pairs inside one bin count one half.
 
-    The binned counts have a fixed size, so the final running sum is a single
-    small task whatever the input size.
+    The bins follow the scores' own quantiles, so extreme scores don't widen
+    them. The binned counts have a fixed size, so the final running sum is a
+    single small task whatever the input size.
     """
     data = _scored_accounts(spark, data_dir, score)
-    rng = rel.scalars(data.agg(F.min(score).alias("lo"), F.max(score).alias("hi")))
-    width = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / bins).otherwise(F.lit(1.0))
-    binned = data.select("*", rng["lo"].alias("lo"), rng["hi"].alias("hi")).select(
-        F.least(F.floor((F.col(score) - F.col("lo")) / width), F.lit(bins - 1)).cast("int").alias("b"), "__pos"
-    )
+    binned = data.select(rel.slice_of(F.col(score), rel.slice_bounds(data, score, bins)).alias("b"), "__pos")
     counts = binned.groupBy("b").agg(
         F.count_if(F.col("__pos")).alias("pos"), F.count_if(~F.col("__pos")).alias("neg")
     )

@@ -15,13 +15,14 @@ instead of one per loan.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, month_start, safe_ratio
 from ..operators import relational as rel
-from ..session import publish, table_path
+from ..session import publish, published_path
 from ..sources.schemas import FOREIGN_KEYS, LIBRARY_TABLES, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED
 from ..sources.tables import read_table
 
@@ -330,7 +331,9 @@ def remove_material(spark: SparkSession, data_dir: str, material_id: int = 32) -
     try:
         out = delete_material(spark, data_dir, material_id)
     except DeleteRefused as refused:
-        spark.sparkContext.setJobDescription(f"remove_material refused: {refused}")
+        logging.getLogger(__name__).warning("remove_material refused: %s", refused)
+        publish(spark.createDataFrame([(material_id, str(refused))], "material_id bigint, reason string"),
+                "library_refusals")
         out = read_table(spark, data_dir, "materials")
     return out.select("material_id", "title", "publication_date", "catalog_id", "genre_id")
 
@@ -513,13 +516,12 @@ def quarantine_reasons(table: str, distinct: DataFrame, inputs: dict[str, DataFr
 def library_load(spark: SparkSession, data_dir: str, database: str = "library") -> DataFrame:
     """Load the eight export files, quarantine rows breaking a rule, write accepted rows as tables.
 
-    Accepted rows become tables of the ``database`` namespace; rejected rows with
-    their reasons go to ``<table>_quarantine``. Every write replaces the
-    previous run's table.
+    Accepted rows are found under the table's name in the ``database`` namespace,
+    rejected rows with their reasons under ``<table>_quarantine``. Each run writes
+    new files and then points the names at them, so a rerun replaces the tables
+    in one step, from any session.
     """
-    from ..session import output_root
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{output_root(spark)}/{database}.db'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     inputs = _tables(spark, data_dir)
     report = []
     for table in LIBRARY_TABLES:
@@ -528,8 +530,9 @@ def library_load(spark: SparkSession, data_dir: str, database: str = "library")
         stage = publish(checked, f"library_load_{table}")
         good = stage.where(F.size("reasons") == 0).drop("reasons")
         bad = stage.where(F.size("reasons") > 0)
-        good.write.mode("overwrite").saveAsTable(f"{database}.{table}")
-        bad.write.mode("overwrite").saveAsTable(f"{database}.{table}_quarantine")
+        for name, rows in ((table, good), (f"{table}_quarantine", bad)):
+            path = published_path(spark, rows, f"{database}/{name}")
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
         counts = stage.agg(
             F.count(F.lit(1)).alias("rows_distinct"),
             F.count_if(F.size("reasons") > 0).alias("rows_quarantined"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import threading
 from contextvars import ContextVar
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, CountVectorizer
@@ -25,7 +25,7 @@ from ..operators import distributions as dist
 from ..operators import relational as rel
 from ..operators import sketches
 from ..operators import text as tx
-from ..session import publish, table_path
+from ..session import files_version, publish, save_model
 from ..sources.tables import read_table
 
 CLEAN_COLUMNS = [
@@ -406,19 +406,19 @@ TOPICS = 10
 TOPIC_ITERATIONS = 10
 TOPIC_TERMS = 10
 SEED = 123
-MAX_VOCABULARY = 1 << 20
 
 _FITTED: dict[tuple, object] = {}
 _FIT_LOCK = threading.Lock()
 
 
-def tfidf_stages(max_vocabulary: int = MAX_VOCABULARY) -> list:
-    """Term counts over a vocabulary of every term (up to ``max_vocabulary``) and IDF weights.
+def tfidf_stages(tokens: DataFrame) -> list:
+    """Term counts over a vocabulary of every term of ``tokens`` and IDF weights.
 
     Spark's IDF is ln((N + 1) / (df + 1)), the weight of :func:`review_tfidf`.
     """
+    terms = tokens.select(F.explode_outer("tokens").alias("term")).agg(F.count_distinct("term")).first()[0]
     return [
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max_vocabulary, minDF=1.0),
+        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max(1, terms), minDF=1.0),
         IDF(inputCol="tf", outputCol="tfidf"),
     ]
 
@@ -429,14 +429,18 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_model(spark: SparkSession, data_dir: str, k: int = TOPICS, iterations: int = TOPIC_ITERATIONS):
-    """Fit (once per session and input folder) TF-IDF plus online LDA and save the pipeline."""
-    key = ("topics", spark.sparkContext.applicationId, data_dir, k, iterations)
+    """Fit TF-IDF plus online LDA on all cleaned reviews and save the pipeline.
+
+    The model is kept for the session as long as the input files stay the same.
+    """
+    version = tuple(files_version(read_table(spark, data_dir, t)) for t in ("reviews", "word_lists"))
+    key = ("topics", spark.sparkContext.applicationId, version, k, iterations)
     with _FIT_LOCK:
         if key not in _FITTED:
             tokens = review_tokens(spark, data_dir).select("review_id", "tokens")
-            lda = LDA(k=k, maxIter=iterations, seed=SEED, featuresCol="tfidf", optimizer="online")
-            model = Pipeline(stages=[*tfidf_stages(), lda]).fit(tokens)
-            model.write().overwrite().save(table_path(spark, "models/review_topics"))
+            lda = LDA(k=k, maxIter=iterations, seed=SEED, featuresCol="tfidf", optimizer="online", subsamplingRate=1.0)
+            model = Pipeline(stages=[*tfidf_stages(tokens), lda]).fit(tokens)
+            save_model(spark, model, "review_topics")
             _FITTED[key] = model
         return _FITTED[key]
 
@@ -484,13 +488,14 @@ def recommendation_classifier(spark: SparkSession, data_dir: str, train_share: f
     tokens = review_tokens(spark, data_dir)
     flag = parse_int_flag("recommended_ind")
     labelled = tokens.where(flag.isin(0, 1)).withColumn("label", flag.cast("int"))
-    tfidf = Pipeline(stages=tfidf_stages()).fit(tokens.select("tokens")).transform(labelled)
+    weights = Pipeline(stages=tfidf_stages(tokens)).fit(tokens.select("tokens"))
+    tfidf = weights.transform(labelled)
     u = F.pmod(F.xxhash64(F.lit(SEED), F.col("review_id")), F.lit(1 << 30)) / float(1 << 30)
     tfidf = tfidf.withColumn("__train", u < train_share).withColumn("y", F.col("label").cast("double"))
     lr = LogisticRegression(featuresCol="tfidf", labelCol="y", maxIter=50, regParam=0.01,
                             elasticNetParam=0.0)
     model = lr.fit(tfidf.where("__train"))
-    model.write().overwrite().save(table_path(spark, "models/recommendation_classifier"))
+    save_model(spark, PipelineModel([*weights.stages, model]), "recommendation_classifier")
     scored = model.transform(tfidf.where(~F.col("__train")))
     prob = vector_to_array("probability")[1]
     return scored.select(

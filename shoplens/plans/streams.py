@@ -37,8 +37,6 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, source: str | None
 
 def _scored_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     words = rv.dictionary(spark, data_dir)
-    if words.inline is None:
-        raise ValueError("streaming scoring needs a word list small enough to inline")
     stream = rv.unique_documents(read_feed(spark, source, "reviews"))
     clean = (
         stream.where(F.col("review_text").isNotNull() & F.col("rating").isNotNull())

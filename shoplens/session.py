@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,10 +119,32 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt
     return written
 
 
+def published_path(spark: SparkSession, df: DataFrame, name: str) -> str:
+    """Publish ``df`` and return the folder of the version just written."""
+    publish(df, name)
+    return f"{table_path(spark, name)}/{_current(spark, name)['version']}"
+
+
+def _current(spark: SparkSession, name: str) -> Row:
+    return spark.read.schema("version string, format string, schema string").json(
+        f"{table_path(spark, name)}/versions").orderBy(F.col("version").desc()).first()
+
+
+def save_model(spark: SparkSession, model, name: str) -> str:
+    """Save a fitted model to a fresh folder below ``models/name``; returns the folder."""
+    path = f"{table_path(spark, f'models/{name}')}/{_new_version()}"
+    model.write().save(path)
+    return path
+
+
+def files_version(df: DataFrame) -> tuple:
+    """Changes whenever the files behind ``df`` change; reads file metadata only."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The current version of table ``name``."""
-    path = table_path(spark, name)
-    current = spark.read.schema("version string, format string, schema string").json(f"{path}/versions").orderBy(
-        F.col("version").desc()).first()
+    path, current = table_path(spark, name), _current(spark, name)
     schema = StructType.fromJson(json.loads(current["schema"]))
     return spark.read.schema(schema).format(current["format"]).load(f"{path}/{current['version']}")

@@ -18,10 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
 def read_source(spark: SparkSession, fmt: str, options: dict[str, str], schema: T.StructType | None = None) -> DataFrame:
     """Load a document collection through any Spark connector (JSON lines, a document store, ...)."""
     reader = spark.read.format(fmt).options(**options)

@@ -11,10 +11,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import table_path
+from ..session import publish, read_published, table_path
 from ..sources.schemas import SCHEMAS
 
-MAX_FILES_PER_TRIGGER = 1
+#: A micro-batch takes files up to this size together; a backlog of many small files needs few batches.
+MAX_BATCH_BYTES = 64 << 30
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -26,19 +27,18 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parq[u]et"
 
 
-def read_feed(spark: SparkSession, source: str, name: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(source)
+def read_feed(spark: SparkSession, source: str, name: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes).parquet(source)
 
 
-def location(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output table, checkpoint) of ``job`` for one source; each source has its own progress."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    base = table_path(spark, f"streams/{job}-{tag}")
-    return f"{base}/table", f"{base}/checkpoint"
+def stream_name(job: str, source: str) -> str:
+    """Name of the table ``job`` keeps for one source; each source has its own progress."""
+    return f"streams/{job}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
 
 
 def run_append(df: DataFrame, spark: SparkSession, job: str, source: str) -> DataFrame:
-    out, checkpoint = location(spark, job, source)
+    base = table_path(spark, stream_name(job, source))
+    out, checkpoint = f"{base}/table", f"{base}/checkpoint"
     query = (
         df.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -50,19 +50,18 @@ def run_append(df: DataFrame, spark: SparkSession, job: str, source: str) -> Dat
 
 
 def run_complete(df: DataFrame, spark: SparkSession, job: str, source: str, finish=None) -> DataFrame:
-    """Complete-mode aggregate; after every batch the whole result replaces the published table."""
-    out, checkpoint = location(spark, job, source)
+    """Complete-mode aggregate; every batch publishes the whole result as a new version of the table."""
+    name = stream_name(job, source)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(out)
+        publish(finish(batch) if finish else batch, f"{name}/table")
 
     query = (
         df.writeStream.outputMode("complete")
         .foreachBatch(publish_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{table_path(spark, name)}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return read_published(spark, f"{name}/table")

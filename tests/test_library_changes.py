@@ -106,3 +106,25 @@ def test_library_load_counts_and_tables(spark, data_dir, out):
         written = spark.table(f"library.{table}")
         assert written.where(F.col(key).isNull()).count() == 0
         assert written.groupBy(key).count().where("count > 1").count() == 0
+
+
+def test_results_of_two_folders_stay_readable_together(spark, data_root, out):
+    first = library.load_loans(spark, os.path.join(data_root, "sf0.001"))
+    before = first.count()
+    second = library.load_loans(spark, os.path.join(data_root, "sf0.01"))
+    assert first.count() == before
+    assert read_published(spark, "library_borrows").count() == second.count() != before
+
+
+def test_library_load_replaces_its_tables_on_a_rerun(spark, data_root, out):
+    for name in ("sf0.001", "odd"):
+        report = {r.table_name: r for r in library.library_load(spark.newSession(), os.path.join(data_root, name)).collect()}
+        assert spark.table("library.members").count() == report["members"].rows_written
+
+
+def test_a_refused_delete_is_recorded(spark, data_root, out):
+    folder = os.path.join(data_root, "sf0.01")
+    used = spark.read.parquet(f"{folder}/borrows.parquet").where("material_id IS NOT NULL").first().material_id
+    unchanged = library.remove_material(spark, folder, used)
+    assert unchanged.where(F.col("material_id") == used).count() == 1
+    assert [r.material_id for r in read_published(spark, "library_refusals").collect()] == [used]

@@ -62,6 +62,13 @@ def test_not_in_follows_sql_null_semantics(spark):
     with_null = spark.createDataFrame([(2,), (None,)], "k int")
     assert [r.k for r in rel.not_in(left, no_null, "k").collect()] == [1]
     assert rel.not_in(left, with_null, "k").count() == 0
+    assert rel.not_in(left, no_null.where("k > 9"), "k").count() == 3  # NULL NOT IN an empty list is true
+
+
+def test_density_histogram_of_equal_values(spark):
+    df = spark.createDataFrame([("a", 5.0), ("a", 5.0), ("b", 5.0)], "g string, v double")
+    out = dist.density_histogram(df, "v", "g").collect()
+    assert {(r.g, r.bin, r["count"], r.density) for r in out} == {("a", 0, 2, 1.0), ("b", 0, 1, 1.0)}
 
 
 def _type7(xs, p):

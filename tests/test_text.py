@@ -84,15 +84,14 @@ def test_scores_match_the_rules(spark, words):
             assert got[i] == pytest.approx(expected, abs=1e-4)
 
 
-def test_inline_and_joined_dictionaries_agree(spark, words):
-    df = spark.createDataFrame(WORDS, "word string, kind string, valence double, lemma string")
-    joined = tx.Dictionary.from_word_lists(df, max_inline=2)
-    assert joined.inline is None
+def test_a_large_word_list_gives_the_same_texts(spark, words):
+    many = WORDS + [(f"filler{i}", "lemma", None, f"base{i}") for i in range(21_000)]
+    large = tx.Dictionary.from_word_lists(spark.createDataFrame(many, "word string, kind string, valence double, lemma string"))
     texts = spark.createDataFrame(
         [(1, "the dresses is so good"), (2, ""), (3, "not loved at all"), (4, "the the the")], "id int, t string"
     )
     a = {r.id: (r.processed_text, r.tokens) for r in tx.preprocess(texts, "t", words).collect()}
-    b = {r.id: (r.processed_text, r.tokens) for r in tx.preprocess(texts, "t", joined).collect()}
+    b = {r.id: (r.processed_text, r.tokens) for r in tx.preprocess(texts, "t", large).collect()}
     assert a == b
     assert a[1] == ("dress good", ["dress", "good"])
     assert a[2] == ("", []) and a[4] == ("", [])
