@@ -37,7 +37,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
 
     Documents of more than ``capacity`` tokens are cut into pieces of that length,
     the last one shorter; nothing is lost. A NULL text is an empty document: its
-    only token is ``end_id``. ``ids`` are little-endian unsigned 32-bit integers.
+    only token is ``end_id``. The checksum is that of little-endian unsigned 32-bit
+    ids; ``ids`` holds them in 16 bits each where the vocabulary allows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -45,13 +46,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
 
     def run(batches):
         bpe = coder(shared.value)
+        narrow = "<u2" if max(bpe.size - 1, end_id) < 1 << 16 else "<u4"
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), bpe.encode(batch.column(1).to_pylist())):
                 ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start:start + capacity].tobytes()
-                    rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part), part)[:len(fields)])
+                    part = ids[start:start + capacity]
+                    stored = part.astype(narrow).tobytes() if with_ids else b""
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), stored)[:len(fields)])
                 if with_ids and len(rows) >= 4096:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], [n for n, _ in fields])
                     rows = []

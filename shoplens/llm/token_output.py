@@ -9,6 +9,7 @@ positions start again at zero.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from ..session import write_once
 from .pattern_packing import CAPACITY, token_pieces
 
-#: Tokens that one task packs; at four bytes each they bound its memory.
+#: Tokens that one task packs; at four bytes each at most they bound its memory.
 TASK_TOKENS = 4_000_000
 
 PACKED = T.StructType([
@@ -87,8 +88,9 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
 def write_packed(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = 1) -> DataFrame:
     """Tokenize, pack and write the documents; returns the written matrix rows.
 
-    ``ids`` holds one row of little-endian unsigned 32-bit ids, as long as its
-    segments together (``capacity`` at most); ``segment_lengths`` are cumulative
+    ``ids`` holds one row of little-endian unsigned ids, of 16 bits where the
+    vocabulary allows and else of 32, as long as its segments together (``capacity``
+    at most); ``segment_lengths`` are cumulative
     and start at 0; ``position_resets`` names where a new segment begins. Longer
     documents are cut into pieces and lose nothing. NULL and empty texts are a
     single end token; repeated rows are all written; an empty table writes no rows.
@@ -123,12 +125,18 @@ def write_packed(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
 
 def read_segments(packed: DataFrame) -> DataFrame:
     """One row per piece, read back from the matrix rows: its place and the checksum of its ids there."""
-    each = packed.select("sequence_id", "ids", F.posexplode(F.arrays_zip("doc_ids", "pieces", "starts", "position_resets")).alias("k", "s"),
-                         "segment_lengths")
-    length = F.element_at("segment_lengths", F.col("k") + 2) - F.col("s.position_resets")
-    return each.select(
-        F.col("s.doc_ids").alias("doc_id"), F.col("s.pieces").alias("piece"), F.col("s.starts").alias("start"),
-        length.cast("bigint").alias("length"),
-        F.crc32(F.substring("ids", F.col("s.position_resets") * 4 + 1, length * 4)).alias("ids_crc32"),
-        "sequence_id", F.col("s.position_resets").cast("bigint").alias("offset"),
-    )
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    kinds = (pa.int64(), pa.int32(), *[pa.int64()] * 5)
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for sequence, raw, ends, _, docs, pieces, starts in zip(*(c.to_pylist() for c in batch.columns)):
+                ids = np.frombuffer(raw, f"<u{len(raw) // ends[-1]}").astype("<u4")
+                rows += [(doc, piece, start, to - at, zlib.crc32(ids[at:to].tobytes()), sequence, at)
+                         for doc, piece, start, at, to in zip(docs, pieces, starts, ends, ends[1:])]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+
+    return packed.select(*PACKED.fieldNames()).mapInArrow(
+        run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
