@@ -97,6 +97,8 @@ def _new_version() -> str:
 def _write_version(df: DataFrame, name: str, version: str, partition_by: list[str] | None, fmt: str) -> DataFrame:
     path = f"{table_path(df.sparkSession, name)}/{version}"
     writer = df.write.format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
