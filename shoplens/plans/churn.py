@@ -14,6 +14,7 @@ Spark ML.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 import threading
@@ -21,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ from pyspark.sql.window import Window
 from ..operators import distributions as dist
 from ..operators import relational as rel
 from ..operators import sketches
-from ..session import files_version, publish, save_model
+from ..session import files_version, publish, save_model, write_once
 from ..sources.schemas import ACCOUNTS, FACTOR_LEVELS, NUMERIC_PREDICTORS, POSITIVE_STATUS, STATUS_LEVELS
 from ..sources.tables import read_table, read_typed
 
@@ -244,6 +245,31 @@ def qda_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _discriminant(spark, data_dir, "qda")
 
 
+def at_risk_accounts(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
+    """Closure risk of each complete account, and the rank of the active ones by it, highest first.
+
+    The accounts are dealt to ``parts`` by a hash of their id. Each part is scored
+    by a logistic regression fitted, with its scaling, on the others. The fitted
+    models are saved and the ranked active customers are published.
+    """
+    part = F.floor(uniform_hash("customer_id", SEED + 2) * parts)
+    base = write_once(complete_rows(accounts(spark, data_dir)).withColumn("part", part).withColumn(
+        "y", (F.col("customer_status") == POSITIVE_STATUS).cast("double")), "at_risk/accounts")
+    scored = []
+    for k in range(parts):
+        frame = _assemble(features(base, F.col("part") != k))
+        model = LogisticRegression(labelCol="y", regParam=1e-3).fit(frame.where(F.col("part") != k))
+        save_model(spark, model, "closure_risk")
+        scored.append(model.transform(frame.where(F.col("part") == k)).select(
+            "customer_id", "customer_status", F.round(vector_to_array("probability")[1], 6).alias("prob_closed")))
+    everyone = write_once(functools.reduce(DataFrame.unionByName, scored), "at_risk/scores")
+    active = everyone.where(F.col("customer_status") != POSITIVE_STATUS).withColumn("__safety", -F.col("prob_closed"))
+    ranked = publish(rel.row_index(active, ["__safety", "customer_id"]).select(
+        *everyone.columns, (F.col("row_index") + 1).cast("bigint").alias("risk_rank")), "at_risk_customers")
+    closed = everyone.where(F.col("customer_status") == POSITIVE_STATUS)
+    return ranked.unionByName(closed.withColumn("risk_rank", F.lit(None).cast("bigint")))
+
+
 # ---------------------------------------------------------------- trees
 
 def _tree(cost_complexity: float, tree_depth: int, min_n: int) -> DecisionTreeClassifier:

@@ -8,6 +8,7 @@ lower-cased and reduced to ASCII letters and white space.
 
 from __future__ import annotations
 
+import logging
 import threading
 from contextvars import ContextVar
 
@@ -26,7 +27,8 @@ from ..operators import relational as rel
 from ..operators import sketches
 from ..operators import text as tx
 from ..session import files_version, publish, save_model
-from ..sources.tables import read_table
+from ..sources.schemas import REVIEWS
+from ..sources.tables import preview, read_documents, read_table
 
 CLEAN_COLUMNS = [
     "review_id", "clothing_id", "age", "review_text", "rating", "recommended_ind",
@@ -113,6 +115,20 @@ def load_scored(spark: SparkSession, data_dir: str, keep: list[str] | None = Non
 
 # ---------------------------------------------------------------- ingest and quality
 
+#: Names of the document store's fields, where they differ from the table's columns.
+DOCUMENT_FIELDS = {
+    "clothing_id": "Clothing ID", "age": "Age", "review_text": "Review Text", "rating": "Rating",
+    "recommended_ind": "Recommended IND", "department_name": "Department Name", "class_name": "Class Name",
+}
+
+
+def load_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Review documents exported as JSON lines, as a typed table; the first rows go to the log."""
+    table = read_documents(spark, path, REVIEWS, DOCUMENT_FIELDS)
+    logging.getLogger(__name__).info("review documents:\n%s", preview(table, 5))
+    return table
+
+
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed review table, one row per review_id, with the recommendation flag parsed.
 
@@ -265,6 +281,37 @@ def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and month, the share of cleaned reviews without usable text.
+
+    A review without letters is empty; one with one or two letters is junk.
+    """
+    letters = F.length(F.regexp_replace("review_text", r"\s", ""))
+    clean = load_clean(spark, data_dir, keep=["submitted_at"]).select(
+        "department_name", month_start("submitted_at").alias("month"), letters.alias("letters"))
+    counts = clean.groupBy("department_name", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("letters") == 0).alias("empty_reviews"),
+        F.count_if(F.col("letters").between(1, 2)).alias("junk_reviews"))
+    return counts.withColumn("unusable_share", (F.col("empty_reviews") + F.col("junk_reviews")) / F.col("reviews"))
+
+
+def item_highlight_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clothing item, the most helpful favourable (4 stars up) and critical (2 stars down) review.
+
+    Votes decide, then the later date, then the lower id. The winners are found
+    without their texts, which are read again for the winners alone.
+    """
+    rated = read_table(spark, data_dir, "reviews").where(
+        F.col("clothing_id").isNotNull() & F.col("review_text").rlike("[A-Za-z]")).withColumn(
+        "side", F.when(F.col("rating") >= 4, "favourable").when(F.col("rating") <= 2, "critical")).where(
+        "side IS NOT NULL").withColumn("votes", F.coalesce("positive_feedback_count", F.lit(0)))
+    best = rated.groupBy("clothing_id", "side").agg(
+        F.max(F.struct("votes", "submitted_at", (-F.col("review_id")).alias("first"))).alias("best"))
+    best = best.select("clothing_id", "side", "best.votes", (-F.col("best.first")).alias("review_id"))
+    return rated.join(best, ["clothing_id", "side", "votes", "review_id"]).dropDuplicates(["clothing_id", "side"]).select(
+        "clothing_id", "side", "review_id", "votes", "rating", "title", "review_text")
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
@@ -555,6 +602,25 @@ SELECT review_id, clothing_id, age, review_text, rating, recommended_ind, depart
 FROM clean
 """
 
+REVIEW_LANGUAGE_SHARE_SQL = r"""
+WITH letters AS (
+  SELECT department_name, CAST(date_trunc('month', submitted_at) AS DATE) AS month,
+         length(regexp_replace(review_text, '[^a-zA-Z]', '', 'g')) AS n
+  FROM (SELECT DISTINCT * FROM reviews) WHERE review_text IS NOT NULL AND rating IS NOT NULL)
+SELECT department_name, month, count(*) AS reviews, count(*) FILTER (WHERE n = 0) AS empty_reviews,
+       count(*) FILTER (WHERE n IN (1, 2)) AS junk_reviews, count(*) FILTER (WHERE n < 3) / count(*) AS unusable_share
+FROM letters GROUP BY department_name, month
+"""
+
+ITEM_HIGHLIGHT_REVIEWS_SQL = """
+WITH rated AS (
+  SELECT *, CASE WHEN rating >= 4 THEN 'favourable' WHEN rating <= 2 THEN 'critical' END AS side,
+         coalesce(positive_feedback_count, 0) AS votes
+  FROM (SELECT DISTINCT * FROM reviews) WHERE clothing_id IS NOT NULL AND regexp_matches(review_text, '[A-Za-z]'))
+SELECT clothing_id, side, review_id, votes, rating, title, review_text FROM rated WHERE side IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY clothing_id, side ORDER BY votes DESC, submitted_at DESC NULLS LAST, review_id) = 1
+"""
+
 REVIEW_INGEST_SQL = """
 SELECT DISTINCT review_id, clothing_id, age, title, review_text, rating,
        TRY_CAST(trim(recommended_ind) AS INTEGER) AS recommended,

@@ -7,6 +7,7 @@ with a drifted type fails at the scan rather than deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
@@ -26,6 +27,23 @@ def read_source(spark: SparkSession, fmt: str, options: dict[str, str], schema:
     return reader.load()
 
 
+def read_documents(spark: SparkSession, path: str, schema: T.StructType, fields: dict[str, str] | None = None,
+                   fmt: str = "json") -> DataFrame:
+    """Documents without a declared schema, as a table with the columns of ``schema``.
+
+    Every document is looked at for its fields. ``fields`` maps a column to the
+    name it has in the documents, where that differs. A field that a document
+    lacks, or that no document has, is NULL, as is a value that can't be read as
+    the column's type.
+    """
+    found = read_source(spark, fmt, {"path": path, "primitivesAsString": "true"})
+    names = {c.name: (fields or {}).get(c.name, c.name) for c in schema}
+    return found.select(*[
+        (F.col(f"`{names[c.name]}`") if names[c.name] in found.columns else F.lit(None)).try_cast(c.dataType).alias(c.name)
+        for c in schema
+    ])
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, levels: dict[str, list[str]] | None = None,
                fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Load a typed table; factor levels are kept in each column's metadata."""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from shoplens.plans import churn, library, reviews
+from shoplens.plans import churn, circulation, library, reviews
 from helpers import assert_same_rows
 
 TABLES = ["reviews", "accounts", "catalogs", "genres", "staff", "authors", "members", "materials",
@@ -36,7 +36,12 @@ CASES = [
     (library.not_null_violations, library.NOT_NULL_VIOLATIONS_SQL),
     (library.foreign_key_orphans, library.FOREIGN_KEY_ORPHANS_SQL),
     (library.over_length_values, library.OVER_LENGTH_VALUES_SQL),
+    (circulation.copies_needed, circulation.COPIES_NEEDED_SQL),
+    (circulation.member_cohorts, circulation.MEMBER_COHORTS_SQL),
+    (circulation.member_loan_gaps, circulation.MEMBER_LOAN_GAPS_SQL),
     (reviews.clean_reviews, reviews.CLEAN_REVIEWS_SQL),
+    (reviews.review_language_share, reviews.REVIEW_LANGUAGE_SHARE_SQL),
+    (reviews.item_highlight_reviews, reviews.ITEM_HIGHLIGHT_REVIEWS_SQL),
     (reviews.review_ingest, reviews.REVIEW_INGEST_SQL),
     (reviews.review_duplicate_report, reviews.REVIEW_DUPLICATE_REPORT_SQL),
     (reviews.late_review_arrivals, reviews.LATE_REVIEW_ARRIVALS_SQL),
