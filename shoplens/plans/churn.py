@@ -22,10 +22,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -272,13 +272,42 @@ def at_risk_accounts(spark: SparkSession, data_dir: str, parts: int = 5) -> Data
 
 # ---------------------------------------------------------------- trees
 
-def _tree(cost_complexity: float, tree_depth: int, min_n: int) -> DecisionTreeClassifier:
-    """Gini tree. Spark's ``minInfoGain`` stands in for the cost-complexity penalty and
-    ``minInstancesPerNode`` for the minimum node size."""
-    return DecisionTreeClassifier(
-        featuresCol="features", labelCol="y", impurity="gini", maxDepth=int(tree_depth),
-        minInstancesPerNode=int(min_n), minInfoGain=float(cost_complexity), seed=SEED,
-    )
+def pruned_nodes(nodes: list[Row], cost_complexity: float) -> list[dict]:
+    """The nodes of a fitted tree after cost-complexity pruning, numbered anew from the root.
+
+    A tree costs the summed Gini impurity of its leaves, weighted by their rows,
+    plus ``cost_complexity`` times the root's impurity for each leaf. A split stays
+    if the cheapest tree below it costs less than a leaf in its place.
+    """
+    known = {n["id"]: n for n in nodes}
+    impurity = lambda n: n["impurity"] * sum(n["impurityStats"]) / sum(known[0]["impurityStats"])
+    penalty = cost_complexity * impurity(known[0])
+
+    def cheapest(k: int) -> tuple[float, list[dict]]:
+        node = known[k].asDict(recursive=True)
+        leaf = node | {"gain": -1.0, "leftChild": -1, "rightChild": -1,
+                       "split": {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}}
+        alone = impurity(node) + penalty
+        if node["leftChild"] < 0:
+            return alone, [leaf]
+        (left, below), (right, beside) = cheapest(node["leftChild"]), cheapest(node["rightChild"])
+        return (alone, [leaf]) if alone <= left + right else (left + right, [node, *below, *beside])
+
+    kept = cheapest(0)[1]
+    number = {n["id"]: i for i, n in enumerate(kept)} | {-1: -1}
+    return [n | {k: number[n[k]] for k in ("id", "leftChild", "rightChild")} for n in kept]
+
+
+def prune_tree(spark: SparkSession, model: DecisionTreeClassificationModel, cost_complexity: float) -> DecisionTreeClassificationModel:
+    """The fitted tree cut back to the splits worth their cost; a tree has at most 2^(depth + 1) nodes."""
+    path = save_model(spark, model, "tree_fits")
+    stored = spark.read.parquet(f"{path}/data")
+    kept = pruned_nodes(stored.collect(), cost_complexity)
+    if len(kept) == model.numNodes:
+        return model
+    spark.read.text(f"{path}/metadata").coalesce(1).write.text(f"{path}-pruned/metadata")
+    spark.createDataFrame(kept, stored.schema).coalesce(1).write.parquet(f"{path}-pruned/data")
+    return DecisionTreeClassificationModel.load(f"{path}-pruned")
 
 
 def _assemble(df: DataFrame) -> DataFrame:
@@ -286,8 +315,11 @@ def _assemble(df: DataFrame) -> DataFrame:
 
 
 def fit_tree(train: DataFrame, cost_complexity: float, tree_depth: int, min_n: int):
+    """A Gini tree with at least ``min_n`` rows a leaf, pruned by cost complexity."""
     data = _assemble(train).withColumn("y", (F.col("label") == POSITIVE_STATUS).cast("double"))
-    return _tree(cost_complexity, tree_depth, min_n).fit(data)
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="y", impurity="gini", maxDepth=int(tree_depth),
+                                  minInstancesPerNode=int(min_n), seed=SEED)
+    return prune_tree(train.sparkSession, tree.fit(data), float(cost_complexity))
 
 
 def score_tree(model, df: DataFrame) -> DataFrame:

@@ -99,3 +99,15 @@ def test_feature_importance_sums_to_one(spark, data_dir):
     imp = churn.churn_feature_importance(spark, data_dir).toPandas().sort_values("rank")
     assert list(imp["rank"]) == list(range(1, 23)) and set(imp["feature"]) == set(churn.FEATURES)
     assert imp["importance"].sum() == pytest.approx(1.0) and imp["importance"].is_monotonic_decreasing
+
+
+def test_pruning_cuts_only_splits_not_worth_their_cost(spark, data_root):
+    frame = churn.model_frame(spark, os.path.join(data_root, "sf0.1")).where("split = 'train'")
+    sizes = []
+    for cost in (0.0, 1e-3, 1e-2, 1.0):
+        model = churn.fit_tree(frame, cost, 5, 10)
+        sizes.append(model.numNodes)
+        scored = churn.score_tree(model, frame).agg({"prob_closed": "avg"}).first()[0]
+        closed = frame.where("label = 'closed_account'").count() / frame.count()
+        assert scored == pytest.approx(closed)  # leaf shares average to the overall share
+    assert sizes == sorted(sizes, reverse=True) and sizes[0] > sizes[2] > sizes[3] == 1
