@@ -57,12 +57,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     found = write_once(recipes(docs, id_column, text_column), "exact-dedup/recipes")
     doubtful = write_once(ambiguous_chunks(found), "exact-dedup/ambiguous")
-    touched = found.select("text_sha256", F.explode("chunks.chunk_id").alias("chunk_id")).join(
-        doubtful, "chunk_id", "left_semi").select("text_sha256").distinct()
-    keyed = found.join(touched.withColumn("doubt", F.lit(True)), "text_sha256", "left").select(
-        "doc_id", "text_sha256", F.col("chunks.chunk_id").alias("recipe"),
-        F.when(F.col("doubt"), F.col("chunks.digest")).alias("digests"))
-    keyed = keyed.select("doc_id", "text_sha256", "recipe", F.coalesce("digests", F.array().cast("array<binary>")).alias("digests"))
+    recipe, none = F.col("chunks.chunk_id").alias("recipe"), F.array().cast("array<binary>")
+    if doubtful.isEmpty():  # the usual case needs no look at single chunks, so no recipe moves here
+        keyed = found.select("doc_id", "text_sha256", recipe, none.alias("digests"))
+    else:
+        touched = found.select("text_sha256", F.explode("chunks.chunk_id").alias("chunk_id")).join(
+            doubtful, "chunk_id", "left_semi").select("text_sha256", F.lit(True).alias("doubt")).distinct()
+        keyed = found.join(touched, "text_sha256", "left").select(
+            "doc_id", "text_sha256", recipe, F.when(F.col("doubt"), F.col("chunks.digest")).otherwise(none).alias("digests"))
     groups = keyed.groupBy("recipe", "digests").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     groups = write_once(groups, "exact-dedup/groups")

@@ -191,3 +191,13 @@ def test_quality_of_held_out_documents(spark, docs, empty):
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in got]) > 0.97
     untaught = quality.fit_quality_model(quality.describe_quality(empty), marks, F.lit(True))
     assert {r.score for r in quality.score_quality(quality.describe_quality(docs), untaught).collect()} == {0.5}
+
+
+def test_texts_whose_chunk_ids_collide_stay_apart(spark, monkeypatch):
+    """One identifier for all chunks, made up for the test: only the digests tell texts of equal length apart."""
+    found = exact_dedup.recipes
+    same_id = lambda c: F.struct(F.lit(1).cast("bigint").alias("chunk_id"), c["digest"].alias("digest"))
+    monkeypatch.setattr(exact_dedup, "recipes", lambda *a: found(*a).withColumn("chunks", F.transform("chunks", same_id)))
+    docs = spark.createDataFrame([(1, "ab"), (2, "AB"), (3, "cd"), (4, None), (5, "")], "doc_id bigint, text string")
+    kept = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert kept == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (5, 2), 5: (5, 2)}
