@@ -84,11 +84,11 @@ def exact_cosines(vectors: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarr
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(id, vector, size) of the vectors that can link: finite, without NULLs and not all zero."""
+    """(id, vector, size) of the vectors that can link: with an id, finite, without NULLs and not all zero."""
     v = F.col("embedding").cast("array<double>")
     known = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
     return vectors.select(F.col("vec_id").cast("bigint").alias("id"), v.alias("vector"), F.size(v).alias("size")).where(
-        F.col("vector").isNotNull() & known)
+        F.col("id").isNotNull() & F.col("vector").isNotNull() & known)
 
 
 def band_shape(rows: int, threshold: float) -> tuple[int, int]:
@@ -166,7 +166,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     Returns vec_id, n_links (vectors linked directly), component_id (the smallest
     vec_id reachable by links) and kept (the vector with that id). Vectors that
     are NULL, zero or hold NULL or non-finite components link with nothing and
-    stay, as do vectors of different length. Ties and equal vectors link like any
+    stay, as do vectors of different length. A vector without an id links with
+    nothing either, and its group is NULL. Ties and equal vectors link like any
     others; an empty table gives no rows.
 
     Bands of random hyperplanes propose groups; within a group all pairs are

@@ -90,7 +90,7 @@ def parse_record(raw: bytes) -> dict:
     kind = fields["WARC-Type"]
     if kind == "response" and (len(payload) != stated or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
-    number = lambda value: int(value.removeprefix("<urn:page:").removesuffix(">"))
+    number = lambda value: None if value == "<urn:page:None>" else int(value.removeprefix("<urn:page:").removesuffix(">"))
     return {"page_id": number(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"), "record_type": kind,
             "refers_to": number(fields["WARC-Refers-To"]) if "WARC-Refers-To" in fields else None,
             "payload": payload if kind == "response" else None, "payload_bytes": stated, "payload_digest": digest}
@@ -112,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
 
     Of pages with equal payloads of 100 bytes and more only the one with the
     smallest id is stored, the others are revisits of it. A NULL html is an empty
-    payload. Each task writes files of its own and names them in its captures, so
+    payload; a page without an id is stored in full and read back without one. Each task writes files of its own and names them in its captures, so
     a task that is repeated leaves an unused file but no wrong capture.
     """
     def run(batches):

@@ -201,3 +201,20 @@ def test_texts_whose_chunk_ids_collide_stay_apart(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "ab"), (2, "AB"), (3, "cd"), (4, None), (5, "")], "doc_id bigint, text string")
     kept = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.exact_duplicates(docs).collect()}
     assert kept == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (5, 2), 5: (5, 2)}
+
+
+def test_documents_without_an_id(spark):
+    """Every operator gives such a row back, with no id, and leaves the other rows as they are."""
+    docs = spark.createDataFrame([(None, "one two three four five six", None), (1, "one two three four five six", "en"), (None, None, "en"),
+                                  (2, None, None)], "doc_id long, text string, lang string")
+    vocabulary = bpe.read_vocabulary(_vocabulary("word_bpe_49k.json"))
+    stats = quality.describe_quality(docs)
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id long, quality int")
+    results = [
+        bpe.encode_and_decode(docs, vocabulary), exact_dedup.exact_duplicates(docs), minhash.near_duplicates(docs),
+        pattern_packing.pack_by_patterns(docs, vocabulary), token_output.read_segments(token_output.write_packed(docs, vocabulary)),
+        sharding.balanced_shards(docs, shards=2), quality.score_quality(stats, quality.fit_quality_model(stats, labels, F.lit(True))),
+        language_id.predict_language(docs, language_id.fit_language_model(docs, F.lit(True)), ["doc_id"]),
+    ]
+    for found in results:
+        assert Counter(r.doc_id for r in found.collect()) == {None: 2, 1: 1, 2: 1}

@@ -35,6 +35,19 @@ def test_near_vectors_equal_a_full_comparison(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vectors_and_pages_without_an_id(spark):
+    same = [1.0, 2.0, 3.0]
+    vectors = spark.createDataFrame([(None, same), (1 << 60, same), ((1 << 60) + 1, same)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(vectors).collect()}
+    assert got == {None: (0, None), 1 << 60: (1, 1 << 60), (1 << 60) + 1: (1, 1 << 60)}
+
+    long, folder = "<p>shared page</p>" * 20, warc.archive_folder(spark)
+    pages = spark.createDataFrame([(None, "http://a.example/", long), (3, None, long), (4, None, long)], "page_id long, url string, html string")
+    captures = warc.write_archives(pages, folder, "2025-01-01T00:00:00Z")
+    found = warc.read_records(warc.read_index(warc.write_index(captures, folder), folder), folder).collect()
+    assert {(r.page_id, r.record_type, r.refers_to) for r in found} == {(None, "response", None), (3, "response", None), (4, "revisit", 3)}
+
+
 def test_estimates_are_unbiased_and_bounds_hold():
     rng = np.random.default_rng(9)
     a = rng.normal(size=(3000, 64))
