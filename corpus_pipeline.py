@@ -35,10 +35,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents without any letter, whose language can't be told."""
-    model = language_id.fit_language_model(docs, F.lit(True))
-    found = language_id.predict_language(docs, model, ["doc_id"])
-    return _without(docs, write_once(found.where(F.col("lang_pred") == language_id.UNDETERMINED), "pipeline/languageless"))
+    """Reject documents without any letter, and those unlike every language that the labelled ones among them are in."""
+    return language_id.without_unknown_languages(docs, language_id.fit_language_model(docs, F.lit(True), hold_out=4))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

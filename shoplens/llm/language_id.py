@@ -5,16 +5,19 @@ are found by joining languages whose mean descriptions are closest. One linear
 support vector machine per family tells it from the others; inside a family, one
 machine per pair of languages votes. The machines are fitted on a bounded, even
 sample of labelled documents; every text is then predicted where it lies, without
-a shuffle.
+a shuffle. Texts that score far below held-out documents of the same predicted
+language are in none of the languages learned.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,12 @@ BUCKETS = 1024
 #: Labelled documents per language that the machines are fitted on, about.
 SAMPLE_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
+#: Where the scores of held-out documents are set off: all but this share of them score higher.
+LOW_SCORES = 0.01
+#: A text is in an unknown language if it scores less than this part of that.
+LEAST_PART = 0.7
+#: Texts with fewer characters say too little to be found unknown.
+LEAST_CHARACTERS = 100
 
 
 def _letter_bytes() -> np.ndarray:
@@ -86,12 +95,18 @@ class LanguageModel:
     families: list[list[str]]
     family_weights: np.ndarray
     pairs: dict[tuple[str, str], np.ndarray] = field(default_factory=dict)
+    #: By predicted language, the score below which a text is in none of the languages.
+    least_scores: dict[str, float] = field(default_factory=dict)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score from 0 to 1); ``und`` with score 0 without letters or without any language learned."""
         if not text or not self.families or not has_letter(text):
             return UNDETERMINED, 0.0
-        x = np.append(describe(text), 1.0)
+        return self.predict_described(describe(text))
+
+    def predict_described(self, described: np.ndarray) -> tuple[str, float]:
+        """(language, score from 0 to 1) of a text with letters, from its description."""
+        x = np.append(described, 1.0)
         margins = self.family_weights @ x
         k = int(np.argmax(margins))
         names, sure = self.families[k], _chance(margins[k])
@@ -107,17 +122,37 @@ class LanguageModel:
         best = max(names, key=lambda n: (votes[n], min(strength[n]), n))
         return best, float(sure * min(strength[best]))
 
+    def knows(self, text: str | None) -> bool:
+        """Whether the text may be in a language learned.
+
+        Texts without letters are in none. Short texts with letters may be in any,
+        as all texts with letters if no language was learned. With a single language
+        learned there is nothing to tell it from, and texts with letters count as known.
+        """
+        if not text or not has_letter(text):
+            return False
+        if len(text) < LEAST_CHARACTERS:
+            return True
+        language, score = self.predict(text)
+        return score >= self.least_scores.get(language, 0.0)
+
 
 def _chance(margin: float) -> float:
     return 1 / (1 + math.exp(-4 * max(-50.0, min(50.0, float(margin)))))
 
 
-def fit_language_model(docs: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit_language_model(docs: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANGUAGE,
+                       hold_out: int | None = None) -> LanguageModel:
     """Fit on the texts and non-NULL ``lang`` values of the rows that ``learn`` selects.
 
     Of each language about ``per_language`` documents are taken, by a hash of the
     document id. Documents without letters teach nothing. Without any labelled
     document the model predicts ``und`` throughout.
+
+    With ``hold_out`` one in so many of the longer documents taken of each language
+    is not learned from but sets the model's ``least_scores``. Languages with fewer
+    documents are learned from in full. Where no held-out document was predicted to
+    be in a language, no text predicted to be in it is found unknown.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull())
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -128,15 +163,21 @@ def fit_language_model(docs: DataFrame, learn: Column, per_language: int = SAMPL
 
     def describe_rows(batches):
         for batch in batches:
-            rows = [(lang, describe(text).tobytes()) for text, lang in zip(*(batch.column(i).to_pylist() for i in (0, 1))) if has_letter(text)]
+            rows = [(lang, describe(text).tobytes(), len(text) >= LEAST_CHARACTERS)
+                    for text, lang in zip(*(batch.column(i).to_pylist() for i in (0, 1))) if has_letter(text)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "x"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "x", "long"])
 
     sample = labelled.where(F.col("text").isNotNull() & (chance < share)).select("text", "lang").mapInArrow(
-        describe_rows, "lang string, x binary").toPandas()
+        describe_rows, "lang string, x binary, long boolean").toPandas()
     if sample.empty:
         return LanguageModel([], np.zeros((0, BUCKETS + 1)))
+    held_out = np.zeros(len(sample), bool)
+    if hold_out:
+        sample = sample.sort_values(["lang", "long", "x"])
+        held_out = (sample["long"] & (sample.groupby(["lang", "long"]).cumcount() % hold_out == hold_out - 1)).to_numpy(bool)
     x, lang = np.stack([np.frombuffer(v, np.float32) for v in sample["x"]]), sample["lang"].to_numpy()
+    unseen, x, lang = x[held_out], x[~held_out], lang[~held_out]
     groups = families({name: x[lang == name].mean(axis=0) for name in np.unique(lang)})
     family = np.array([next(k for k, g in enumerate(groups) if name in g) for name in lang])
     weights = np.stack([fit_machine(x, np.where(family == k, 1.0, -1.0)) for k in range(len(groups))])
@@ -144,7 +185,12 @@ def fit_language_model(docs: DataFrame, learn: Column, per_language: int = SAMPL
     for a, b in (pair for g in groups for pair in combinations(g, 2)):
         rows = (lang == a) | (lang == b)
         pairs[a, b] = fit_machine(x[rows], np.where(lang[rows] == a, 1.0, -1.0))
-    return LanguageModel(groups, weights, pairs)
+    model = LanguageModel(groups, weights, pairs)
+    scores = defaultdict(list)
+    for language, score in map(model.predict_described, unseen):
+        scores[language].append(score)
+    model.least_scores = {k: LEAST_PART * float(np.quantile(v, LOW_SCORES)) for k, v in scores.items()}
+    return model
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
@@ -166,3 +212,13 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str]) ->
     out = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
     assert len(out) == len(shape) + 2
     return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(run, out)
+
+
+def without_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents that may be in a language the model learned, with all their columns; each is judged by its own text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.knows).astype(bool)
+
+    return docs.where(F.pandas_udf(known, "boolean")("text"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplens.llm import bpe, exact_dedup, language_id, minhash, pattern_packing, quality, sharding, token_output
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, rank long, shard string, grp int"
@@ -175,6 +176,25 @@ def test_language_of_held_out_documents(spark, docs, empty):
     assert {r.lang_pred for r in language_id.predict_language(docs, nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_documents_in_unknown_languages_are_rejected(spark):
+    """Made-up languages: three with labels, one that no label names, and hexadecimal digits."""
+    rng, syllables = random.Random(3), {"aa": "ka lo mi ne", "bb": "sch pfe ürg tzo", "cc": "ing the oun dwa", "zz": "vyx qiq zuj wuv"}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang].split(), k=3)) for _ in range(40))
+
+    known = [(i, text(lang), lang if i % 5 else None) for i, lang in enumerate(rng.choices(["aa", "bb", "cc"], k=600))] + [(600, "Ka.", None)]
+    unknown = [(1000 + i, text("zz"), None) for i in range(30)] + [(1100 + i, f"{rng.getrandbits(1600):x}", None) for i in range(30)]
+    letterless = [(2000, "12 + 3", None), (2001, None, "aa"), (2002, "", None)]
+    docs = spark.createDataFrame(known + unknown + letterless, "doc_id long, text string, lang string").repartition(3)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(601))
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in known + unknown)
+
+
 def test_quality_of_held_out_documents(spark, docs, empty):
     """Made-up good prose against shouted junk."""
     rng = random.Random(6)
