@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import write_once
+from ..session import write_numbered, write_once
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A chunk ends at the first sentence or line end after 384 characters, at 2,048 at the latest.
@@ -78,7 +78,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(docs, id_column, text_column).where("NOT kept").select(
-        F.col(id_column).alias("__dropped"))
-    return docs.join(dropped.hint("shuffle_hash"), F.col(id_column) == F.col("__dropped"), "left_anti")
+    """One document of each group of equal texts, the one with the largest id, with all its columns.
+
+    Rows are told apart by a number of their own, so one row stays of a group whose
+    rows share an id or have none.
+    """
+    rows = write_numbered(docs, "exact-dedup/rows", "__row")
+    keyed = rows.select(F.struct(F.col(id_column).alias("id"), "__row").alias("__key"), F.col(text_column).alias("__text"))
+    dropped = exact_duplicates(keyed, "__key", "__text").where("NOT kept").select(F.col("__key.__row").alias("__row"))
+    return rows.join(dropped.hint("shuffle_hash"), "__row", "left_anti").select(*docs.columns)

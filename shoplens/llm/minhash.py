@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import write_once
+from ..session import write_numbered, write_once
 from .blocks import BLOCK_KEYS, spanning_links, to_blocks, whole_blocks
 from .components import connected_components
 from .words import mixed, slices, word_hashes
@@ -219,6 +219,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, words, threshold).where("NOT kept").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("__dropped"), "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
+
+    Rows are told apart by a number of their own, so one row stays of a group whose
+    rows share an id or have none. Texts without words all stay.
+    """
+    rows = write_numbered(docs, "near-duplicates/rows", "__row")
+    found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words, threshold).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    kept = found.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order).alias("first")).select(
+        F.col("first.__row").alias("__row"))
+    return rows.join(kept.hint("shuffle_hash"), "__row", "left_semi").select(*docs.columns)

@@ -90,6 +90,11 @@ def write_once(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return _write_version(df, name, _new_version(), partition_by, fmt)
 
 
+def write_numbered(df: DataFrame, name: str, number: str) -> DataFrame:
+    """``df`` written once with a column ``number`` that differs on every row, whatever else its rows share."""
+    return write_once(df.withColumn(number, F.monotonically_increasing_id()), name)
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

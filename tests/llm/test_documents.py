@@ -95,6 +95,19 @@ def test_near_duplicates_equal_a_full_comparison(docs, empty, texts):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_stays_of_rows_that_share_an_id_or_have_none(spark):
+    """Made-up deliveries: repeated ones, ones without an id, and one id given to two texts."""
+    one, two, three = ("alpha beta gamma delta epsilon", "one two three four five six", "red green blue white black")
+    rows = [(1, one, "a"), (1, one, "b"), (None, two, "a"), (None, two, "b"), (5, three, "a"), (5, two.upper(), "c"), (7, three, "a"),
+            (None, "of its own with no id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    exact, near = exact_dedup.without_exact_duplicates(docs), minhash.without_near_duplicates(docs, words=3)
+    assert exact.columns == near.columns == docs.columns
+    found = [sorted((r.text.lower(), r.doc_id) for r in kept.collect()) for kept in (exact, near)]
+    assert found[0] == [(one, 1), ("of its own with no id", None), (two, 5), (three, 7)]
+    assert found[1] == [(one, 1), ("of its own with no id", None), (two, 5), (three, 5)]
+
+
 def test_bit_estimates_follow_the_true_similarity():
     rng = np.random.default_rng(1)
     a = np.unique(rng.integers(0, 1 << 63, 2000, np.uint64))
