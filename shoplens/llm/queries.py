@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, exact_dedup, language_id, minhash, pattern_packing, quality, sharding, token_output, warc
+from . import (bpe, embedding_dedup, exact_dedup, language_id, minhash, pattern_packing, quality, repeated_runs, sharding, token_output,
+               topk_search, warc, whitening)
 from ..session import write_once
+from .vectors import finite_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,47 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = warc.write_archives(_table(spark, data_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
     directory = warc.write_index(captures, folder)
     return warc.read_records(warc.read_index(directory, folder), folder)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the eight main components, in units of their standard deviation.
+
+    Components are computed from whole numbers, floor(1024 * c) + 100000, so that
+    row count and ``deviation`` (the squared distance from the mean, times n
+    squared) are exact. ``deviation`` is NULL where it exceeds a long.
+    """
+    vectors = write_once(finite_vectors(_table(spark, data_dir, "embeddings"), lambda c: F.floor(1024 * c) + 100000), "whitening/vectors")
+    model = whitening.fit_whitening(vectors, components=8)
+    sums = vectors.select(F.posexplode("vector").alias("place", "x")).groupBy("place").agg(
+        F.sum(F.col("x").cast("decimal(38,0)")).cast("bigint").alias("total")).orderBy("place").collect()
+    totals, n = F.array(*[F.lit(r.total) for r in sums]).cast("array<bigint>"), F.lit(model.rows if model else 0).cast("bigint")
+
+    def square(x: Column, total: Column) -> Column:
+        apart = F.try_subtract(F.try_multiply(n, F.coalesce(x, F.lit(0))), total)
+        return F.try_multiply(apart, apart)
+
+    deviation = F.aggregate(F.zip_with("vector", totals, square), F.lit(0).cast("bigint"), F.try_add)
+    return whitening.whiten(vectors.withColumn("deviation", deviation), model, ["deviation"]).select(
+        "vec_id", "component", n.alias("n"), "deviation", "whitened", "explained",
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the highest inner product for every embedding whose id is divisible by 20.
+
+    Components are rounded down to 64ths, which makes the products whole numbers.
+    """
+    vectors = finite_vectors(_table(spark, data_dir, "embeddings"), lambda c: F.floor(64 * c))
+    return topk_search.top_matches(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20).select("query_id", "rank", "vec_id", "score")
+
+
+def collapsed_repeats(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest one, and digests of all runs and of the text without repeats."""
+    runs = F.col("runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return repeated_runs.repeated_runs(docs).select("doc_id", "runs", "collapsed", longest.alias("longest")).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
