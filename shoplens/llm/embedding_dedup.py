@@ -11,14 +11,17 @@ computed again in double precision.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import write_once
-from .blocks import BLOCK_KEYS, short_pairs, spanning_links, to_blocks, whole_blocks
+from .blocks import BLOCK_KEYS, Test, connecting_links, short_pairs, to_blocks, whole_blocks
 from .components import connected_components
 from .words import mixed
 
@@ -38,22 +41,32 @@ def rotation(size: int, seed: int = 11) -> np.ndarray:
 
 
 class Codes:
-    """Binary codes, correction factors and four-bit roundings of unit vectors."""
+    """Binary codes, correction factors and four-bit roundings of unit vectors, one row of machine words each."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        blocks = (words.shape[1] - 3) // (1 + QUERY_BITS)
+        self.width = 64 * blocks
+        self.bits, planes = words[:, :blocks], words[:, blocks:-3]
+        self.planes = [planes[:, b * blocks:(b + 1) * blocks] for b in range(QUERY_BITS)]
+        self.factor, self.low, self.step = words[:, -3:].copy().view(np.float64).T
+        self.ones = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
+        self.total = sum((1 << b) * np.bitwise_count(plane).sum(axis=1, dtype=np.int64) for b, plane in enumerate(self.planes))
 
-    def __init__(self, units: np.ndarray, seed: int = 5):
+    @classmethod
+    def of(cls, vectors: np.ndarray, seed: int = 5) -> Codes:
+        """The codes of vectors of any length but zero."""
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         width = -(-units.shape[1] // 64) * 64
         turned = np.pad(units, ((0, 0), (0, width - units.shape[1]))) @ rotation(width)
-        self.width = width
-        self.bits = np.packbits(turned > 0, axis=1).view(np.uint64)
-        self.factor = np.abs(turned).sum(axis=1) / math.sqrt(width)
         steps = (1 << QUERY_BITS) - 1
-        self.low = turned.min(axis=1)
-        self.step = np.maximum((turned.max(axis=1) - self.low) / steps, 1e-12)
-        level = (turned - self.low[:, None]) / self.step[:, None] + np.random.default_rng(seed).random(turned.shape)
+        low = turned.min(axis=1)
+        step = np.maximum((turned.max(axis=1) - low) / steps, 1e-12)
+        level = (turned - low[:, None]) / step[:, None] + np.random.default_rng(seed).random(turned.shape)
         level = np.clip(level, 0, steps).astype(np.uint8)
-        self.total = level.sum(axis=1, dtype=np.int64)
-        self.planes = np.stack([np.packbits((level >> b) & 1, axis=1).view(np.uint64) for b in range(QUERY_BITS)])
-        self.ones = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
+        numbers = np.stack([np.abs(turned).sum(axis=1) / math.sqrt(width), low, step], axis=1)
+        planes = [np.packbits((level >> b) & 1, axis=1).view(np.uint64) for b in range(QUERY_BITS)]
+        return cls(np.hstack([np.packbits(turned > 0, axis=1).view(np.uint64), *planes, numbers.view(np.uint64)]))
 
     def estimate(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Unbiased estimates of the inner products of vectors i (by their codes) and j (rounded)."""
@@ -83,12 +96,17 @@ def exact_cosines(vectors: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarr
     return out
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """(id, vector, size) of the vectors that can link: with an id, finite, without NULLs and not all zero."""
+def known_vector() -> Column:
+    """Whether a row can link: it has an id and a finite vector without NULLs that is not all zero."""
     v = F.col("embedding").cast("array<double>")
     known = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
-    return vectors.select(F.col("vec_id").cast("bigint").alias("id"), v.alias("vector"), F.size(v).alias("size")).where(
-        F.col("id").isNotNull() & F.col("vector").isNotNull() & known)
+    return F.coalesce(F.col("vec_id").isNotNull() & known, F.lit(False))
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """(id, vector, size) of the vectors that can link."""
+    v = F.col("embedding").cast("array<double>")
+    return vectors.where(known_vector()).select(F.col("vec_id").cast("bigint").alias("id"), v.alias("vector"), F.size(v).alias("size"))
 
 
 def band_shape(rows: int, threshold: float) -> tuple[int, int]:
@@ -102,41 +120,64 @@ def candidate_links(vectors: DataFrame, rows: int, threshold: float) -> DataFram
     """(a, b): pairs that meet in a band and whose codes may reach the threshold; they connect all such pairs."""
     bits, bands = band_shape(rows, threshold)
 
-    def keys(frames):
+    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for size, part in f.groupby("size"):
+                x = np.stack(part["vector"])
                 planes = np.random.default_rng(int(size)).normal(size=(int(size), bits * bands))
-                signs = (np.stack(part["vector"]) @ planes > 0).reshape(len(part), bands, bits)
-                value = signs @ (np.uint64(1) << np.arange(bits, dtype=np.uint64))
+                value = (x @ planes > 0).reshape(len(x), bands, bits) @ (np.uint64(1) << np.arange(bits, dtype=np.uint64))
                 found = mixed(value + (np.arange(bands, dtype=np.uint64) + np.uint64(int(size) << 20) << np.uint64(32)))
-                yield pd.DataFrame({"id": part["id"], "vector": part["vector"], "keys": list(found.view(np.int64))})
+                yield pd.DataFrame({"id": part["id"], "code": [w.tobytes() for w in Codes.of(x).words], "keys": list(found.view(np.int64))})
 
-    def run(frames):
-        for rows_, block in whole_blocks(frames):
-            for size, part in rows_.assign(block=block).groupby(rows_["vector"].map(len)):
-                units = np.stack(part["vector"]).astype(float)
-                codes = Codes(units / np.linalg.norm(units, axis=1, keepdims=True))
-                i, j = spanning_links(part["block"].to_numpy(), lambda i, j: codes.may_reach(i, j, threshold))
-                ids = part["id"].to_numpy()
-                yield pd.DataFrame({"a": ids[i], "b": ids[j]})
+    def by_codes(rows: pd.DataFrame) -> Test:
+        size = rows["code"].map(len).to_numpy()  # the same within a key
+        place, codes = np.zeros(len(rows), np.int64), {}
+        for n in np.unique(size):
+            own = np.flatnonzero(size == n)
+            place[own] = np.arange(len(own))
+            codes[n] = Codes(np.frombuffer(b"".join(rows["code"].to_numpy()[own]), np.uint64).reshape(len(own), -1))
+
+        def close(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(i), bool)
+            for n, own in codes.items():
+                at = size[i] == n
+                out[at] = own.may_reach(place[i[at]], place[j[at]], threshold)
+            return out
+
+        return close
+
+    described = write_once(vectors.select("id", "vector", "size").mapInPandas(describe, "id bigint, code binary, keys array<bigint>"), "near-vectors/codes")
+    return connecting_links(described.select("id", "code", F.explode("keys").alias("key")), by_codes, limit=BLOCK_ROWS)
 
-    keyed = vectors.select("id", F.transform("vector", lambda x: x.cast("float")).alias("vector"), "size").mapInPandas(
-        keys, "id bigint, vector array<float>, keys array<bigint>")
-    keyed = keyed.select("id", "vector", F.explode("keys").alias("key"))
-    return to_blocks(keyed, limit=BLOCK_ROWS).select(*BLOCK_KEYS, "id", "vector").mapInPandas(run, "a bigint, b bigint")
+
+def within_ball(grouped: DataFrame, threshold: float) -> DataFrame:
+    """``grouped`` with ``core``: whether a vector of a large group lies so near the group's mean that all such vectors link.
+
+    Two vectors within half the threshold's angle of a third one are within that
+    angle of each other, so a group of near copies needs no comparison of all pairs.
+    """
+    unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, y: s + y * y)))
+    large = grouped.groupBy("key").count().where(F.col("count") > BLOCK_ROWS).select("key")
+    means = grouped.join(large, "key").select("key", array_to_vector(unit).alias("unit")).groupBy("key").agg(Summarizer.mean(F.col("unit")).alias("mean"))
+    means = write_once(means.select("key", vector_to_array("mean").alias("mean")), "near-vectors/means")
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    cosine = dot("vector", "mean") / F.sqrt(dot("vector", "vector") * dot("mean", "mean"))
+    near = math.cos(math.acos(threshold) / 2 - 1e-6)
+    return write_once(grouped.join(means, "key", "left").withColumn("core", F.coalesce(cosine >= near, F.lit(False))).drop("mean"), "near-vectors/cores")
 
 
 def linked_counts(grouped: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, n): links of the candidate groups, compared pair by pair.
+    """(a, b, n): links of the candidate groups (``key``), each vector standing for ``copies`` equal ones.
 
     Rows with ``b`` connect two linked vectors and carry no count; the others say
-    how many links one block found for ``a``. Each pair is counted in one block.
+    how many links one block found for ``a``. Each pair is counted once.
     """
     def run(frames):
         for rows, block in whole_blocks(frames):
             vectors = np.stack(rows["vector"])
-            codes = Codes(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+            codes = Codes.of(vectors)
             part, same, ids = rows["part"].to_numpy(), (rows["low"] == rows["high"]).to_numpy(), rows["id"].to_numpy()
+            copies = rows["copies"].to_numpy()
             counts, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
             for i, j in short_pairs(block):
                 ours = (part[i] != part[j]) | same[i]
@@ -145,7 +186,8 @@ def linked_counts(grouped: DataFrame, threshold: float) -> DataFrame:
                 i, j = i[close], j[close]
                 close = exact_cosines(vectors, i, j) >= threshold
                 i, j = i[close], j[close]
-                counts += np.bincount(i, minlength=len(rows)) + np.bincount(j, minlength=len(rows))
+                np.add.at(counts, i, copies[j])
+                np.add.at(counts, j, copies[i])
                 while (apart := label[i] != label[j]).any():
                     a, b = label[i[apart]], label[j[apart]]
                     np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
@@ -156,8 +198,14 @@ def linked_counts(grouped: DataFrame, threshold: float) -> DataFrame:
                                 "b": pd.array([*ids[label[joined]], *[None] * len(linked)], "Int64"),
                                 "n": np.append(np.zeros(len(joined), np.int64), counts[linked])})
 
-    return to_blocks(grouped, limit=BLOCK_ROWS).select(*BLOCK_KEYS, "part", "id", "vector").mapInPandas(
+    grouped = within_ball(grouped, threshold)
+    compared = to_blocks(grouped, F.col("core"), limit=BLOCK_ROWS).select(*BLOCK_KEYS, "part", "id", "copies", "vector").mapInPandas(
         run, "a bigint, b bigint, n bigint")
+    cores = grouped.where("core")
+    whole = cores.groupBy("key").agg(F.min("id").alias("b"), F.sum("copies").alias("all"))
+    inside = cores.join(whole, "key")
+    return compared.unionByName(inside.select(F.col("id").alias("a"), "b", F.lit(0).cast("bigint").alias("n"))).unionByName(
+        inside.select(F.col("id").alias("a"), F.lit(None).cast("bigint").alias("b"), (F.col("all") - F.col("copies")).alias("n")))
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -170,20 +218,26 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     nothing either, and its group is NULL. Ties and equal vectors link like any
     others; an empty table gives no rows.
 
-    Bands of random hyperplanes propose groups; within a group all pairs are
-    compared, in blocks, so counts are exact there. A pair that no band proposes
-    and no third vector connects is missed: about one in a hundred thousand at
-    the threshold, fewer above it.
+    Equal vectors are compared once and counted by their number; a repeated row
+    counts as one more vector. Bands of random hyperplanes propose groups. Within a
+    group all pairs are compared, in blocks, but for those that lie so close to the
+    group's mean that they must link, so counts are exact there. A pair that no band
+    proposes and no third vector connects is missed: about one in a hundred thousand
+    at the threshold, fewer above it.
     """
-    good = write_once(usable(vectors), "near-vectors/usable")
-    groups = write_once(connected_components(candidate_links(good, good.count(), threshold)), "near-vectors/candidates")
-    grouped = write_once(good.join(groups.select(F.col("node").alias("id"), F.col("component").alias("key")), "id"), "near-vectors/grouped")
+    same = ["h1", "h2"]
+    good = write_once(usable(vectors).withColumn("h1", F.xxhash64("vector")).withColumn("h2", F.xxhash64(F.lit(1), "vector")), "near-vectors/usable")
+    firsts = write_once(good.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "near-vectors/firsts")
+    distinct = write_once(good.join(firsts.select(F.col("first").alias("id"), "copies", *same), ["id", *same]).dropDuplicates(["id", *same]).drop(*same),
+                          "near-vectors/distinct")
+    groups = write_once(connected_components(candidate_links(distinct, distinct.count(), threshold)), "near-vectors/candidates")
+    grouped = write_once(distinct.join(groups.select(F.col("node").alias("id"), F.col("component").alias("key")), "id"), "near-vectors/grouped")
     found = write_once(linked_counts(grouped, threshold), "near-vectors/links")
-    counts = found.where("n > 0").groupBy("a").agg(F.sum("n").alias("n_links"))
+    counts = found.where("n > 0").groupBy("a").agg(F.sum("n").alias("links"))
     parts = connected_components(found.where("b IS NOT NULL").select("a", "b"))
-    ids = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return ids.join(counts.withColumnRenamed("a", "vec_id"), "vec_id", "left").join(
-        parts.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"))
+    named = write_once(firsts.join(counts, F.col("first") == F.col("a"), "left").join(parts, F.col("first") == F.col("node"), "left").select(
+        *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component")), "near-vectors/named")
+    unusable = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), known_vector().alias("known")).where("NOT known").select(
+        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    linked = good.select(F.col("id").alias("vec_id"), *same).join(named, same).select("vec_id", "n_links", F.col("component").alias("component_id"))
+    return linked.unionByName(unusable).withColumn("kept", F.col("component_id") == F.col("vec_id"))

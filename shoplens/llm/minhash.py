@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import write_numbered, write_once
-from .blocks import BLOCK_KEYS, spanning_links, to_blocks, whole_blocks
+from .blocks import Test, connecting_links
 from .components import connected_components
 from .words import mixed, slices, word_hashes
 
@@ -133,15 +133,11 @@ def candidate_links(described: DataFrame, threshold: float) -> DataFrame:
     """(a, b): pairs that share a band and look alike by their bits; they connect all such pairs."""
     least = least_estimate(threshold)
 
-    def run(frames):
-        for rows, block in whole_blocks(frames):
-            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-            i, j = spanning_links(block, lambda i, j: estimated_similarity(bits[i], bits[j]) >= least)
-            ids = rows["id"].to_numpy()
-            yield pd.DataFrame({"a": ids[i], "b": ids[j]})
+    def by_bits(rows: pd.DataFrame) -> Test:
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+        return lambda i, j: estimated_similarity(bits[i], bits[j]) >= least
 
-    keyed = described.select(F.col("doc_id").alias("id"), "bits", F.explode("keys").alias("key"))
-    return to_blocks(keyed).select(*BLOCK_KEYS, "id", "bits").mapInPandas(run, "a bigint, b bigint")
+    return connecting_links(described.select(F.col("doc_id").alias("id"), "bits", F.explode("keys").alias("key")), by_bits)
 
 
 def confirmed_links(sets: DataFrame, threshold: float) -> DataFrame:
@@ -151,28 +147,24 @@ def confirmed_links(sets: DataFrame, threshold: float) -> DataFrame:
     """
     percent, least = round(100 * threshold), least_estimate(threshold)
 
-    def run(frames):
-        for rows, block in whole_blocks(frames):
-            own = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-            size = np.fromiter(map(len, own), np.int64, len(own))
-            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-
-            def alike(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-                likely = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
-                likely[likely] = estimated_similarity(bits[i[likely]], bits[j[likely]]) >= least
-                for k in np.flatnonzero(likely):
-                    a, b = own[i[k]], own[j[k]]
-                    at = np.searchsorted(b, a)
-                    shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-                    likely[k] = 100 * shared >= percent * (len(a) + len(b) - shared)
-                return likely
-
-            i, j = spanning_links(block, alike)
-            ids = rows["id"].to_numpy()
-            yield pd.DataFrame({"a": ids[i], "b": ids[j]})
-
-    dealt = to_blocks(sets, weight="n_shingles", limit=BLOCK_SHINGLES)
-    return dealt.select(*BLOCK_KEYS, "id", "bits", "shingles").mapInPandas(run, "a bigint, b bigint")
+    def by_shingles(rows: pd.DataFrame) -> Test:
+        own = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        size = np.fromiter(map(len, own), np.int64, len(own))
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+
+        def alike(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            likely = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
+            likely[likely] = estimated_similarity(bits[i[likely]], bits[j[likely]]) >= least
+            for k in np.flatnonzero(likely):
+                a, b = own[i[k]], own[j[k]]
+                at = np.searchsorted(b, a)
+                shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
+                likely[k] = 100 * shared >= percent * (len(a) + len(b) - shared)
+            return likely
+
+        return alike
+
+    return connecting_links(sets, by_shingles, weight="n_shingles", limit=BLOCK_SHINGLES)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -53,7 +53,7 @@ def test_estimates_are_unbiased_and_bounds_hold():
     a = rng.normal(size=(3000, 64))
     b = a + rng.normal(0, 0.3, a.shape)
     units = np.concatenate([a, b]) / np.linalg.norm(np.concatenate([a, b]), axis=1, keepdims=True)
-    codes, i, j = embedding_dedup.Codes(units), np.arange(3000), np.arange(3000, 6000)
+    codes, i, j = embedding_dedup.Codes.of(units), np.arange(3000), np.arange(3000, 6000)
     true = np.einsum("ij,ij->i", units[i], units[j])
     assert abs((codes.estimate(i, j) - true).mean()) < 0.004
     assert codes.may_reach(i, j, 0.95)[true >= 0.95].all()
