@@ -14,24 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, exact_dedup, language_id, minhash, pattern_packing, quality
-from shoplens.session import write_once
+from shoplens.session import write_numbered, write_once
 
 #: Documents less likely than this to be good ones are rejected.
 LEAST_QUALITY = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones (doc_id)."""
-    ids = rejected.select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("__rejected"), "left_anti")
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that the classifier, fitted on the labelled ones among them, finds poor."""
-    stats = write_once(quality.describe_quality(docs), "pipeline/statistics")
-    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    """Reject documents that the classifier, fitted on the labelled ones among them, finds poor.
+
+    Rows are told apart by a number of their own, so each is judged by its own text.
+    """
+    rows = write_numbered(docs, "pipeline/rows", "__row")
+    stats = write_once(quality.describe_quality(rows.select(F.col("__row").alias("doc_id"), "text")), "pipeline/statistics")
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    labels = labels.join(rows.select("doc_id", "__row"), "doc_id").select(F.col("__row").alias("doc_id"), "quality")
     scores = quality.score_quality(stats, quality.fit_quality_model(stats, labels, F.lit(True)))
-    return _without(docs, write_once(scores.where(F.col("score") < LEAST_QUALITY), "pipeline/poor"))
+    poor = write_once(scores.where(F.col("score") < LEAST_QUALITY).select(F.col("doc_id").alias("__row")), "pipeline/poor")
+    return rows.join(poor.hint("shuffle_hash"), "__row", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

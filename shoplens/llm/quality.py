@@ -9,6 +9,7 @@ without a row's fold give it are calibrated to shares of good documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,16 +91,27 @@ class QualityModel:
         return np.interp(self.lift(stats) @ self.weights, *self.curve)
 
 
-def isotonic(score: np.ndarray, good: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-decreasing shares of good rows over ascending scores, neighbours pooled where they would fall."""
-    blocks: list[list[float]] = []
-    for s, g, t in zip(score, good, total):
-        blocks.append([s * t, g, t])
+def _pooled(steps: Iterable[tuple[float, float, float]]) -> np.ndarray:
+    """(score sum, good, total) of ascending steps, neighbours pooled until the share of good rows never falls."""
+    blocks: list[tuple[float, float, float]] = []
+    for step in steps:
+        blocks.append(tuple(step))
         while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
             last = blocks.pop()
-            blocks[-1] = [x + y for x, y in zip(blocks[-1], last)]
-    found = np.array(blocks)
-    return found[:, 0] / found[:, 2], (found[:, 1] + 0.5) / (found[:, 2] + 1)
+            blocks[-1] = tuple(x + y for x, y in zip(blocks[-1], last))
+    return np.array(blocks)
+
+
+def isotonic(score: np.ndarray, good: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-decreasing shares of good rows over ascending scores, drawn towards one half where few rows were seen.
+
+    A thin step can fall below its lower neighbour once it is drawn in, so
+    neighbours are pooled again after that.
+    """
+    found = _pooled(zip(score * total, good, total))
+    # Each block gains half a good row of one more row, which lies at the block's own score.
+    found = _pooled(np.stack([found[:, 0] * (1 + 1 / found[:, 2]), found[:, 1] + 0.5, found[:, 2] + 1], axis=1))
+    return found[:, 0] / found[:, 2], found[:, 1] / found[:, 2]
 
 
 def fit_quality_model(stats: DataFrame, labels: DataFrame, learn: Column, seed: int = 7) -> QualityModel:

@@ -83,11 +83,11 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to web archives and read back through the capture index."""
-    folder = warc.archive_folder(spark)
-    captures = warc.write_archives(_table(spark, data_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
-    directory = warc.write_index(captures, folder)
-    return warc.read_records(warc.read_index(directory, folder), folder)
+    """Every page written to web archives, found again by its URL in the capture index, and read back."""
+    pages, folder = _table(spark, data_dir, "pages"), warc.archive_folder(spark)
+    captures = warc.write_archives(pages, folder, date="2025-01-01T00:00:00Z")
+    index = warc.CaptureIndex.open(warc.write_index(captures, folder), folder)
+    return warc.read_records(warc.find_captures(pages, index), folder)
 
 
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,22 @@
 
 Pages become WARC records, each its own gzip member, so a record can be read by
 one range request. The capture index is a sorted list of lines keyed by the URL
-with its host reversed, cut into compressed blocks; a sparse directory holds the
-first key of every block. A lookup searches the directory by halving, reads the
-one or two blocks that can hold the key, and then the records themselves.
+with its host reversed, cut into compressed blocks. Every index file ends with a
+sparse directory of its blocks' first and last keys. A lookup searches the files,
+then the directory by halving, reads the blocks that can hold the key, searches
+their lines the same way, and then reads the records themselves.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import math
+import re
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -33,7 +35,9 @@ ARCHIVE_BYTES = 1 << 30
 BLOCK_LINES = 3000
 
 CAPTURE = "url_key string, page_id bigint, file string, offset bigint, length bigint"
-DIRECTORY = "first_key string, last_key string, captures int, file string, offset bigint, length bigint"
+INDEX_FILES = "first_key string, last_key string, captures bigint, file string, offset bigint, length bigint"
+#: Archive bytes that one task reads: at least the first while tasks are few, at most the second.
+TASK_BYTES = (4 << 20, 128 << 20)
 
 
 def url_key(url: str | None) -> str:
@@ -57,7 +61,8 @@ def url_key(url: str | None) -> str:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder)
+    """The store behind a folder and the folder's path there; s3a is what Spark calls s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
 
 
 def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -144,40 +149,88 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     return write_once(marked.mapInArrow(run, CAPTURE), "warc/captures")
 
 
+def _packed(rows: list[tuple]) -> bytes:
+    packer = zlib.compressobj(6, wbits=31)
+    return packer.compress("".join(f"{json.dumps(row)}\n" for row in rows).encode()) + packer.flush()
+
+
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
-    """Sort the captures by key into compressed blocks below ``folder``; returns the directory, a row per block."""
+    """Sort the captures by key into files of compressed blocks below ``folder``.
+
+    Returns a row per file: its keys, and where its sparse directory lies.
+    """
     def run(batches: Iterator[pa.RecordBatch]):
         store, root = _open(folder)
         store.create_dir(root, recursive=True)
-        name, at, waiting, out = f"index-{uuid.uuid4().hex}.gz", 0, [], None
+        name, at, waiting, blocks, out, total = f"index-{uuid.uuid4().hex}.gz", 0, [], [], None, 0
 
-        def block(lines: list[tuple]) -> tuple:
+        def add(lines: list[tuple]) -> None:
             nonlocal at
-            packer = zlib.compressobj(6, wbits=31)
-            raw = packer.compress("".join(f"{json.dumps(line)}\n" for line in lines).encode()) + packer.flush()
+            raw = _packed(lines)
             out.write(raw)
+            blocks.append((lines[0][0], lines[-1][0], at, len(raw)))
             at += len(raw)
-            return lines[0][0], lines[-1][0], len(lines), name, at - len(raw), len(raw)
 
-        names = ["first_key", "last_key", "captures", "file", "offset", "length"]
-        rows = []
         for batch in batches:
             if batch.num_rows and out is None:
                 out = store.open_output_stream(f"{root}/{name}", compression=None)
             waiting += zip(*(c.to_pylist() for c in batch.columns))
+            total += batch.num_rows
             while len(waiting) >= BLOCK_LINES:
-                rows.append(block(waiting[:BLOCK_LINES]))
+                add(waiting[:BLOCK_LINES])
                 waiting = waiting[BLOCK_LINES:]
         if waiting:
-            rows.append(block(waiting))
+            add(waiting)
         if out is not None:
+            raw = _packed(blocks)
+            out.write(raw)
             out.close()
-        if rows:
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+            row = (blocks[0][0], blocks[-1][1], total, name, at, len(raw))
+            yield pa.RecordBatch.from_arrays([pa.array([c]) for c in row], ["first_key", "last_key", "captures", "file", "offset", "length"])
 
     ordered = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    return write_once(ordered.mapInArrow(run, DIRECTORY), "warc/directory")
+    return write_once(ordered.mapInArrow(run, INDEX_FILES), "warc/index")
+
+
+class CaptureIndex:
+    """Searches the index of one folder. It keeps a row for each index file, and the directory and the block read last."""
+
+    def __init__(self, folder: str, files: list[tuple]):
+        self.folder, self.files = folder, files
+        self.kept: dict[str, tuple] = {}
+
+    @classmethod
+    def open(cls, index: DataFrame, folder: str) -> CaptureIndex:
+        """``index`` has a row per file, as many as the writing job had tasks."""
+        return cls(folder, sorted(tuple(r) for r in index.select("first_key", "last_key", "file", "offset", "length").collect()))
+
+    def _lines(self, kind: str, file: str, offset: int, length: int) -> list[tuple]:
+        if self.kept.get(kind, (None,))[0] != (file, offset):
+            store, root = _open(self.folder)
+            self.kept[kind] = (file, offset), [tuple(json.loads(x)) for x in zlib.decompress(_read(store, f"{root}/{file}", offset, length), wbits=31).splitlines()]
+        return self.kept[kind][1]
+
+    def blocks(self, key: str) -> Iterator[tuple[str, int, int]]:
+        """(file, offset, length) of the blocks that can hold the key, by halving over their first and last keys."""
+        for _, _, file, offset, length in _holding(self.files, key):
+            for _, _, start, size in _holding(self._lines("directory", file, offset, length), key):
+                yield file, start, size
+
+    def captures(self, key: str, block: tuple[str, int, int]) -> list[tuple]:
+        """The captures of the key in one block."""
+        lines = self._lines("block", *block)
+        return lines[bisect_left(lines, key, key=lambda line: line[0]):bisect_right(lines, key, key=lambda line: line[0])]
+
+    def find(self, url: str | None) -> list[dict]:
+        """The records of every capture of the URL, in order of page id; none if it was not captured."""
+        key, (store, root) = url_key(url), _open(self.folder)
+        return [parse_record(_read(store, f"{root}/{file}", offset, length))
+                for block in self.blocks(key) for _, _, file, offset, length in self.captures(key, block)]
+
+
+def _holding(ranges: list[tuple], key: str) -> list[tuple]:
+    """Those of the sorted ranges (first key, last key, ...) that the key falls into."""
+    return ranges[bisect_left(ranges, key, key=lambda r: r[1]):bisect_right(ranges, key, key=lambda r: r[0])]
 
 
 def _read(store: fs.FileSystem, path: str, offset: int, length: int) -> bytes:
@@ -185,24 +238,39 @@ def _read(store: fs.FileSystem, path: str, offset: int, length: int) -> bytes:
         return f.read_at(length, offset)
 
 
-def _lines(raw: bytes) -> list[tuple]:
-    return [tuple(json.loads(line)) for line in zlib.decompress(raw, wbits=31).splitlines()]
+def find_captures(urls: DataFrame, index: CaptureIndex) -> DataFrame:
+    """The captures of all URLs of ``urls`` (url), each capture once; URLs that were not captured give none.
+
+    Keys are looked up in order, so a task reads few directories. A key with very
+    many captures fills many blocks, and these are searched by different tasks.
+    """
+    def keys(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([url_key(u) for u in batch.column(0).to_pylist()], pa.string())], ["url_key"])
 
+    def blocks(batches):
+        for batch in batches:
+            rows = [(key, *block) for key in batch.column(0).to_pylist() for block in index.blocks(key)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["url_key", "file", "offset", "length"])
 
-def read_index(directory: DataFrame, folder: str) -> DataFrame:
-    """All captures, read from the compressed blocks."""
-    def run(batches):
-        store, root = _open(folder)
+    def lines(batches):
         for batch in batches:
-            for file, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
-                lines = _lines(_read(store, f"{root}/{file}", offset, length))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*lines)], ["url_key", "page_id", "file", "offset", "length"])
+            rows = [line for key, *block in zip(*(c.to_pylist() for c in batch.columns)) for line in index.captures(key, tuple(block))]
+            if rows:
+                kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["url_key", "page_id", "file", "offset", "length"])
 
-    return directory.select("file", "offset", "length").mapInArrow(run, CAPTURE)
+    wanted = urls.select("url").mapInArrow(keys, "url_key string").distinct()
+    held = wanted.repartitionByRange("url_key").sortWithinPartitions("url_key").mapInArrow(blocks, "url_key string, file string, offset bigint, length bigint")
+    return write_once(held.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset", "url_key").mapInArrow(lines, CAPTURE), "warc/found")
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """The records of the captures, each by a range read; files are gone through in order."""
+    """The records of the captures, each by a range read; files are gone through in order.
+
+    The number of tasks follows from the bytes of the records, not of the captures.
+    """
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
 
@@ -219,37 +287,13 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    ordered = captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    usual = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, math.ceil(size / TASK_BYTES[1]), min(usual, size // TASK_BYTES[0]))
+    ordered = captures.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(run, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
 
 
-@dataclass
-class CaptureIndex:
-    """Looks single URLs up. It keeps one directory row per index block in memory, about 100 bytes for 3,000 captures."""
-
-    folder: str
-    directory: list[tuple]
-
-    @classmethod
-    def open(cls, directory: DataFrame, folder: str) -> CaptureIndex:
-        return cls(folder, sorted(tuple(r) for r in directory.collect()))
-
-    def find(self, url: str | None) -> list[dict]:
-        """The records of every capture of the URL, in order of page id; none if it was not captured."""
-        key = url_key(url)
-        store, root = _open(self.folder)
-        first = bisect_left(self.directory, key, key=lambda block: block[1])
-        last = bisect_right(self.directory, key, key=lambda block: block[0])
-        found = []
-        for _, _, _, file, offset, length in self.directory[first:last]:
-            lines = _lines(_read(store, f"{root}/{file}", offset, length))
-            at = bisect_left(lines, key, key=lambda line: line[0])
-            while at < len(lines) and lines[at][0] == key:
-                found.append(parse_record(_read(store, f"{root}/{lines[at][2]}", *lines[at][3:])))
-                at += 1
-        return found
-
-
 def archive_folder(spark: SparkSession) -> str:
     """A fresh shared folder for one set of archives and its index."""
     path = table_path(spark, f"warc/archives/{uuid.uuid4().hex}")

@@ -226,6 +226,17 @@ def test_quality_of_held_out_documents(spark, docs, empty):
     assert {r.score for r in quality.score_quality(quality.describe_quality(docs), untaught).collect()} == {0.5}
 
 
+def test_calibrated_quality_never_falls():
+    """A thin last step, made up here, lies above a well-known one and must not end up below it."""
+    curve = quality.isotonic(np.array([0.2, 0.8, 0.9]), np.array([10, 900, 1]), np.array([1000, 1000, 1]))[1]
+    assert (np.diff(curve) >= 0).all() and curve[-1] > 0.89
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        total = rng.integers(1, rng.integers(2, 400), 30)
+        at, share = quality.isotonic(np.arange(30.0), rng.binomial(total, rng.uniform(0, 1, 30)), total)
+        assert (np.diff(share) >= 0).all() and (np.diff(at) > 0).all() and 0 < share.min() <= share.max() < 1
+
+
 def test_texts_whose_chunk_ids_collide_stay_apart(spark, monkeypatch):
     """One identifier for all chunks, made up for the test: only the digests tell texts of equal length apart."""
     found = exact_dedup.recipes

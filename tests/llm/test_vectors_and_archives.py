@@ -1,9 +1,11 @@
 """Near-duplicate vectors, connected components and web archives on small tables made up here."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import embedding_dedup, warc
 from shoplens.llm.blocks import spanning_links
@@ -44,7 +46,8 @@ def test_vectors_and_pages_without_an_id(spark):
     long, folder = "<p>shared page</p>" * 20, warc.archive_folder(spark)
     pages = spark.createDataFrame([(None, "http://a.example/", long), (3, None, long), (4, None, long)], "page_id long, url string, html string")
     captures = warc.write_archives(pages, folder, "2025-01-01T00:00:00Z")
-    found = warc.read_records(warc.read_index(warc.write_index(captures, folder), folder), folder).collect()
+    index = warc.CaptureIndex.open(warc.write_index(captures, folder), folder)
+    found = warc.read_records(warc.find_captures(pages, index), folder).collect()
     assert {(r.page_id, r.record_type, r.refers_to) for r in found} == {(None, "response", None), (3, "response", None), (4, "revisit", 3)}
 
 
@@ -88,17 +91,25 @@ def pages(spark):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
-def test_archives_give_every_page_back(spark, pages):
+def _stated(pages):
+    """What each page's record says, from the pages themselves."""
+    payloads = {r.page_id: (r.html or "").encode() for r in pages}
+    first = {}
+    for page_id in sorted(payloads):
+        first.setdefault(payloads[page_id], page_id)
+    original = {i: first[p] if len(p) >= 100 and first[p] != i else None for i, p in payloads.items()}
+    return sorted((i, len(p), hashlib.sha256(p).hexdigest(), "revisit" if original[i] else "response", original[i]) for i, p in payloads.items())
+
+
+def test_archives_give_every_page_back(spark, pages, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", (1000, 5000))
     folder = warc.archive_folder(spark)
-    captures = warc.write_archives(pages, folder, "2025-01-01T00:00:00Z")
-    directory = warc.write_index(captures, folder)
-    got = {r.page_id: r for r in warc.read_records(warc.read_index(directory, folder), folder).collect()}
-    rows = pages.collect()
-    assert len(got) == len(rows)
-    assert all(got[r.page_id].payload_bytes == len((r.html or "").encode()) for r in rows)
-    assert (got[1].record_type, got[2].record_type, got[2].refers_to, got[4].record_type) == ("response", "revisit", 1, "response")
-
-    index = warc.CaptureIndex.open(directory, folder)
+    # Columns named like those of the index do no harm.
+    named = pages.withColumns({"offset": F.lit(1), "url_key": F.lit("x"), "file": F.lit(None).cast("string")})
+    index = warc.CaptureIndex.open(warc.write_index(warc.write_archives(named, folder, "2025-01-01T00:00:00Z"), folder), folder)
+    rows, records = pages.collect(), warc.read_records(warc.find_captures(named, index), folder)
+    assert sorted(map(tuple, records.collect())) == _stated(rows) and records.rdd.getNumPartitions() > 4
+
     for url in {r.url for r in rows} | {"http://nowhere.example/"}:
         wanted = {r.page_id for r in rows if warc.url_key(r.url) == warc.url_key(url)}
         found = index.find(url)
@@ -107,7 +118,18 @@ def test_archives_give_every_page_back(spark, pages):
                    for r in found if r["record_type"] == "response")
 
 
-def test_archives_of_no_pages(spark, pages):
+def test_one_address_captured_very_often(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 20)
+    pages = spark.createDataFrame([(i, "http://a.example/" if i % 3 else f"http://b.example/{i}", f"page {i}") for i in range(900)],
+                                  "page_id long, url string, html string").repartition(4)
     folder = warc.archive_folder(spark)
-    directory = warc.write_index(warc.write_archives(pages.limit(0), folder, "2025-01-01T00:00:00Z"), folder)
-    assert directory.count() == 0 and warc.CaptureIndex.open(directory, folder).find("http://b.example/") == []
+    index = warc.CaptureIndex.open(warc.write_index(warc.write_archives(pages, folder, "2025-01-01T00:00:00Z"), folder), folder)
+    assert len(list(index.blocks(warc.url_key("http://a.example/")))) >= 600 // 20
+    assert sorted(r.page_id for r in warc.find_captures(pages.where("page_id % 3 = 1").unionAll(pages.limit(5)), index).collect() if r.page_id % 3) == [
+        i for i in range(900) if i % 3]
+
+
+def test_archives_of_no_pages(spark, pages):
+    folder, none = warc.archive_folder(spark), pages.limit(0)
+    index = warc.CaptureIndex.open(warc.write_index(warc.write_archives(none, folder, "2025-01-01T00:00:00Z"), folder), folder)
+    assert warc.read_records(warc.find_captures(pages, index), folder).count() == 0 and index.find("http://b.example/") == []
