@@ -4,34 +4,32 @@ Every job takes ``(spark, data_dir)`` and reads ``accounts``. Only rows whose
 status is one of the two known levels take part; ``closed_account`` is the
 positive class.
 
-Model fitting is split between Spark and the driver by size: Spark computes the
-sufficient statistics (class counts, sums and cross-products of the 22
-features) in one aggregation over all rows; only those fixed-size statistics
-reach the driver, where the 22 x 22 matrices are inverted. Scoring runs inside
-each task as an Arrow-batched pandas UDF over the fitted parameters. Trees use
-Spark ML.
+Models are Spark ML pipelines that hold their preprocessing, so a saved model
+scores raw accounts wherever it is loaded.
 """
 
 from __future__ import annotations
 
 import functools
-import json
-import math
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from pyspark.sql.window import Window
 
+from ..functions.columns import metric_label
 from ..operators import distributions as dist
 from ..operators import relational as rel
 from ..operators import sketches
+from ..operators.discriminant import DiscriminantAnalysis
 from ..session import files_version, publish, save_model, write_once
 from ..sources.schemas import ACCOUNTS, FACTOR_LEVELS, NUMERIC_PREDICTORS, POSITIVE_STATUS, STATUS_LEVELS
 from ..sources.tables import read_table, read_typed
@@ -137,112 +135,65 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_frame(spark, data_dir).select("customer_id", "split", "label", *FEATURES)
 
 
-# ---------------------------------------------------------------- discriminant analysis
-
-def class_moments(train: DataFrame, cols: list[str] = FEATURES) -> dict[str, dict]:
-    """Per class: n, mean vector and centred cross-product matrix, from one Spark aggregation."""
-    p = len(cols)
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}") for i, j in pairs]
-    rows = train.groupBy("label").agg(*aggs).collect()
-    out = {}
-    for r in rows:
-        n = r["n"]
-        s = np.array([r[f"s{i}"] for i in range(p)], dtype=float)
-        cross = np.zeros((p, p))
-        for i, j in pairs:
-            cross[i, j] = cross[j, i] = r[f"p{i}_{j}"]
-        mean = s / n
-        out[r["label"]] = {"n": n, "mean": mean, "scatter": cross - n * np.outer(mean, mean)}
-    missing = [c for c in STATUS_LEVELS if c not in out]
-    if missing:
-        raise ValueError(f"no training rows of class {missing}")
-    return out
-
-
-def fit_discriminant(train: DataFrame, kind: str) -> dict:
-    """Priors, class means and covariances of linear ('lda') or quadratic ('qda') discriminant analysis."""
-    moments = class_moments(train)
-    n = sum(m["n"] for m in moments.values())
-    p = len(FEATURES)
-    model = {"kind": kind, "features": FEATURES, "classes": {}}
-    if kind == "lda":
-        pooled = sum(m["scatter"] for m in moments.values()) / (n - len(moments))
-    for label in STATUS_LEVELS:
-        m = moments[label]
-        cov = pooled if kind == "lda" else m["scatter"] / (m["n"] - 1)
-        rank = np.linalg.matrix_rank(cov)
-        if rank < p:
-            raise np.linalg.LinAlgError(
-                f"{kind}: covariance of class {label!r} is singular (rank {rank} of {p})"
-            )
-        sign, logdet = np.linalg.slogdet(cov)
-        model["classes"][label] = {
-            "prior": m["n"] / n, "mean": m["mean"].tolist(), "cov": cov.tolist(),
-            "logdet": float(logdet) if kind == "qda" else 0.0,
-        }
-    return model
-
-
-def _log_odds_udf(model: dict):
-    """Pandas UDF: ln p(active|x) - ln p(closed|x) from the class discriminant scores.
-
-    Works on Arrow batches with numpy: per class, d = ln(prior) - ln|cov|/2 -
-    |L'(x - mean)|^2 / 2 where inverse(cov) = L L'. Only the fitted parameters
-    (22 x 22 per class) travel with the function.
-    """
-    other = [lbl for lbl in STATUS_LEVELS if lbl != POSITIVE_STATUS][0]
-    params = {}
-    for label, c in model["classes"].items():
-        precision = np.linalg.inv(np.array(c["cov"]))
-        precision = (precision + precision.T) / 2
-        params[label] = (np.array(c["mean"]), np.linalg.cholesky(precision),
-                         math.log(c["prior"]) - c["logdet"] / 2)
+# ---------------------------------------------------------------- complete models
 
-    def discriminant(x: np.ndarray, label: str) -> np.ndarray:
-        mean, chol, const = params[label]
-        z = (x - mean) @ chol
-        return const - 0.5 * np.einsum("ij,ij->i", z, z)
+def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete accounts with raw predictors, their split and their status as ``label``."""
+    return complete_rows(with_split(accounts(spark, data_dir))).withColumnRenamed("customer_status", "label").withColumn(
+        "y", (F.col("label") == POSITIVE_STATUS).cast("double"))
 
-    @F.pandas_udf("double")
-    def log_odds(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        return pd.Series(discriminant(x, other) - discriminant(x, POSITIVE_STATUS))
 
-    return log_odds
+def preprocessing(train: DataFrame) -> list:
+    """Stages that turn raw accounts into ``features``: scaled numbers and factors as 0 or 1 without their first level.
 
+    A factor text that no training row holds, or a missing value, makes its
+    features NaN, and so the score of any model.
+    """
+    seen = train.agg(*[F.collect_set(c).alias(c) for c in FACTOR_LEVELS]).first()
+    quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    coded = [f"CASE WHEN {c} IN ({', '.join(map(quoted, sorted(seen[c])))}) THEN double({c} = '{level}') END AS {c}_{level}"
+             for c, levels in FACTOR_LEVELS.items() for level in levels[1:]]
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(coded)} FROM __THIS__"),
+        VectorAssembler(inputCols=NUMERIC_PREDICTORS, outputCol="numbers", handleInvalid="keep"),
+        StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
+        VectorAssembler(inputCols=["scaled", *DUMMIES], outputCol="features", handleInvalid="keep"),
+    ]
 
-def score_discriminant(df: DataFrame, model: dict) -> DataFrame:
-    """Add ``prob_closed`` (softmax of the two discriminant scores) and ``predicted``."""
-    other = [lbl for lbl in STATUS_LEVELS if lbl != POSITIVE_STATUS][0]
-    log_odds = _log_odds_udf(model)(*[F.col(c) for c in model["features"]])
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(log_odds))
-    return df.withColumn("prob_closed", prob).withColumn(
-        "predicted", F.when(F.col("prob_closed") > 0.5, POSITIVE_STATUS).otherwise(other)
-    )
 
+def fit_complete(train: DataFrame, classifier: Estimator) -> PipelineModel:
+    """``classifier`` fitted together with its preprocessing; the model scores raw accounts."""
+    return Pipeline(stages=[*preprocessing(train), classifier]).fit(train)
 
-def save_parameters(spark: SparkSession, model: dict, name: str) -> None:
-    """Publish a fitted parameter set as a one-row JSON table."""
-    publish(spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1), f"models/{name}", fmt="json")
 
+def discriminant(quadratic: bool, reg: float = 0.0) -> DiscriminantAnalysis:
+    return DiscriminantAnalysis(labels=STATUS_LEVELS[::-1], quadratic=quadratic, reg=reg)
 
-def _discriminant(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    frame = model_frame(spark, data_dir)
-    model = fit_discriminant(frame.where(F.col("split") == "train"), kind)
-    save_parameters(spark, model, f"{kind}_churn")
-    scored = score_discriminant(frame.where(F.col("split") == "test"), model)
-    return scored.select("customer_id", "label", "prob_closed", "predicted")
+
+def score_accounts(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``prob_closed``, NULL where a predictor is missing or unknown, and ``predicted``."""
+    scored = model.transform(df)
+    chances = scored["probability"] if isinstance(scored.schema["probability"].dataType, ArrayType) else vector_to_array("probability")
+    scored = scored.withColumn("prob_closed", F.nullif(chances[1], F.lit(float("nan"))))
+    other = [status for status in STATUS_LEVELS if status != POSITIVE_STATUS][0]
+    return scored.select(*df.columns, "prob_closed", F.when(F.col("prob_closed") > 0.5, POSITIVE_STATUS).when(
+        F.col("prob_closed").isNotNull(), other).alias("predicted"))
+
+
+def _tested(spark: SparkSession, data_dir: str, name: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
+    """Test accounts scored by a model fitted on the training ones, saved, and loaded again."""
+    rows = labelled_accounts(spark, data_dir)
+    path = save_model(spark, fit(rows.where("split = 'train'")), name)
+    return score_accounts(PipelineModel.load(path), rows.where("split = 'test'")).select("customer_id", "label", "prob_closed", "predicted")
 
 
 def lda_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _discriminant(spark, data_dir, "lda")
+    return _tested(spark, data_dir, "lda_churn", lambda train: fit_complete(train, discriminant(quadratic=False)))
 
 
-def qda_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _discriminant(spark, data_dir, "qda")
+def qda_churn_model(spark: SparkSession, data_dir: str, reg: float = 0.0) -> DataFrame:
+    """``reg`` above 0 shrinks the covariances, so that few training rows are enough."""
+    return _tested(spark, data_dir, "qda_churn", lambda train: fit_complete(train, discriminant(quadratic=True, reg=reg)))
 
 
 def at_risk_accounts(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
@@ -257,11 +208,10 @@ def at_risk_accounts(spark: SparkSession, data_dir: str, parts: int = 5) -> Data
         "y", (F.col("customer_status") == POSITIVE_STATUS).cast("double")), "at_risk/accounts")
     scored = []
     for k in range(parts):
-        frame = _assemble(features(base, F.col("part") != k))
-        model = LogisticRegression(labelCol="y", regParam=1e-3).fit(frame.where(F.col("part") != k))
+        model = fit_complete(base.where(F.col("part") != k), LogisticRegression(labelCol="y", regParam=1e-3))
         save_model(spark, model, "closure_risk")
-        scored.append(model.transform(frame.where(F.col("part") == k)).select(
-            "customer_id", "customer_status", F.round(vector_to_array("probability")[1], 6).alias("prob_closed")))
+        scored.append(score_accounts(model, base.where(F.col("part") == k)).select(
+            "customer_id", "customer_status", F.round("prob_closed", 6).alias("prob_closed")))
     everyone = write_once(functools.reduce(DataFrame.unionByName, scored), "at_risk/scores")
     active = everyone.where(F.col("customer_status") != POSITIVE_STATUS).withColumn("__safety", -F.col("prob_closed"))
     ranked = publish(rel.row_index(active, ["__safety", "customer_id"]).select(
@@ -311,7 +261,7 @@ def prune_tree(spark: SparkSession, model: DecisionTreeClassificationModel, cost
 
 
 def _assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
+    return df if "features" in df.columns else VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
 def fit_tree(train: DataFrame, cost_complexity: float, tree_depth: int, min_n: int):
@@ -435,10 +385,12 @@ def _best(spark: SparkSession, data_dir: str) -> dict:
 
 def _final_tree(spark: SparkSession, data_dir: str, params: dict | None) -> DataFrame:
     params = params or _best(spark, data_dir)
-    frame = model_frame(spark, data_dir)
-    model = fit_tree(frame.where(F.col("split") == "train"), **params)
-    save_model(spark, model, "tree_churn")
-    return score_tree(model, frame.where(F.col("split") == "test"))
+
+    def fit(train: DataFrame) -> PipelineModel:
+        prepared = Pipeline(stages=preprocessing(train)).fit(train)
+        return PipelineModel([*prepared.stages, fit_tree(prepared.transform(train), **params)])
+
+    return _tested(spark, data_dir, "tree_churn", fit)
 
 
 def tree_churn_model(spark: SparkSession, data_dir: str, cost_complexity: float | None = None,
@@ -446,7 +398,7 @@ def tree_churn_model(spark: SparkSession, data_dir: str, cost_complexity: float
     given = None
     if cost_complexity is not None and tree_depth is not None and min_n is not None:
         given = {"cost_complexity": cost_complexity, "tree_depth": tree_depth, "min_n": min_n}
-    return _final_tree(spark, data_dir, given).select("customer_id", "label", "prob_closed", "predicted")
+    return _final_tree(spark, data_dir, given)
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,8 +418,7 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_last_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the tree refitted with the best parameters; the predictions are written too."""
-    predictions = publish(_final_tree(spark, data_dir, None).select(
-        "customer_id", "label", "prob_closed", "predicted"), "churn_test_predictions")
+    predictions = publish(_final_tree(spark, data_dir, None), "churn_test_predictions")
     return classification_metrics(predictions)
 
 
@@ -521,9 +472,9 @@ def churn_roc_auc(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCORE
     return roc_auc(_scored_accounts(spark, data_dir, score), score, "__pos")
 
 
-def churn_roc_curve(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCORE) -> DataFrame:
+def roc_curve(df: DataFrame, score: str, positive: str) -> DataFrame:
     """Sensitivity and specificity at -inf, every distinct score, and +inf."""
-    counts = score_counts(_scored_accounts(spark, data_dir, score), score, "__pos")
+    counts = score_counts(df, score, positive)
     cum = rel.running_totals(counts, ["s"], ["pos", "neg"])
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     t = rel.scalars(totals)
@@ -541,6 +492,37 @@ def churn_roc_curve(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCO
     return inner.unionByName(ends)
 
 
+def churn_roc_curve(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCORE) -> DataFrame:
+    return roc_curve(_scored_accounts(spark, data_dir, score), score, "__pos")
+
+
+def churn_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study: load, summarise, tune, fit and test three models; returns their ROC curves.
+
+    Every summary, the tuning metrics and each model's test predictions are
+    published below ``churn_study``, the fitted models are saved. The table
+    ``churn_study/report`` has a line for each model: its area under the curve, or
+    why it could not be fitted.
+    """
+    load_accounts(spark, data_dir)
+    for job in (age_by_status, age_density_by_status, income_by_status, income_histogram_by_status, closure_rate_by_card, income_box_by_card,
+                closure_rate_by_education, status_shares_by_education, age_histogram_by_education, churn_tree_tuning):
+        publish(job(spark, data_dir), f"churn_study/{job.__name__}")
+    lines, curves = [], []
+    for name, job in (("lda", lda_churn_model), ("qda", qda_churn_model), ("tree", tree_churn_model)):
+        try:
+            tested = publish(job(spark, data_dir), f"churn_study/{name}_predictions")
+        except np.linalg.LinAlgError as reason:
+            lines.append((f"{name.upper()} not fitted: {reason}",))
+            continue
+        tested = tested.withColumn("__pos", F.col("label") == POSITIVE_STATUS)
+        area = roc_auc(tested, "prob_closed", "__pos").select(metric_label(f"{name.upper()} AUC", "roc_auc"))
+        lines.append((area.first()[0],))
+        curves.append(roc_curve(tested, "prob_closed", "__pos").select(F.lit(name).alias("model"), "threshold", "sensitivity", "specificity"))
+    publish(spark.createDataFrame(lines, "line string").coalesce(1), "churn_study/report")
+    return functools.reduce(DataFrame.unionByName, curves)
+
+
 def churn_class_metrics(spark: SparkSession, data_dir: str, score: str = DEFAULT_SCORE,
                         threshold: float = 3) -> DataFrame:
     data = _scored_accounts(spark, data_dir, score)

@@ -15,11 +15,15 @@ replaces the published table, so readers always see a whole table.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
 from ..streaming.feeds import feed_path, read_feed, run_append, run_complete
+from ..session import save_model
+from . import churn
 from . import reviews as rv
 
 # ---------------------------------------------------------------- review feed
@@ -104,3 +108,21 @@ def stream_daily_loans(spark: SparkSession, data_dir: str, source: str | None =
         F.count(F.lit(1)).alias("loans"), F.count_if(F.col("return_date").isNull()).alias("open_loans")
     )
     return run_complete(agg, spark, "daily_loans", source)
+
+
+# ---------------------------------------------------------------- card accounts
+
+def score_arriving_accounts(spark: SparkSession, model_path: str, source: str) -> DataFrame:
+    """Append the closure risk of each new account; all that is known of the past is the saved model."""
+    scored = churn.score_accounts(PipelineModel.load(model_path), read_feed(spark, source, "accounts").drop("customer_status"))
+    return run_append(scored.select("customer_id", "prob_closed"), spark, "churn_scores", source)
+
+
+def stream_churn_scores(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Fit and save a churn model on the training accounts, then score the accounts as they arrive.
+
+    The risk is NULL where a predictor is missing or holds a text unknown to the model.
+    """
+    train = churn.labelled_accounts(spark, data_dir).where("split = 'train'")
+    path = save_model(spark, churn.fit_complete(train, LogisticRegression(labelCol="y", regParam=1e-3)), "arriving_accounts")
+    return score_arriving_accounts(spark, path, source or feed_path(data_dir, "accounts"))

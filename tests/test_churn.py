@@ -2,12 +2,17 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shoplens.operators.discriminant import DiscriminantAnalysis, DiscriminantModel
 from shoplens.plans import churn
+from shoplens.session import read_published
 
 
 def _auc_brute(scores, labels):
@@ -69,36 +74,81 @@ def test_folds_are_balanced_within_each_status(spark, data_root):
         again.select("customer_id", "fold").collect())
 
 
-def test_discriminant_scores_match_numpy(spark):
+def _features(spark, x, labels):
+    rows = [(i, label, row.tolist()) for i, (label, row) in enumerate(zip(labels, x))]
+    return spark.createDataFrame(rows, "customer_id long, label string, x array<double>").withColumn("features", array_to_vector("x"))
+
+
+def test_discriminant_scores_match_numpy(spark, tmp_path):
     rng = np.random.default_rng(0)
-    p = len(churn.FEATURES)
-    n = 400
+    n, p = 400, 6
     x = rng.normal(size=(n, p))
     y = rng.random(n) < 0.4
     x[y] += 0.5
-    rows = [(int(i), "closed_account" if y[i] else "active", *map(float, x[i])) for i in range(n)]
-    schema = "customer_id long, label string, " + ", ".join(f"{c} double" for c in churn.FEATURES)
-    df = spark.createDataFrame(rows, schema)
-    for kind in ("lda", "qda"):
-        model = churn.fit_discriminant(df, kind)
-        got = {r.customer_id: r.prob_closed for r in churn.score_discriminant(df, model).collect()}
-        classes = {"closed_account": x[y], "active": x[~y]}
-        scores = {}
-        pooled = sum(np.cov(v, rowvar=False) * (len(v) - 1) for v in classes.values()) / (n - 2)
-        for label, v in classes.items():
-            cov = pooled if kind == "lda" else np.cov(v, rowvar=False)
+    df = _features(spark, x, np.where(y, "closed_account", "active").tolist())
+    for quadratic, reg in ((False, 0.0), (True, 0.0), (True, 0.3)):
+        fitted = DiscriminantAnalysis(quadratic=quadratic, reg=reg).fit(df)
+        path = f"{tmp_path}/{quadratic}-{reg}"
+        fitted.write().save(path)
+        got = {r.customer_id: r.probability for r in DiscriminantModel.load(path).transform(df).collect()}
+        classes, scores = [x[~y], x[y]], []
+        pooled = sum(np.cov(v, rowvar=False) * (len(v) - 1) for v in classes) / (n - 2)
+        for v in classes:
+            cov = np.cov(v, rowvar=False) if quadratic else pooled
+            cov = (1 - reg) * cov + reg * np.diag(cov).mean() * np.eye(p)
             d = x - v.mean(axis=0)
             q = np.einsum("ij,jk,ik->i", d, np.linalg.inv(cov), d)
-            logdet = np.linalg.slogdet(cov)[1] if kind == "qda" else 0.0
-            scores[label] = np.log(len(v) / n) - logdet / 2 - q / 2
-        expected = 1 / (1 + np.exp(scores["active"] - scores["closed_account"]))
-        for i in range(n):
-            assert got[i] == pytest.approx(expected[i], rel=1e-6, abs=1e-9)
+            scores.append(np.log(len(v) / n) - np.linalg.slogdet(cov)[1] / 2 - q / 2)
+        expected = 1 / (1 + np.exp(scores[0] - scores[1]))
+        assert np.allclose([got[i][1] for i in range(n)], expected, rtol=1e-8)
 
 
-def test_qda_rejects_a_singular_covariance(spark):
-    p = len(churn.FEATURES)
-    rows = [(i, "closed_account" if i % 2 else "active", *([float(i % 3)] + [0.0] * (p - 1))) for i in range(60)]
-    schema = "customer_id long, label string, " + ", ".join(f"{c} double" for c in churn.FEATURES)
+def test_a_singular_covariance_needs_regularisation(spark):
+    x = np.zeros((60, 4))
+    x[:, 0] = np.arange(60) % 3
+    df = _features(spark, x, ["closed_account" if i % 2 else "active" for i in range(60)])
     with pytest.raises(np.linalg.LinAlgError):
-        churn.fit_discriminant(spark.createDataFrame(rows, schema), "qda")
+        DiscriminantAnalysis(quadratic=True).fit(df)
+    scored = DiscriminantAnalysis(quadratic=True, reg=0.1).fit(df).transform(df)
+    assert all(0 < r.probability[0] < 1 for r in scored.collect())
+
+
+def test_few_accounts_are_enough_with_shrinkage(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    with pytest.raises(np.linalg.LinAlgError, match="singular"):
+        churn.qda_churn_model(spark, data_dir)
+    assert churn.qda_churn_model(spark, data_dir, reg=0.2).where("prob_closed BETWEEN 0 AND 1").count() > 0
+
+
+def test_saved_models_score_raw_accounts(spark, data_root, tmp_path):
+    rows = churn.labelled_accounts(spark, os.path.join(data_root, "sf0.01"))
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'").limit(40)
+    prepared = Pipeline(stages=churn.preprocessing(train)).fit(train)
+    models = {"lda": churn.fit_complete(train, churn.discriminant(False)), "qda": churn.fit_complete(train, churn.discriminant(True)),
+              "tree": PipelineModel([*prepared.stages, churn.fit_tree(prepared.transform(train), 0.001, 4, 5)])}
+    odd = test.withColumn("income", F.lit(None).cast("double")).unionByName(test.withColumn("card_type", F.lit("made of tin")))
+    for name, model in models.items():
+        model.write().save(f"{tmp_path}/{name}")
+        loaded = PipelineModel.load(f"{tmp_path}/{name}")
+        before, after = (sorted(churn.score_accounts(m, test).select("customer_id", "prob_closed").collect()) for m in (model, loaded))
+        assert before == after and all(0 <= r.prob_closed <= 1 for r in after)
+        if name != "tree":
+            assert {r.prob_closed for r in churn.score_accounts(loaded, odd).collect()} == {None}
+
+
+def test_the_whole_study(spark, data_root):
+    """Curves of all three models; on too few accounts the quadratic one is reported and left out."""
+    curves = churn.churn_study_run(spark, os.path.join(data_root, "sf0.01")).toPandas()
+    assert set(curves["model"]) == {"lda", "qda", "tree"}
+    for _, curve in curves.groupby("model"):
+        curve = curve.sort_values("threshold")
+        assert curve["sensitivity"].is_monotonic_decreasing and curve["specificity"].is_monotonic_increasing
+        assert (np.isneginf(curve["threshold"].iloc[0]), curve["sensitivity"].iloc[0], curve["specificity"].iloc[0]) == (True, 1.0, 0.0)
+        area = np.trapezoid(curve["sensitivity"][::-1], 1 - curve["specificity"][::-1])
+        assert area > 0.75
+    lines = [r.line for r in read_published(spark, "churn_study/report").collect()]
+    assert len(lines) == 3 and all(re.fullmatch("(LDA|QDA|TREE) AUC: 0[.][0-9]+", line) for line in lines)
+    assert read_published(spark, "churn_study/income_histogram_by_status").count() > 0
+    few = churn.churn_study_run(spark, os.path.join(data_root, "sf0.001"))
+    assert {r.model for r in few.select("model").distinct().collect()} == {"lda", "tree"}
+    assert any("QDA not fitted" in r.line for r in read_published(spark, "churn_study/report").collect())

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from shoplens.plans import library, reviews, streams
+from shoplens.plans import churn, library, reviews, streams
 from helpers import assert_same_rows
 
 
@@ -60,3 +60,24 @@ def test_loan_stream_matches_batch(spark, data_root):
         F.count(F.lit(1)).alias("loans"), F.count_if(F.col("return_date").isNull()).alias("open_loans")
     ).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_accounts_are_scored_as_they_arrive(spark, data_root):
+    data_dir, landing = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="accounts-")
+    table = pq.read_table(os.path.join(data_dir, "accounts.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "first.parquet"))
+    spark.conf.set("shoplens.output.dir", tempfile.mkdtemp(prefix="out-"))
+    try:
+        assert streams.stream_churn_scores(spark, data_dir, source=landing).count() == half
+        pq.write_table(table.slice(half), os.path.join(landing, "second.parquet"))
+        scores = streams.stream_churn_scores(spark, data_dir, source=landing).toPandas()
+    finally:
+        spark.conf.unset("shoplens.output.dir")
+    rows = table.to_pandas().merge(scores, on="customer_id")
+    assert len(rows) == len(scores) == table.num_rows
+    complete = rows[churn.PREDICTORS].notna().all(axis=1)
+    assert (rows["prob_closed"].notna() == complete).all()
+    ranks, closed = rows["prob_closed"][complete].rank(), (rows["customer_status"] == "closed_account")[complete]
+    area = (ranks[closed].mean() - (closed.sum() + 1) / 2) / (~closed).sum()
+    assert area > 0.85
