@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import join_words, split_on_space, word_tokens
+from ..session import write_once
 
 # Look-back rules of the lexicon scorer: modifier step, negation factor, distance scaling
 # for the first, second and third preceding token, and the normalisation constant.
@@ -202,8 +203,14 @@ def term_frequencies(df: DataFrame, key: str, tokens: str) -> DataFrame:
 
 
 def tf_idf(term_counts: DataFrame, key: str, n_docs: Column | int) -> DataFrame:
-    """term_count * ln((N + 1) / (df + 1)), with df from a per-term aggregate joined back."""
-    doc_freq = term_counts.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
+    """term_count * ln((N + 1) / (df + 1)), with df from a per-term aggregate joined back.
+
+    The counts and the document frequencies are written first. Both sides of the
+    join are then plain tables, so Spark can split a very common term's rows over
+    many tasks, and the texts are processed once.
+    """
+    term_counts = write_once(term_counts, "terms/counts")
+    doc_freq = write_once(term_counts.groupBy("term").agg(F.count(F.lit(1)).alias("__df")), "terms/frequencies")
     n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
     return term_counts.join(doc_freq, "term").select(
         key, "term", "term_count",

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from ..functions.columns import as_date, month_start, safe_ratio
 from ..operators import relational as rel
 from ..session import publish, published_path
 from ..sources.schemas import FOREIGN_KEYS, LIBRARY_TABLES, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED
-from ..sources.tables import read_table
+from ..sources.tables import create_table, read_table
 
 AS_OF = "2023-04-01"
 OVERDUE_THRESHOLD = 3
@@ -268,16 +269,17 @@ def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(loans(spark, data_dir), "library_borrows")
 
 
+def with_returns(borrows: DataFrame, material_id: int, on: str | dt.date) -> DataFrame:
+    """Loans with every open one of ``material_id`` closed on ``on``."""
+    closing = (F.col("material_id") == F.lit(material_id)) & F.col("return_date").isNull()
+    return borrows.withColumn("return_date", F.when(closing, as_date(on)).otherwise(F.col("return_date")))
+
+
 def return_material(spark: SparkSession, data_dir: str, material_id: int = 1,
                     on: str | dt.date = AS_OF) -> DataFrame:
     """Close every open loan of ``material_id`` on ``on``; write the updated loan table."""
-    target = F.col("material_id") == F.lit(material_id)
-    updated = loans(spark, data_dir).withColumn(
-        "return_date",
-        F.when(target & F.col("return_date").isNull(), as_date(on)).otherwise(F.col("return_date")),
-    )
-    written = publish(updated, "library_borrows_returned")
-    return written.where(target).select("borrow_id", "material_id", "return_date")
+    written = publish(with_returns(loans(spark, data_dir), material_id, on), "library_borrows_returned")
+    return written.where(F.col("material_id") == F.lit(material_id)).select("borrow_id", "material_id", "return_date")
 
 
 def remove_member(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -299,8 +301,9 @@ def remove_member(spark: SparkSession, data_dir: str, name: str | None = None) -
     else:
         kept_members = members.where(F.col("member_id") != F.lit(member_id))
         kept_loans = borrows.where(~F.col("member_id").eqNullSafe(F.lit(member_id)))
-    kept_members = publish(kept_members, "library_members_removed")
+    # Loans go first: a reader in between must not find loans of a missing member.
     kept_loans = publish(kept_loans, "library_borrows_removed")
+    kept_members = publish(kept_members, "library_members_removed")
     # Plain equality: with no match (NULL id) no loan counts, not even those without a member.
     removed = borrows.agg(F.count_if(F.col("member_id") == F.lit(member_id)).alias("loans_removed"))
     return removed.select(
@@ -326,54 +329,61 @@ def delete_material(spark: SparkSession, data_dir: str, material_id: int) -> Dat
     return publish(materials.where(~F.col("material_id").eqNullSafe(F.lit(material_id))), "library_materials")
 
 
+def report_refusal(spark: SparkSession, material_id: int, refused: DeleteRefused) -> None:
+    logging.getLogger(__name__).warning("remove_material refused: %s", refused)
+    publish(spark.createDataFrame([(material_id, str(refused))], "material_id bigint, reason string"), "library_refusals")
+
+
 def remove_material(spark: SparkSession, data_dir: str, material_id: int = 32) -> DataFrame:
     """All materials after trying to delete ``material_id``; a refused delete leaves them unchanged."""
     try:
         out = delete_material(spark, data_dir, material_id)
     except DeleteRefused as refused:
-        logging.getLogger(__name__).warning("remove_material refused: %s", refused)
-        publish(spark.createDataFrame([(material_id, str(refused))], "material_id bigint, reason string"),
-                "library_refusals")
+        report_refusal(spark, material_id, refused)
         out = read_table(spark, data_dir, "materials")
     return out.select("material_id", "title", "publication_date", "catalog_id", "genre_id")
 
 
-def add_material(spark: SparkSession, data_dir: str, author: str = "New Author", title: str = "New book",
-                 publication_date: str = "2020-08-01", catalog_id: int = 3,
-                 genre: str = "Mystery & Thriller") -> DataFrame:
-    """Insert an author, a material and their link under fresh ids; read the pair back through the link."""
-    authors = read_table(spark, data_dir, "authors")
-    materials = read_table(spark, data_dir, "materials")
-    links = read_table(spark, data_dir, "authorships")
+NEW_MATERIAL = {"author": "New Author", "title": "New book", "publication_date": "2020-08-01", "catalog_id": 3,
+                "genre": "Mystery & Thriller"}
+
+
+def insert_material(spark: SparkSession, data_dir: str | Mapping[str, DataFrame], author: str, title: str,
+                    publication_date: str, catalog_id: int, genre: str, folder: str) -> dict[str, DataFrame]:
+    """Add an author, a material and their link under fresh ids; the three tables, written as ``folder``/<table>."""
+    tables = {t: read_table(spark, data_dir, t) for t in ("authors", "materials", "authorships")}
     genres = read_table(spark, data_dir, "genres")
     genre_ids = genres.where(F.col("name") == F.lit(genre)).select("genre_id").limit(2).collect()
     if len(genre_ids) > 1:
         raise ValueError(f"genre name {genre!r} is not unique")
     genre_id = genre_ids[0]["genre_id"] if genre_ids else None
 
-    def next_id(df: DataFrame, key: str):
-        return df.agg(F.coalesce(F.max(key), F.lit(0)) + 1).scalar().alias(key)
-
-    ids = spark.range(1).select(
-        next_id(authors, "author_id"), next_id(materials, "material_id"), next_id(links, "authorship_id")
-    )
-    new_author = ids.select("author_id", F.lit(author).alias("name"),
-                            F.lit(None).cast("date").alias("birth_date"),
-                            F.lit(None).cast("string").alias("nationality"))
-    new_material = ids.select("material_id", F.lit(title).alias("title"),
-                              as_date(publication_date).alias("publication_date"),
-                              F.lit(catalog_id).cast("bigint").alias("catalog_id"),
-                              F.lit(genre_id).cast("bigint").alias("genre_id"))
-    new_link = ids.select("authorship_id", "author_id", "material_id")
-    authors_out = publish(authors.unionByName(new_author), "library_authors")
-    materials_out = publish(materials.unionByName(new_material), "library_materials_added")
-    links_out = publish(links.unionByName(new_link), "library_authorships")
-    newest = links_out.agg(F.max("authorship_id").alias("authorship_id"))
+    def next_id(table: str):
+        key = PRIMARY_KEYS[table]
+        return tables[table].agg(F.coalesce(F.max(key), F.lit(0)) + 1).scalar().alias(key)
+
+    ids = spark.range(1).select(*[next_id(t) for t in tables])
+    new = {
+        "authors": ids.select("author_id", F.lit(author).alias("name"), F.lit(None).cast("date").alias("birth_date"),
+                              F.lit(None).cast("string").alias("nationality")),
+        "materials": ids.select("material_id", F.lit(title).alias("title"),
+                                as_date(publication_date).alias("publication_date"),
+                                F.lit(catalog_id).cast("bigint").alias("catalog_id"),
+                                F.lit(genre_id).cast("bigint").alias("genre_id")),
+        "authorships": ids.select("authorship_id", "author_id", "material_id"),
+    }
+    return {t: publish(tables[t].unionByName(new[t]), f"{folder}/{t}") for t in tables}
+
+
+def add_material(spark: SparkSession, data_dir: str, **details) -> DataFrame:
+    """Insert an author, a material and their link (see ``NEW_MATERIAL``); read the pair back through the link."""
+    written = insert_material(spark, data_dir, **NEW_MATERIAL | details, folder="library_added")
+    links = written["authorships"]
+    newest = links.agg(F.max("authorship_id").alias("authorship_id"))
     return (
-        links_out.join(newest, "authorship_id")
-        .join(authors_out.select("author_id", F.col("name").alias("author_name")), "author_id")
-        .join(materials_out.select("material_id", F.col("title").alias("material_title"), "genre_id"),
-              "material_id")
+        links.join(newest, "authorship_id")
+        .join(written["authors"].select("author_id", F.col("name").alias("author_name")), "author_id")
+        .join(written["materials"].select("material_id", F.col("title").alias("material_title"), "genre_id"), "material_id")
         .select("author_id", "author_name", "material_id", "material_title", "genre_id", "authorship_id")
     )
 
@@ -411,6 +421,58 @@ def member_status_policy(spark: SparkSession, data_dir: str, as_of: str | dt.dat
     return written.select("member_id", "name", "status", "changed")
 
 
+SCRIPT_REPORTS = [available_materials, overdue_loans, most_borrowed_titles, author_material_count, multi_author_materials,
+                  genre_popularity, loans_in_period]
+
+
+def library_script_run(spark: SparkSession, data_dir: str, material_id: int = 1, member_id: int = 5,
+                       removed_material_id: int = 32) -> DataFrame:
+    """Reports, returns, removals, an addition and the overdue policy, each on the tables the earlier steps left.
+
+    Every report is written as ``library_script/<job>`` and every changed table, as
+    the last step leaves it, as ``library_script/<table>``. Returns and the removed
+    member's loans change the loan table in one write. Returns one row per step with
+    its number of rows.
+    """
+    tables = {t: read_table(spark, data_dir, t) for t in LIBRARY_TABLES}
+    tables["borrows"] = loans(spark, data_dir)
+    steps: list[tuple[str, int]] = []
+
+    def report(job) -> None:
+        steps.append((job.__name__, publish(job(spark, tables), f"library_script/{job.__name__}").count()))
+
+    for job in SCRIPT_REPORTS:
+        report(job)
+
+    members, borrows = tables["members"], tables["borrows"]
+    of_material, of_member = (F.col(c) == F.lit(i) for c, i in (("material_id", material_id), ("member_id", member_id)))
+    closed, deleted = borrows.agg(F.count_if(of_material & F.col("return_date").isNull()), F.count_if(of_member)).first()
+    steps.append(("return_material", closed))
+    steps.append(("remove_member", deleted + members.where(of_member).count()))
+    kept = with_returns(borrows, material_id, AS_OF).where(~F.coalesce(of_member, F.lit(False)))
+    tables["borrows"] = publish(kept, "library_script/borrows")
+    tables["members"] = members.where(~F.coalesce(of_member, F.lit(False)))
+
+    before = tables["materials"].count()
+    try:
+        tables["materials"] = delete_material(spark, tables, removed_material_id)
+    except DeleteRefused as refused:
+        report_refusal(spark, removed_material_id, refused)
+    steps.append(("remove_material", before - tables["materials"].count()))
+
+    added = insert_material(spark, tables, **NEW_MATERIAL, folder="library_script")
+    steps.append(("add_material", sum(rows.count() - tables[t].count() for t, rows in added.items())))
+    tables |= added
+
+    report(overdue_alerts)
+    counts = occurrence_counts(tables["borrows"])
+    tables["members"] = publish(policy_status(tables["members"], counts).drop("changed"), "library_script/members")
+    late = F.col("occurrence_count") >= OVERDUE_THRESHOLD
+    known = counts.join(tables["members"], "member_id", "left_semi").agg(F.count_if(late), F.count_if(~late)).first()
+    steps += zip(("deactivate_members", "reactivate_members"), known)
+    return spark.createDataFrame([(i, *s) for i, s in enumerate(steps, 1)], "step int, job string, row_count bigint")
+
+
 # ---------------------------------------------------------------- constraint checks
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -518,8 +580,8 @@ def library_load(spark: SparkSession, data_dir: str, database: str = "library")
 
     Accepted rows are found under the table's name in the ``database`` namespace,
     rejected rows with their reasons under ``<table>_quarantine``. Each run writes
-    new files and then points the names at them, so a rerun replaces the tables
-    in one step, from any session.
+    new files and then points the tables at them, so a rerun replaces each table's
+    rows in one step, from any session.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     inputs = _tables(spark, data_dir)
@@ -531,8 +593,7 @@ def library_load(spark: SparkSession, data_dir: str, database: str = "library")
         good = stage.where(F.size("reasons") == 0).drop("reasons")
         bad = stage.where(F.size("reasons") > 0)
         for name, rows in ((table, good), (f"{table}_quarantine", bad)):
-            path = published_path(spark, rows, f"{database}/{name}")
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+            create_table(spark, database, name, rows.schema, published_path(spark, rows, f"{database}/{name}"))
         counts = stage.agg(
             F.count(F.lit(1)).alias("rows_distinct"),
             F.count_if(F.size("reasons") > 0).alias("rows_quarantined"),

@@ -11,11 +11,11 @@ from __future__ import annotations
 import logging
 import threading
 from contextvars import ContextVar
+from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,9 @@ from ..functions.columns import month_start, parse_int_flag
 from ..functions.text import clean_text, split_words
 from ..operators import distributions as dist
 from ..operators import relational as rel
-from ..operators import sketches
+from ..operators import sketches, topics
 from ..operators import text as tx
-from ..session import files_version, publish, save_model
+from ..session import files_version, publish, save_model, write_once
 from ..sources.schemas import REVIEWS
 from ..sources.tables import preview, read_documents, read_table
 
@@ -454,20 +454,20 @@ TOPIC_ITERATIONS = 10
 TOPIC_TERMS = 10
 SEED = 123
 
+#: Places for hashed terms in the classifier's features.
+FEATURES = 1 << 18
+
 _FITTED: dict[tuple, object] = {}
 _FIT_LOCK = threading.Lock()
 
 
-def tfidf_stages(tokens: DataFrame) -> list:
-    """Term counts over a vocabulary of every term of ``tokens`` and IDF weights.
+def tfidf_stages() -> list:
+    """TF-IDF features in a space of fixed size: a term's hash is its place.
 
-    Spark's IDF is ln((N + 1) / (df + 1)), the weight of :func:`review_tfidf`.
+    Neither the vocabulary nor its size reaches the Spark driver, and no term is
+    left out; terms that share a place share a coefficient.
     """
-    terms = tokens.select(F.explode_outer("tokens").alias("term")).agg(F.count_distinct("term")).first()[0]
-    return [
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max(1, terms), minDF=1.0),
-        IDF(inputCol="tf", outputCol="tfidf"),
-    ]
+    return [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES), IDF(inputCol="tf", outputCol="tfidf")]
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,52 +475,42 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("review_id", "tokens", "recommended_ind")
 
 
-def topic_model(spark: SparkSession, data_dir: str, k: int = TOPICS, iterations: int = TOPIC_ITERATIONS):
-    """Fit TF-IDF plus online LDA on all cleaned reviews and save the pipeline.
+def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_tfidf(spark, data_dir).select("review_id", "term", F.col("tfidf").alias("weight"))
+
 
-    The model is kept for the session as long as the input files stay the same.
+def topic_model(spark: SparkSession, data_dir: str, k: int = TOPICS,
+                iterations: int = TOPIC_ITERATIONS) -> tuple[topics.TopicModel, DataFrame]:
+    """Fit topics to the TF-IDF weights of all cleaned reviews and save them as table ``models/review_topics``.
+
+    Returned with the reviews' term weights. Both are kept for the session as
+    long as the input files stay the same.
     """
     version = tuple(files_version(read_table(spark, data_dir, t)) for t in ("reviews", "word_lists"))
     key = ("topics", spark.sparkContext.applicationId, version, k, iterations)
     with _FIT_LOCK:
         if key not in _FITTED:
-            tokens = review_tokens(spark, data_dir).select("review_id", "tokens")
-            lda = LDA(k=k, maxIter=iterations, seed=SEED, featuresCol="tfidf", optimizer="online", subsamplingRate=1.0)
-            model = Pipeline(stages=[*tfidf_stages(tokens), lda]).fit(tokens)
-            save_model(spark, model, "review_topics")
-            _FITTED[key] = model
+            weighted = write_once(term_weights(spark, data_dir), "topics/weights")
+            model = topics.fit_topics(weighted, "review_id", k, iterations, SEED)
+            _FITTED[key] = replace(model, terms=publish(model.terms, "models/review_topics")), weighted
         return _FITTED[key]
 
 
 def review_topics(spark: SparkSession, data_dir: str, k: int = TOPICS, terms: int = TOPIC_TERMS) -> DataFrame:
     """Each topic's ``terms`` heaviest terms with their weights, heaviest first."""
-    model = topic_model(spark, data_dir, k)
-    vocabulary = model.stages[0].vocabulary
-    described = model.stages[-1].describeTopics(terms).collect()
-    rows = [
-        (int(r["topic"]), rank + 1, vocabulary[i], float(w))
-        for r in described
-        for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))
-    ]
-    return spark.createDataFrame(rows, "topic int, term_rank int, term string, weight double")
+    return topics.heaviest_terms(topic_model(spark, data_dir, k)[0], terms)
 
 
 def review_topic_mixture(spark: SparkSession, data_dir: str, k: int = TOPICS) -> DataFrame:
-    """Every cleaned review's topic mixture and its dominant topic (lowest index on ties)."""
-    model = topic_model(spark, data_dir, k)
-    mixed = model.transform(review_tokens(spark, data_dir).select("review_id", "tokens"))
-    # A review without tokens carries no evidence; it gets the prior mean of the
-    # topic mixture (the normalised document concentration) instead of zeros.
-    alpha = model.stages[-1].estimatedDocConcentration().toArray()
-    prior = F.array(*[F.lit(float(a / alpha.sum())) for a in alpha])
-    raw = vector_to_array("topicDistribution")
-    total = F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v)
-    return mixed.select(
-        "review_id", raw.alias("__raw"), total.alias("__total")
-    ).select(
-        "review_id",
-        F.when(F.col("__total") > 0, F.col("__raw")).otherwise(prior).alias("topic_distribution"),
-    ).withColumn(
+    """Every cleaned review's topic mixture and its dominant topic (lowest index on ties).
+
+    A review without tokens carries no evidence; its mixture is even.
+    """
+    model, weighted = topic_model(spark, data_dir, k)
+    even = F.array(*[F.lit(1.0 / k)] * k)
+    mixed = load_clean(spark, data_dir).select("review_id").join(
+        topics.topic_mixtures(model, weighted, "review_id"), "review_id", "left")
+    return mixed.select("review_id", F.coalesce("mixture", even).alias("topic_distribution")).withColumn(
         "dominant_topic",
         (F.array_position("topic_distribution", F.array_max("topic_distribution")) - 1).cast("int"),
     )
@@ -535,7 +525,7 @@ def recommendation_classifier(spark: SparkSession, data_dir: str, train_share: f
     tokens = review_tokens(spark, data_dir)
     flag = parse_int_flag("recommended_ind")
     labelled = tokens.where(flag.isin(0, 1)).withColumn("label", flag.cast("int"))
-    weights = Pipeline(stages=tfidf_stages(tokens)).fit(tokens.select("tokens"))
+    weights = Pipeline(stages=tfidf_stages()).fit(tokens.select("tokens"))
     tfidf = weights.transform(labelled)
     u = F.pmod(F.xxhash64(F.lit(SEED), F.col("review_id")), F.lit(1 << 30)) / float(1 << 30)
     tfidf = tfidf.withColumn("__train", u < train_share).withColumn("y", F.col("label").cast("double"))

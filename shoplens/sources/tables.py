@@ -6,15 +6,23 @@ with a drifted type fails at the scan rather than deep inside a job.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schemas import SCHEMAS
+from .schemas import MAX_LENGTHS, SCHEMAS
+
 
+def read_table(spark: SparkSession, data_dir: str | Mapping[str, DataFrame], name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``data_dir/name.<fmt>`` with its declared schema.
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` from ``data_dir/name.<fmt>`` with its declared schema."""
+    Tables at hand may be given by name instead of a folder, so that a job can run
+    on what earlier jobs left.
+    """
+    if isinstance(data_dir, Mapping):
+        return data_dir[name]
     path = f"{data_dir.rstrip('/')}/{name}.{fmt}"
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
 
@@ -53,8 +61,23 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, levels: dic
     return df
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    df.write.mode(mode).format(fmt).save(path)
+def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType, path: str) -> None:
+    """A catalogue table with the columns of ``schema`` over the Parquet files in ``path``.
+
+    Text columns with a length limit are declared with it. If the table exists, it
+    gets the new files in one step and readers never find it missing. Another session
+    that has already read it sees the new rows after ``REFRESH TABLE``.
+    """
+    table = f"{database}.{name}"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+        return
+    declared = T.StructType([
+        T.StructField(c.name, T.VarcharType(MAX_LENGTHS[name, c.name]) if (name, c.name) in MAX_LENGTHS else c.dataType)
+        for c in schema
+    ])
+    spark.catalog.createTable(table, path=path, source="parquet", schema=declared)
 
 
 def preview(df: DataFrame, n: int = 20):

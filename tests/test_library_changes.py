@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,7 @@ def test_results_of_two_folders_stay_readable_together(spark, data_root, out):
 def test_library_load_replaces_its_tables_on_a_rerun(spark, data_root, out):
     for name in ("sf0.001", "odd"):
         report = {r.table_name: r for r in library.library_load(spark.newSession(), os.path.join(data_root, name)).collect()}
+        spark.catalog.refreshTable("library.members")  # this session may have read the earlier files
         assert spark.table("library.members").count() == report["members"].rows_written
 
 
@@ -128,3 +130,46 @@ def test_a_refused_delete_is_recorded(spark, data_root, out):
     unchanged = library.remove_material(spark, folder, used)
     assert unchanged.where(F.col("material_id") == used).count() == 1
     assert [r.material_id for r in read_published(spark, "library_refusals").collect()] == [used]
+
+
+def test_library_load_creates_typed_tables(spark, data_root, out):
+    library.library_load(spark, os.path.join(data_root, "odd"), "typed_library").collect()
+    tables = {t.name: t.tableType for t in spark.catalog.listTables("typed_library")}
+    assert set(library.LIBRARY_TABLES) <= set(tables) and set(tables.values()) == {"EXTERNAL"}
+    columns = {c.col_name: c.data_type for c in spark.sql("DESCRIBE typed_library.authors").collect()}
+    assert columns == {"author_id": "bigint", "name": "varchar(100)", "birth_date": "date", "nationality": "varchar(50)"}
+
+
+SCRIPT = """
+UPDATE borrows SET return_date = DATE '2023-04-01' WHERE material_id = 1 AND return_date IS NULL;
+DELETE FROM borrows WHERE member_id = 5;
+DELETE FROM members WHERE member_id = 5;
+DELETE FROM materials WHERE material_id = 32 AND 32 NOT IN (SELECT material_id FROM borrows WHERE material_id IS NOT NULL
+  UNION ALL SELECT material_id FROM authorships WHERE material_id IS NOT NULL);
+"""
+
+
+def test_library_script_runs_each_step_on_what_the_earlier_ones_left(spark, data_dir, out):
+    got = {r.job: r.row_count for r in library.library_script_run(spark, data_dir).orderBy("step").collect()}
+    con = duckdb.connect()
+    for t in library.LIBRARY_TABLES:
+        con.execute(f"CREATE TABLE {t} AS SELECT DISTINCT * FROM '{data_dir}/{t}.parquet'")
+    expected = {}
+    for job in library.SCRIPT_REPORTS:
+        expected[job.__name__] = len(con.execute(getattr(library, f"{job.__name__.upper()}_SQL")).fetchall())
+    changed = [con.execute(statement).fetchone()[0] for statement in SCRIPT.split(";")[:-1]]
+    expected |= {"return_material": changed[0], "remove_member": changed[1] + changed[2], "remove_material": changed[3],
+                 "add_material": 3, "overdue_alerts": len(con.execute(library.OVERDUE_ALERTS_SQL).fetchall())}
+    occurrences = con.execute(library.OVERDUE_OCCURRENCES_SQL).fetchall()
+    members = {m for m, in con.execute("SELECT member_id FROM members").fetchall()}
+    late = {m: n >= 3 for m, n in occurrences if m in members}
+    expected |= {"deactivate_members": sum(late.values()), "reactivate_members": len(late) - sum(late.values())}
+    assert list(got) == list(expected) and got == expected
+    borrows = con.execute("SELECT borrow_id, return_date FROM borrows").fetchall()
+    assert sorted(map(tuple, read_published(spark, "library_script/borrows").select("borrow_id", "return_date").collect()),
+                  key=str) == sorted(borrows, key=str)
+    status = {r.member_id: r.status for r in read_published(spark, "library_script/members").collect()}
+    assert set(status) == members
+    assert all(status[m] == ("inactive" if is_late else "active") for m, is_late in late.items())
+    titles = read_published(spark, "library_script/materials")
+    assert titles.count() == con.execute("SELECT count(*) FROM materials").fetchone()[0] + 1
