@@ -30,7 +30,8 @@ UNDETERMINED = "und"
 LOW_SCORES = 0.01
 #: A text is in an unknown language if it scores less than this part of that.
 LEAST_PART = 0.7
-#: Texts with fewer characters say too little to be found unknown.
+#: Scores are set off by held-out texts of this length at least. A text this long is held to half
+#: of what they reach, shorter ones to less and longer ones to more, as texts say more with length.
 LEAST_CHARACTERS = 100
 
 
@@ -125,16 +126,14 @@ class LanguageModel:
     def knows(self, text: str | None) -> bool:
         """Whether the text may be in a language learned.
 
-        Texts without letters are in none. Short texts with letters may be in any,
-        as all texts with letters if no language was learned. With a single language
-        learned there is nothing to tell it from, and texts with letters count as known.
+        Texts without letters are in none. The shorter a text, the less it must score,
+        since short ones say little. If no language was learned, or a single one with
+        nothing to tell it from, all texts with letters count as known.
         """
         if not text or not has_letter(text):
             return False
-        if len(text) < LEAST_CHARACTERS:
-            return True
         language, score = self.predict(text)
-        return score >= self.least_scores.get(language, 0.0)
+        return score >= self.least_scores.get(language, 0.0) * len(text) / (len(text) + LEAST_CHARACTERS)
 
 
 def _chance(margin: float) -> float:
