@@ -212,3 +212,35 @@ def test_scores_match_python_on_the_feed(spark, data_dir, python_reviews):
             assert row.sentiment_score == pytest.approx(expected, abs=1e-4)
             category = "Positive" if expected > 0.2 else "Negative" if expected < -0.2 else "Neutral"
             assert row.sentiment_category == category
+
+
+def test_department_and_item_means_match_python(spark, data_dir, python_reviews):
+    clean, _ = python_reviews
+    groups = {"department": {}, "item": {}, "month": {}}
+    for r in reviews.score_reviews(spark, data_dir).select("review_id", "sentiment_score", "sentiment_category").collect():
+        row = clean[r.review_id]
+        scored = (r.sentiment_score, row["rating"], r.sentiment_category == "Negative")
+        month = row["submitted_at"].date().replace(day=1)
+        for kind, key in (("department", row["department_name"]), ("item", row["clothing_id"]),
+                          ("month", (row["department_name"], month))):
+            groups[kind].setdefault(key, []).append(scored)
+
+    def mean(rows, i):
+        values = [r[i] for r in rows if r[i] is not None]
+        return pytest.approx(sum(values) / len(values)) if values else None
+
+    trend = reviews.department_summary(spark, data_dir).collect()
+    rows = groups["department"]["Trend"]
+    assert [tuple(r) for r in trend] == [("Trend", mean(rows, 0), mean(rows, 1))]
+    assert reviews.department_summary(spark, data_dir, "trend").count() == 0
+    items = {r.clothing_id: tuple(r)[1:] for r in reviews.item_sentiment_summary(spark, data_dir).collect()}
+    assert items == {k: (len(v), mean(v, 1), mean(v, 0), mean(v, 2)) for k, v in groups["item"].items()}
+    months = {(r.department_name, r.month): tuple(r)[2:] for r in reviews.monthly_department_sentiment(spark, data_dir).collect()}
+    assert months == {k: (len(v), mean(v, 0), mean(v, 1)) for k, v in groups["month"].items()}
+
+
+def test_complaint_words_match_python(spark, data_dir, python_reviews):
+    clean, _ = python_reviews
+    words = Counter(t for r in clean.values() if r["department_name"] == "Trend" and r["rating"] <= 2 for t in r["processed"] if t)
+    expected = sorted(words.items(), key=lambda w: (-w[1], w[0]))[:10]
+    assert [tuple(r) for r in reviews.complaint_words(spark, data_dir).collect()] == expected
