@@ -615,6 +615,32 @@ def age_density_by_status(spark: SparkSession, data_dir: str, points: int = 512)
     return kde.select("customer_status", F.col("point").cast("int").alias("point"), "age_value", "density")
 
 
+def closure_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every predictor by how much its distribution among closed accounts overlaps that among active ones.
+
+    The overlap is 1 for equal distributions and 0 for separate ones: the smaller of
+    both shares, summed over a text predictor's values, or the area under both
+    density curves of a number. The curves are written as ``closure_density_curves``.
+    """
+    known = accounts(spark, data_dir)
+    numbers = known.select("customer_status", *[F.col(c).cast("double").alias(c) for c in NUMERIC_PREDICTORS]).unpivot(
+        "customer_status", NUMERIC_PREDICTORS, "predictor", "value")
+    curves = publish(dist.density_curves(numbers, "value", ["predictor", "customer_status"]), "closure_density_curves")
+
+    texts = known.unpivot("customer_status", list(FACTOR_LEVELS), "predictor", "value").where("value IS NOT NULL")
+    closed = F.col("customer_status") == POSITIVE_STATUS
+    counts = texts.groupBy("predictor", "value").agg(F.count_if(closed).alias("c"), F.count_if(~closed).alias("a"))
+    every = Window.partitionBy("predictor")
+    share = [F.try_divide(F.col(c), F.sum(c).over(every)) for c in ("c", "a")]
+    # ``least`` passes over NULLs, but a status without values has no distribution to compare.
+    smaller = F.when(share[0].isNotNull() & share[1].isNotNull(), F.least(*share))
+    overlaps = dist.curve_overlap(curves, "predictor", "customer_status").unionByName(
+        counts.select("predictor", smaller.alias("smaller")).groupBy("predictor").agg(F.sum("smaller").alias("overlap")))
+    named = spark.createDataFrame([(p,) for p in PREDICTORS], "predictor string").join(overlaps, "predictor", "left")
+    rank = F.row_number().over(Window.orderBy(F.col("overlap").asc_nulls_last(), "predictor"))
+    return named.select("predictor", "overlap", rank.alias("rank"))
+
+
 def income_histogram_by_status(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     return dist.density_histogram(accounts(spark, data_dir), "income", "customer_status", bins)
 
