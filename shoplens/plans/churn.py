@@ -222,12 +222,13 @@ def at_risk_accounts(spark: SparkSession, data_dir: str, parts: int = 5) -> Data
 
 # ---------------------------------------------------------------- trees
 
-def pruned_nodes(nodes: list[Row], cost_complexity: float) -> list[dict]:
+def pruned_nodes(nodes: list[Row], cost_complexity: float, min_n: int) -> list[dict]:
     """The nodes of a fitted tree after cost-complexity pruning, numbered anew from the root.
 
     A tree costs the summed Gini impurity of its leaves, weighted by their rows,
     plus ``cost_complexity`` times the root's impurity for each leaf. A split stays
-    if the cheapest tree below it costs less than a leaf in its place.
+    if the cheapest tree below it costs less than a leaf in its place, and if its
+    node has at least ``min_n`` rows.
     """
     known = {n["id"]: n for n in nodes}
     impurity = lambda n: n["impurity"] * sum(n["impurityStats"]) / sum(known[0]["impurityStats"])
@@ -238,7 +239,7 @@ def pruned_nodes(nodes: list[Row], cost_complexity: float) -> list[dict]:
         leaf = node | {"gain": -1.0, "leftChild": -1, "rightChild": -1,
                        "split": {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}}
         alone = impurity(node) + penalty
-        if node["leftChild"] < 0:
+        if node["leftChild"] < 0 or sum(node["impurityStats"]) < min_n:
             return alone, [leaf]
         (left, below), (right, beside) = cheapest(node["leftChild"]), cheapest(node["rightChild"])
         return (alone, [leaf]) if alone <= left + right else (left + right, [node, *below, *beside])
@@ -248,11 +249,12 @@ def pruned_nodes(nodes: list[Row], cost_complexity: float) -> list[dict]:
     return [n | {k: number[n[k]] for k in ("id", "leftChild", "rightChild")} for n in kept]
 
 
-def prune_tree(spark: SparkSession, model: DecisionTreeClassificationModel, cost_complexity: float) -> DecisionTreeClassificationModel:
+def prune_tree(spark: SparkSession, model: DecisionTreeClassificationModel, cost_complexity: float,
+               min_n: int) -> DecisionTreeClassificationModel:
     """The fitted tree cut back to the splits worth their cost; a tree has at most 2^(depth + 1) nodes."""
     path = save_model(spark, model, "tree_fits")
     stored = spark.read.parquet(f"{path}/data")
-    kept = pruned_nodes(stored.collect(), cost_complexity)
+    kept = pruned_nodes(stored.collect(), cost_complexity, min_n)
     if len(kept) == model.numNodes:
         return model
     spark.read.text(f"{path}/metadata").coalesce(1).write.text(f"{path}-pruned/metadata")
@@ -265,11 +267,11 @@ def _assemble(df: DataFrame) -> DataFrame:
 
 
 def fit_tree(train: DataFrame, cost_complexity: float, tree_depth: int, min_n: int):
-    """A Gini tree with at least ``min_n`` rows a leaf, pruned by cost complexity."""
+    """A Gini tree pruned by cost complexity; nodes of fewer than ``min_n`` rows are not split, leaves have a third of that."""
     data = _assemble(train).withColumn("y", (F.col("label") == POSITIVE_STATUS).cast("double"))
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="y", impurity="gini", maxDepth=int(tree_depth),
-                                  minInstancesPerNode=int(min_n), seed=SEED)
-    return prune_tree(train.sparkSession, tree.fit(data), float(cost_complexity))
+                                  minInstancesPerNode=max(1, round(min_n / 3)), seed=SEED)
+    return prune_tree(train.sparkSession, tree.fit(data), float(cost_complexity), int(min_n))
 
 
 def score_tree(model, df: DataFrame) -> DataFrame:

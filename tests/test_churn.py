@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shoplens.operators.discriminant import DiscriminantAnalysis, DiscriminantModel
@@ -152,3 +153,24 @@ def test_the_whole_study(spark, data_root):
     few = churn.churn_study_run(spark, os.path.join(data_root, "sf0.001"))
     assert {r.model for r in few.select("model").distinct().collect()} == {"lda", "tree"}
     assert any("QDA not fitted" in r.line for r in read_published(spark, "churn_study/report").collect())
+
+
+def test_small_tree_nodes_are_not_split_and_pruning_removes_splits(spark, tmp_path):
+    """Made-up accounts whose closing depends on two figures, with noise."""
+    rng = random.Random(8)
+    rows = []
+    for _ in range(1500):
+        x = [rng.random(), rng.random(), rng.random()]
+        closed = (x[0] > 0.6 or x[1] > 0.8) != (rng.random() < 0.15)
+        rows.append((Vectors.dense(x), "closed_account" if closed else "active"))
+    data = spark.createDataFrame(rows, ["features", "label"])
+    sizes = []
+    for i, cost in enumerate((1e-10, 0.02, 10.0)):
+        churn.fit_tree(data, cost, tree_depth=10, min_n=40).write().save(f"{tmp_path}/{i}")
+        nodes = spark.read.parquet(f"{tmp_path}/{i}/data").collect()
+        rows_in = {n.id: sum(n.impurityStats) for n in nodes}
+        assert rows_in[0] == 1500
+        assert all(rows_in[n.id] >= (40 if n.leftChild >= 0 else 13) for n in nodes)
+        assert all(rows_in[n.leftChild] + rows_in[n.rightChild] == rows_in[n.id] for n in nodes if n.leftChild >= 0)
+        sizes.append(len(nodes))
+    assert sizes[0] > sizes[1] > sizes[2] == 1
