@@ -25,6 +25,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def loose_text(c: Column | str) -> Column:
+    """Text that equals any other spelling of it: comparisons, joins and groups ignore case and accents.
+
+    White space is dropped at the ends, and any run of it inside is one space.
+    """
+    return F.collate(F.trim(F.regexp_replace(_col(c), "(?U)\\s+", " ")), "UNICODE_CI_AI")
+
+
 def lowercase(c: Column | str) -> Column:
     return F.lower(_col(c))
 

@@ -25,6 +25,9 @@ NEGATION_FACTOR = -0.74
 DISTANCE_SCALE = [1.0, 0.95, 0.9]
 NORMALIZATION_ALPHA = 15.0
 
+# In a sentence with a contrasting word, what stands before it counts less than what follows.
+BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
+
 ALL_FIELDS = ("stop", "lemma", "valence", "booster", "dampener", "negator")
 PREPROCESS_FIELDS = ("stop", "lemma")
 SCORE_FIELDS = ("valence", "booster", "dampener", "negator")
@@ -101,11 +104,16 @@ class Dictionary:
         """
         return df.withColumn(out, F.transform(F.col(tokens), lambda w: self._attr_struct(w, fields)))
 
+    def topic_words(self, tokens: Column | str) -> Column:
+        """The different tokens that are neither stop words nor part of the sentiment rules."""
+        known = sorted({w for kind in ("stop", *SCORE_FIELDS) for w in self.inline[kind]} | {""})
+        return F.filter(F.array_distinct(tokens), lambda w: ~w.isin(known))
 
 
 def preprocess(df: DataFrame, text: str, dictionary: Dictionary,
-               processed_col: str = "processed_text", tokens_col: str = "tokens") -> DataFrame:
-    """Tokens without stop words, replaced by their dictionary lemma, in original order.
+               processed_col: str = "processed_text", tokens_col: str = "tokens",
+               keep_stop_words: bool = False) -> DataFrame:
+    """Tokens without stop words (unless kept), replaced by their dictionary lemma, in original order.
 
     Adds ``processed_col`` (tokens joined by single spaces) and ``tokens_col``
     (that text split on single spaces; empty when the text is empty).
@@ -113,7 +121,7 @@ def preprocess(df: DataFrame, text: str, dictionary: Dictionary,
     raw = "__raw_tokens"
     out = df.withColumn(raw, word_tokens(F.col(text)))
     out = dictionary.annotate(out, raw, "__raw_attrs", PREPROCESS_FIELDS)
-    kept = F.filter(F.col("__raw_attrs"), lambda a: ~a["stop"])
+    kept = F.col("__raw_attrs") if keep_stop_words else F.filter("__raw_attrs", lambda a: ~a["stop"])
     lemmas = F.transform(kept, lambda a: F.coalesce(a["lemma"], a["word"]))
     return (
         out.withColumn(processed_col, join_words(lemmas))
@@ -150,23 +158,37 @@ def token_values(attrs: Column) -> Column:
     )
 
 
+def weigh_contrast(values: Column, tokens: Column, word: str) -> Column:
+    """Token values halved before the first ``word`` and raised by half after it; unchanged without it."""
+    place = F.array_position(tokens, word) - 1
+    return F.transform(values, lambda v, i: v * F.when((place < 0) | (i == place), 1.0).when(
+        i < place, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST))
+
+
 def compound(total: Column) -> Column:
-    """s / sqrt(s^2 + alpha), rounded to 4 places. ``total`` should be a column reference."""
-    return F.round(total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA)), 4)
+    """s / sqrt(s^2 + alpha). ``total`` should be a column reference."""
+    return total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA))
 
 
-def sentiment_score(df: DataFrame, tokens: str, dictionary: Dictionary, out: str = "sentiment_score") -> DataFrame:
+def sentiment_score(df: DataFrame, tokens: str, dictionary: Dictionary, out: str = "sentiment_score",
+                    contrast: str | None = None, digits: int | None = 4) -> DataFrame:
     """Lexicon score of each row's ``tokens`` with look-back booster, dampener and negator rules.
 
-    Score in [-1, 1] rounded to 4 places; 0 with no lexicon token; NULL for no
-    tokens. Each intermediate is its own column, so the token annotations and
+    Score in [-1, 1] rounded to ``digits`` places (None: unrounded); 0 with no
+    lexicon token; NULL for no tokens. ``contrast`` names a word such as 'but' that
+    lowers the weight of what precedes it; it needs tokens that keep their stop
+    words, one sentence a row. Each intermediate is its own column, so the token annotations and
     the valence sum are computed once per row.
     """
     annotated = dictionary.annotate(df, tokens, "__score_attrs", SCORE_FIELDS)
-    summed = annotated.withColumn(
-        "__score_sum", F.aggregate(token_values(F.col("__score_attrs")), F.lit(0.0), lambda acc, v: acc + v)
-    )
-    score = F.when(F.size("__score_attrs") == 0, F.lit(None).cast("double")).otherwise(compound(F.col("__score_sum")))
+    values = token_values(F.col("__score_attrs"))
+    if contrast is not None:
+        values = weigh_contrast(values, F.col(tokens), contrast)
+    summed = annotated.withColumn("__score_sum", F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))
+    score = compound(F.col("__score_sum"))
+    if digits is not None:
+        score = F.round(score, digits)
+    score = F.when(F.size("__score_attrs") == 0, F.lit(None).cast("double")).otherwise(score)
     return summed.withColumn(out, score).drop("__score_attrs", "__score_sum")
 
 

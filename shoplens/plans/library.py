@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, month_start, safe_ratio
+from ..functions.text import loose_text
 from ..operators import relational as rel
 from ..session import publish, published_path
 from ..sources.schemas import FOREIGN_KEYS, LIBRARY_TABLES, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED
@@ -115,11 +116,16 @@ def _first_name(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.min_by("name", key).alias("name"))
 
 
-def author_material_count(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Authorship rows of the authors named ``name`` (default: the author with the lowest id)."""
+def author_material_count(spark: SparkSession, data_dir: str, name: str | None = None, any_spelling: bool = False) -> DataFrame:
+    """Authorship rows of the authors named ``name`` (default: the author with the lowest id).
+
+    With ``any_spelling`` the name may differ in case, accents and white space.
+    """
     authors = read_table(spark, data_dir, "authors")
     target = _first_name(authors, "author_id") if name is None else spark.range(1).select(F.lit(name).alias("name"))
-    chosen = authors.join(target, "name", "left_semi").select("author_id", F.col("name").alias("author_name"))
+    spelt = loose_text("name") if any_spelling else F.col("name")
+    chosen = authors.withColumn("spelt", spelt).join(target.select(spelt.alias("spelt")), "spelt", "left_semi").select(
+        "author_id", F.col("name").alias("author_name"))
     links = read_table(spark, data_dir, "authorships").select("author_id")
     return chosen.join(links, "author_id").groupBy("author_name").agg(
         F.count(F.lit(1)).alias("material_count")

@@ -419,6 +419,23 @@ def complaint_words(spark: SparkSession, data_dir: str, department: str = "Trend
     return rel.top_k(counts, [F.col("occurrences").desc(), F.col("word").asc()], k)
 
 
+def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers praise and criticise: how positive the sentences are that mention a garment part, fabric or other topic.
+
+    Sentences keep their stop words, so that "not good, but soft" is read as written.
+    """
+    words = dictionary(spark, data_dir)
+    given = unique_documents(read_table(spark, data_dir, "reviews")).where(
+        F.col("review_text").isNotNull() & F.col("rating").isNotNull())
+    sentences = given.select("department_name", F.explode_outer(F.split("review_text", "[.!?]")).alias("sentence"))
+    tokens = tx.preprocess(sentences.withColumn("sentence", clean_text("sentence")), "sentence", words, keep_stop_words=True)
+    scored = tx.sentiment_score(tokens, "tokens", words, "score", contrast="but", digits=None)
+    mentions = scored.select("department_name", "score", F.explode_outer(words.topic_words("tokens")).alias("term"))
+    return mentions.where(F.col("term").isNotNull()).groupBy("department_name", "term").agg(
+        F.count(F.lit(1)).alias("sentences"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("score") < -0.2).cast("double")).alias("negative_share"))
+
+
 def item_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_scored(spark, data_dir).groupBy("clothing_id").agg(
         F.count(F.lit(1)).alias("review_count"),

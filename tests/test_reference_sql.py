@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from shoplens.plans import churn, circulation, library, reviews
+from shoplens.plans import catalogue, churn, circulation, library, reviews
 from helpers import assert_same_rows
 
 TABLES = ["reviews", "accounts", "catalogs", "genres", "staff", "authors", "members", "materials",
@@ -39,6 +39,7 @@ CASES = [
     (circulation.copies_needed, circulation.COPIES_NEEDED_SQL),
     (circulation.member_cohorts, circulation.MEMBER_COHORTS_SQL),
     (circulation.member_loan_gaps, circulation.MEMBER_LOAN_GAPS_SQL),
+    (catalogue.catalogue_works, catalogue.CATALOGUE_WORKS_SQL),
     (reviews.clean_reviews, reviews.CLEAN_REVIEWS_SQL),
     (reviews.review_language_share, reviews.REVIEW_LANGUAGE_SHARE_SQL),
     (reviews.item_highlight_reviews, reviews.ITEM_HIGHLIGHT_REVIEWS_SQL),

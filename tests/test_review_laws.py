@@ -244,3 +244,40 @@ def test_complaint_words_match_python(spark, data_dir, python_reviews):
     words = Counter(t for r in clean.values() if r["department_name"] == "Trend" and r["rating"] <= 2 for t in r["processed"] if t)
     expected = sorted(words.items(), key=lambda w: (-w[1], w[0]))[:10]
     assert [tuple(r) for r in reviews.complaint_words(spark, data_dir).collect()] == expected
+
+
+def test_sentiment_drivers_match_python(spark, data_dir, python_reviews):
+    clean, words = python_reviews
+    kinds = lambda kind: {w["word"]: w for w in words if w["kind"] == kind}
+    lexicon, lemma, ruled = kinds("lexicon"), kinds("lemma"), kinds("stop")
+    sign = {w: (kind, step) for kind, step in (("booster", 0.293), ("dampener", -0.293), ("negator", None)) for w in kinds(kind)}
+
+    def score(tokens):
+        total, but = 0.0, tokens.index("but") if "but" in tokens else None
+        for i, token in enumerate(tokens):
+            if token not in lexicon:
+                continue
+            value = lexicon[token]["valence"]
+            for distance, scale in ((1, 1.0), (2, 0.95), (3, 0.9)):
+                before = tokens[i - distance] if i >= distance else ""
+                if before in lexicon or before not in sign:
+                    continue
+                kind, step = sign[before]
+                value = value * -0.74 if kind == "negator" else value + math.copysign(scale, value) * step
+            total += value * (1 if but is None else 0.5 if i < but else 1.5)
+        return total / math.sqrt(total * total + 15)
+
+    found = {}
+    for r in clean.values():
+        for sentence in re.split("[.!?]", r["review_text"]):
+            text = re.sub(r"[^a-zA-Z \t\n\x0b\f\r]", "", sentence.lower())
+            tokens = [p for t in re.split(r"[ \t\n\x0b\f\r]+", text) if t for p in CONTRACTIONS.get(t, [t])]
+            tokens = [lemma[t]["lemma"] if t in lemma else t for t in tokens]
+            for term in set(tokens) - set(lexicon) - set(ruled) - set(sign):
+                found.setdefault((r["department_name"], term), []).append(score(tokens))
+    got = {(r.department_name, r.term): r for r in reviews.sentiment_drivers(spark, data_dir).collect()}
+    assert set(got) == set(found)
+    for key, scores in found.items():
+        assert got[key].sentences == len(scores)
+        assert got[key].mean_score == pytest.approx(np.mean(scores), abs=1e-12)
+        assert got[key].negative_share == pytest.approx(np.mean([s < -0.2 for s in scores]))
