@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shoplens.llm import blocks, embedding_dedup
-from shoplens.llm.components import connected_components
+from shoplens.operators.components import connected_components
 
 
 @pytest.fixture

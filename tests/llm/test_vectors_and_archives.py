@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import embedding_dedup, warc
 from shoplens.llm.blocks import spanning_links
-from shoplens.llm.components import connected_components
+from shoplens.operators.components import connected_components
 
 
 def _groups(n, pairs):
