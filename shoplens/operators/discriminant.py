@@ -9,6 +9,7 @@ it is saved and loaded like any other stage of a pipeline.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def class_moments(rows: DataFrame, features: str, label: str) -> dict[str, tuple[int, np.ndarray, np.ndarray]]:
+#: Row count, mean vector and centred cross-products of a group of rows.
+Moments = tuple[int, np.ndarray, np.ndarray]
+
+
+def class_moments(rows: DataFrame, features: str, label: str) -> dict[str, Moments]:
     """Per class: row count, mean vector and centred cross-products. Rows without a label are left out."""
     def add_up(frames):
         sums: dict[str, np.ndarray] = {}
@@ -44,6 +49,27 @@ def class_moments(rows: DataFrame, features: str, label: str) -> dict[str, tuple
     return found
 
 
+def merged(parts: Iterable[Moments]) -> Moments:
+    """Moments of all rows of several groups together."""
+    parts = list(parts)
+    total = sum(n for n, _, _ in parts)
+    mean = sum(n * m for n, m, _ in parts) / total
+    return total, mean, sum(scatter + n * np.outer(m - mean, m - mean) for n, m, scatter in parts)
+
+
+def with_prior(moments: dict[str, Moments], rows: float) -> dict[str, Moments]:
+    """The class moments as if each class held ``rows`` more rows' worth of spread, the same in all classes.
+
+    That spread is of independent features which vary as much as over all given
+    rows. It decides where a class has few rows, and hardly counts where it has
+    many. Features should be of similar scale; one that never varies gets a variance of 1.
+    """
+    total, _, scatter = merged(moments.values())
+    variance = np.diag(scatter) / max(1, total - 1)
+    prior = rows * np.diag(np.where(variance > 1e-9, variance, 1.0))
+    return {c: (n, mean, own + prior) for c, (n, mean, own) in moments.items()}
+
+
 class _DiscriminantColumns(HasFeaturesCol, HasLabelCol, HasProbabilityCol):
     labels = Param(Params._dummy(), "labels", "classes, in the order of the probabilities", TypeConverters.toListString)
 
@@ -65,7 +91,10 @@ class DiscriminantAnalysis(Estimator, _DiscriminantColumns, DefaultParamsReadabl
         self._setDefault(quadratic=False, reg=0.0)
 
     def _fit(self, dataset: DataFrame) -> DiscriminantModel:
-        moments = class_moments(dataset, self.getFeaturesCol(), self.getLabelCol())
+        return self.fit_moments(class_moments(dataset, self.getFeaturesCol(), self.getLabelCol()))
+
+    def fit_moments(self, moments: dict[str, Moments]) -> DiscriminantModel:
+        """The model of rows of which only the class moments are known."""
         labels = self.getOrDefault("labels") if self.isDefined("labels") else sorted(moments)
         if missing := [c for c in labels if c not in moments]:
             raise ValueError(f"no training rows of class {missing}")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import functools
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -143,21 +143,22 @@ def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "y", (F.col("label") == POSITIVE_STATUS).cast("double"))
 
 
-def preprocessing(train: DataFrame) -> list:
+def preprocessing(train: DataFrame, factors: Mapping[str, list[str]] = FACTOR_LEVELS) -> list:
     """Stages that turn raw accounts into ``features``: scaled numbers and factors as 0 or 1 without their first level.
 
     A factor text that no training row holds, or a missing value, makes its
     features NaN, and so the score of any model.
     """
-    seen = train.agg(*[F.collect_set(c).alias(c) for c in FACTOR_LEVELS]).first()
+    seen = train.agg(*[F.collect_set(c).alias(c) for c in factors]).first()
     quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
     coded = [f"CASE WHEN {c} IN ({', '.join(map(quoted, sorted(seen[c])))}) THEN double({c} = '{level}') END AS {c}_{level}"
-             for c, levels in FACTOR_LEVELS.items() for level in levels[1:]]
+             for c, levels in factors.items() for level in levels[1:]]
+    dummies = [f"{c}_{level}" for c, levels in factors.items() for level in levels[1:]]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(coded)} FROM __THIS__"),
         VectorAssembler(inputCols=NUMERIC_PREDICTORS, outputCol="numbers", handleInvalid="keep"),
         StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
-        VectorAssembler(inputCols=["scaled", *DUMMIES], outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=["scaled", *dummies], outputCol="features", handleInvalid="keep"),
     ]
 
 
@@ -444,21 +445,22 @@ def compare_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ROC evaluation
 
-def score_counts(df: DataFrame, score: str, positive: str) -> DataFrame:
+def score_counts(df: DataFrame, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
     """(score, pos, neg) per distinct non-NULL score: the input of every ROC statistic."""
-    return df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("s")).agg(
+    return df.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(positive)).alias("pos"), F.count_if(~F.col(positive)).alias("neg")
     )
 
 
-def roc_auc(df: DataFrame, score: str, positive: str) -> DataFrame:
-    """Exact ROC AUC (ties one half) from score counts and distributed running totals."""
-    cum = rel.running_totals(score_counts(df, score, positive), ["s"], ["neg"])
+def roc_auc(df: DataFrame, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC AUC (ties one half), for each ``by`` group, from score counts and distributed running totals."""
+    cum = rel.running_totals(score_counts(df, score, positive, by), ["s"], ["neg"], list(by))
     below = F.col("neg_cum") - F.col("neg")
-    return cum.agg(
+    return cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (below + F.col("neg") * 0.5)).alias("__num"),
         F.sum("pos").alias("__p"), F.sum("neg").alias("__n"),
     ).select(
+        *by,
         F.when((F.col("__p") > 0) & (F.col("__n") > 0), F.col("__num") / (F.col("__p") * F.col("__n")))
         .cast("double").alias("roc_auc")
     )

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
-from ..streaming.feeds import feed_path, read_feed, run_append, run_complete
+from ..streaming.feeds import MAX_BATCH_BYTES, feed_path, read_feed, run_append, run_complete
 from ..session import save_model
+from ..sources.schemas import BORROWS
 from . import churn
 from . import reviews as rv
 
@@ -110,6 +111,22 @@ def stream_daily_loans(spark: SparkSession, data_dir: str, source: str | None =
     return run_complete(agg, spark, "daily_loans", source)
 
 
+def current_loans(spark: SparkSession, source: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The loan table, kept current from the desk's checkouts and returns in ``source``.
+
+    Events may repeat and come in any order. All that is known of a loan is kept as
+    state, however long it takes: a return without its checkout shows no row, and a
+    late or repeated checkout never reopens a loan. Each batch publishes a whole
+    table, so a reader never meets half an update.
+    """
+    events = read_feed(spark, source, "loan_events", max_bytes)
+    # Checkouts of one loan are copies of each other, so the largest value of a column is its value.
+    known = events.groupBy("borrow_id").agg(
+        F.bool_or(F.col("event") == "checkout").alias("lent"),
+        *[F.max(c).alias(c) for c in BORROWS.names if c != "borrow_id"])
+    return run_complete(known, spark, "current_loans", source, finish=lambda batch: batch.where("lent").select(BORROWS.names))
+
+
 # ---------------------------------------------------------------- card accounts
 
 def score_arriving_accounts(spark: SparkSession, model_path: str, source: str) -> DataFrame:

@@ -38,6 +38,8 @@ BORROWS = _schema(
     ("borrow_id", B), ("material_id", B), ("member_id", B), ("staff_id", B),
     ("borrow_date", DT), ("due_date", DT), ("return_date", DT),
 )
+# What the lending desk reports: a 'checkout' with all but the return date, or a 'return' with the loan's id and return date.
+LOAN_EVENTS = _schema(("event", S), *[(f.name, f.dataType) for f in BORROWS])
 
 WORD_LISTS = _schema(("word", S), ("kind", S), ("valence", D), ("lemma", S))
 
@@ -52,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "materials": MATERIALS,
     "authorships": AUTHORSHIPS,
     "borrows": BORROWS,
+    "loan_events": LOAN_EVENTS,
     "word_lists": WORD_LISTS,
 }
 

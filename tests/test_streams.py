@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplens.plans import churn, library, reviews, streams
+from shoplens.sources.schemas import LOAN_EVENTS
 from helpers import assert_same_rows
 
 
@@ -81,3 +84,45 @@ def test_accounts_are_scored_as_they_arrive(spark, data_root):
     ranks, closed = rows["prob_closed"][complete].rank(), (rows["customer_status"] == "closed_account")[complete]
     area = (ranks[closed].mean() - (closed.sum() + 1) / 2) / (~closed).sum()
     assert area > 0.85
+
+
+def test_loans_stay_current_whatever_the_order_of_events(spark, data_root):
+    loans = pq.read_table(os.path.join(data_root, "sf0.001", "borrows.parquet")).to_pandas(date_as_object=True)
+    loans = loans.drop_duplicates("borrow_id")
+    returned = loans["return_date"].notna()
+    lent = loans.assign(event="checkout", return_date=None)
+    back = loans.loc[returned, ["borrow_id", "return_date"]].assign(event="return")
+    events = pd.concat([lent, back, lent.head(40), back.head(40)])[LOAN_EVENTS.names].sample(frac=1, random_state=4)
+    landing = tempfile.mkdtemp(prefix="desk-")
+    schema = pa.schema([(f.name, pa.string() if f.name == "event" else pa.date32() if f.name.endswith("date") else pa.int64())
+                        for f in LOAN_EVENTS])
+    closed = set()
+    spark.conf.set("shoplens.output.dir", tempfile.mkdtemp(prefix="out-"))
+    try:
+        for i, part in enumerate(np.array_split(np.arange(len(events)), 5)):
+            pq.write_table(pa.Table.from_pandas(events.iloc[part], schema, preserve_index=False), f"{landing}/{i}.parquet")
+            if i % 2 == 0:
+                current = streams.current_loans(spark, landing, max_bytes=1).toPandas()
+                assert current["borrow_id"].is_unique
+                seen = events.iloc[:part[-1] + 1]
+                assert set(current["borrow_id"]) == set(seen.loc[seen["event"] == "checkout", "borrow_id"])
+                now = set(current.loc[current["return_date"].notna(), "borrow_id"])
+                assert closed <= now
+                closed = now
+    finally:
+        spark.conf.unset("shoplens.output.dir")
+    assert_same_rows(current, loans)
+
+
+def test_complaint_words_stream_counts_repeats_in_later_batches_once(spark, data_root):
+    data_dir, landing = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="complaints-")
+    feed = pq.read_table(os.path.join(data_dir, "reviews.parquet"))
+    _land(feed, landing, 2)
+    spark.conf.set("shoplens.output.dir", tempfile.mkdtemp(prefix="out-"))
+    try:
+        streams.stream_complaint_words(spark, data_dir, source=landing)
+        pq.write_table(feed.slice(0, 2000), os.path.join(landing, "again.parquet"))
+        got = streams.stream_complaint_words(spark, data_dir, source=landing).toPandas()
+    finally:
+        spark.conf.unset("shoplens.output.dir")
+    assert_same_rows(got, reviews.complaint_words(spark, data_dir).toPandas())
