@@ -102,3 +102,11 @@ def test_categories(spark):
     df = spark.createDataFrame([(0.21,), (0.2,), (-0.2,), (-0.2001,), (None,)], "s double")
     got = [r.c for r in df.select(tx.sentiment_category("s").alias("c")).collect()]
     assert got == ["Positive", "Neutral", "Neutral", "Negative", "Neutral"]
+
+
+def test_term_counts_need_no_shuffle(spark):
+    docs = {1: ["b", "a", "b", ""], 2: [], 3: ["a"], 4: ["c", "c", "c"], 5: None}
+    df = spark.createDataFrame(list(docs.items()), "id int, tokens array<string>")
+    counts = tx.term_frequencies(df, "id", "tokens")
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (3, "a", 1), (4, "c", 3)]
+    assert "Exchange" not in counts._jdf.queryExecution().toString()
