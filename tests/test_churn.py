@@ -174,3 +174,22 @@ def test_small_tree_nodes_are_not_split_and_pruning_removes_splits(spark, tmp_pa
         assert all(rows_in[n.leftChild] + rows_in[n.rightChild] == rows_in[n.id] for n in nodes if n.leftChild >= 0)
         sizes.append(len(nodes))
     assert sizes[0] > sizes[1] > sizes[2] == 1
+
+
+def test_tuning_reads_the_accounts_in_few_partitions(spark, data_root, monkeypatch):
+    """However finely the session shuffles, a fit's many passes don't run a task for each shuffle partition."""
+    seen = []
+
+    def fit(frame, cand, fold):
+        seen.append(frame.rdd.getNumPartitions())
+        return [(cand["candidate"], fold, "roc_auc", 0.5)]
+
+    monkeypatch.setattr(churn, "_fold_metrics", fit)
+    monkeypatch.setattr(churn, "_TUNING_CACHE", {})
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        churn.churn_tree_tuning(spark, f"{data_root}/sf0.01", n_candidates=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(seen) == churn.FOLDS and max(seen) <= 2 * spark.sparkContext.defaultParallelism
