@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import reviews
+from shoplens.sources.schemas import REVIEWS
 
 CONTRACTIONS = {"cannot": ["can", "not"], "gimme": ["gim", "me"], "gonna": ["gon", "na"],
                 "gotta": ["got", "ta"], "lemme": ["lem", "me"], "wanna": ["wan", "na"]}
@@ -143,6 +144,20 @@ def test_topics_and_mixtures(spark, data_dir):
         assert dominant == int(np.argmax(dist))
 
 
+def test_mixtures_read_the_texts_once(spark, data_dir, tmp_path):
+    """The texts reach the tokens and nothing after them; every cleaned review still has a mixture."""
+    texts = ["Lovely soft dress", "", None, "Poor seams, poor dress", "12345"]  # made up for this test
+    rows = [(i, 1, 30, None, text, 4 if i < 20 else None, *[None] * 7) for i, text in enumerate(texts * 5)]
+    spark.createDataFrame(rows + rows[:3], REVIEWS).write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.read.parquet(f"{data_dir}/word_lists.parquet").write.parquet(f"{tmp_path}/word_lists.parquet")
+    found = reviews.review_topic_mixture(spark, str(tmp_path))
+    assert "review_text" not in found._jdf.queryExecution().executedPlan().toString()
+    mixtures = {r.review_id: r.topic_distribution for r in found.collect()}
+    assert found.count() == len(mixtures) and set(mixtures) == {i for i in range(20) if texts[i % 5] is not None}
+    assert all(sum(m) == pytest.approx(1) for m in mixtures.values())
+    assert mixtures[1] == mixtures[4] == [0.1] * 10
+
+
 def test_recommendation_classifier_quality(spark, data_dir):
     scored = reviews.recommendation_classifier(spark, data_dir).toPandas()
     assert len(scored) >= 1000
