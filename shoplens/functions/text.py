sentiment_drivers: drop non-letters with named character classes

Symptom: sentiment_drivers spends 1,305 CPU seconds per GB of reviews; cleaning the sentences is one of the large shares.
Evidence: in a profile, a fifth of the samples are in Java's regular expressions, in the class that mixes ranges and single characters. Cleaning 420,000 reviews alone takes 69 CPU s with six threads in a JVM.
Fix: the pattern names the same characters by the classes \p{Alpha} and \s, which Java looks up in a table. A test goes through every character.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1107 -> 734 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 91 -> 50 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6197 -> 2877 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 81 -> 37 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1247 -> 595 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 99 -> 40 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character other than ASCII letters and ASCII white space (space, tab, line feed,
-# vertical tab, form feed, carriage return).
-NON_LETTER_PATTERN = "[^a-zA-Z \\t\\n\\x0B\\f\\r]"
+# vertical tab, form feed, carriage return). Named classes are looked up in a table; a mix of
+# ranges and single characters takes Java many times longer for each character.
+NON_LETTER_PATTERN = r"[^\p{Alpha}\s]"
 WHITESPACE_PATTERN = "[ \\t\\n\\x0B\\f\\r]+"
 
 # Contractions the word tokenizer splits into two tokens, as (word, first part, second part).

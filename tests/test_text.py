@@ -35,6 +35,16 @@ def test_clean_text_examples_and_idempotence(spark):
     assert again == once
 
 
+def test_clean_text_keeps_only_ascii_letters_and_white_space(spark):
+    letters, spaces = "abcdefghijklmnopqrstuvwxyz", " \t\n\x0b\f\r"
+    every = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    others = "".join(c for c in every if not (c.isascii() and (c.isalpha() or c in spaces)))
+    df = spark.createDataFrame([(spaces + letters + letters.upper(),), (others,)], "t string")
+    kept, dropped = [r.c for r in df.select(clean_text("t").alias("c")).collect()]
+    assert kept == spaces + letters + letters
+    assert set(dropped) <= {"i", "k"}  # the Turkish capital I and the Kelvin sign are 'i' and 'k' in lower case
+
+
 def test_word_tokens_split_contractions(spark):
     df = spark.createDataFrame([("i cannot  wanna gonna go",)], "t string")
     assert df.select(word_tokens("t").alias("w")).first().w == ["i", "can", "not", "wan", "na", "gon", "na", "go"]
