sentiment_drivers: look each word up once and the contrasting word once a sentence

Symptom: after the change of the cleaning pattern, sentiment_drivers still spends 1,164 CPU seconds per GB of reviews, nearly all in one stage of text expressions.
Evidence: in a profile, 17 % of the samples search the sentence for "but", once for every token and three times each; 38 % are in CASE WHEN and 19 % build a structure of seven fields for every token, both interpreted because they stand in lambdas over arrays.
Fix: the place of "but" is a column of its own, found once a sentence. Words that are in no list have no attributes, stop words are filtered out before the lemmas are looked up, and the lambdas use IF.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1107 -> 734 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 91 -> 50 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6197 -> 2877 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 81 -> 37 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1247 -> 595 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 99 -> 40 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -12,6 +12,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def if_else(condition: Column, then: Column, otherwise: Column) -> Column:
+    """``then`` where the condition holds, else ``otherwise``.
+
+    For use in lambdas over arrays: Spark interprets those, and is much faster at IF than at CASE WHEN.
+    """
+    return F.call_function("if", condition, then, otherwise)
+
+
 def parse_int_flag(c: Column | str) -> Column:
     """Trim surrounding white space and read as an integer; NULL when that fails."""
     return F.trim(_col(c)).try_cast("int")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .columns import if_else
+
 # Every character other than ASCII letters and ASCII white space (space, tab, line feed,
 # vertical tab, form feed, carriage return). Named classes are looked up in a table; a mix of
 # ranges and single characters takes Java many times longer for each character.
@@ -65,12 +67,6 @@ def join_words(tokens: Column | str) -> Column:
 
 def word_tokens(c: Column | str) -> Column:
     """Word tokens of cleaned text: white-space split, with contractions split in two."""
-    words = split_words(c)
-    pieces = F.transform(
-        words,
-        lambda w: F.coalesce(
-            *[F.when(w == whole, F.array(F.lit(a), F.lit(b))) for whole, a, b in SPLIT_CONTRACTIONS],
-            F.array(w),
-        ),
-    )
-    return F.flatten(pieces)
+    whole = [w for w, _, _ in SPLIT_CONTRACTIONS]
+    parts = F.create_map(*[x for w, a, b in SPLIT_CONTRACTIONS for x in (F.lit(w), F.array(F.lit(a), F.lit(b)))])
+    return F.flatten(F.transform(split_words(c), lambda w: if_else(w.isin(whole), F.try_element_at(parts, w), F.array(w))))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import if_else
 from ..functions.text import join_words, split_on_space, word_tokens
 from ..session import write_once
 
@@ -29,14 +30,8 @@ NORMALIZATION_ALPHA = 15.0
 BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
 
 ALL_FIELDS = ("stop", "lemma", "valence", "booster", "dampener", "negator")
-PREPROCESS_FIELDS = ("stop", "lemma")
 SCORE_FIELDS = ("valence", "booster", "dampener", "negator")
 
-ATTR_TYPE = (
-    "struct<word:string,stop:boolean,lemma:string,valence:double,"
-    "booster:boolean,dampener:boolean,negator:boolean>"
-)
-
 
 def word_attributes(word_lists: DataFrame) -> DataFrame:
     """One row per word with its attributes across every kind it is listed under."""
@@ -69,9 +64,9 @@ class Dictionary:
         }
         return cls(inline)
 
-    def _member(self, w: Column, kind: str) -> Column:
-        words = self.inline[kind]
-        return w.isin(list(words)) if words else F.lit(False)
+    def _member(self, w: Column, *kinds: str) -> Column:
+        words = sorted({word for kind in kinds for word in self.inline[kind]})
+        return w.isin(words) if words else F.lit(False)
 
     def _lookup(self, w: Column, kind: str, dtype: str) -> Column:
         table = self.inline[kind]
@@ -79,31 +74,24 @@ class Dictionary:
             return F.lit(None).cast(dtype)
         keys = sorted(table)
         literal = F.from_json(F.lit(json.dumps(table)), f"map<string,{dtype}>")
-        return F.when(w.isin(keys), F.try_element_at(literal, w)).cast(dtype)
+        return if_else(w.isin(keys), F.try_element_at(literal, w), F.lit(None)).cast(dtype)
 
     def _attr_struct(self, w: Column, fields: tuple[str, ...]) -> Column:
-        """Attributes of token ``w``; fields not asked for are constants, so they cost nothing."""
-        def pick(name: str, value: Column, unused: Column) -> Column:
-            return (value if name in fields else unused).alias(name)
-
-        no = F.lit(False)
-        return F.struct(
-            w.alias("word"),
-            pick("stop", self._member(w, "stop"), no),
-            pick("lemma", self._lookup(w, "lemma", "string"), F.lit(None).cast("string")),
-            pick("valence", self._lookup(w, "valence", "double"), F.lit(None).cast("double")),
-            pick("booster", self._member(w, "booster"), no),
-            pick("dampener", self._member(w, "dampener"), no),
-            pick("negator", self._member(w, "negator"), no),
-        )
+        """The ``fields`` of token ``w``; NULL for a word that is listed under none of them."""
+        types = {"lemma": "string", "valence": "double"}
+        values = [self._lookup(w, f, types[f]) if f in types else self._member(w, f) for f in fields]
+        return if_else(self._member(w, *fields), F.struct(*[v.alias(f) for f, v in zip(fields, values)]), F.lit(None))
 
     def annotate(self, df: DataFrame, tokens: str, out: str, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
-        """Add ``out``: the attributes of each token of ``tokens``, in token order.
+        """Add ``out``: the ``fields`` of each token of ``tokens``, in token order.
 
-        Only the ``fields`` asked for are looked up (the others are constants).
+        Most words of a text are in no list. Theirs is NULL, so they take one lookup.
         """
         return df.withColumn(out, F.transform(F.col(tokens), lambda w: self._attr_struct(w, fields)))
 
+    def without_stop_words(self, tokens: Column | str) -> Column:
+        return F.filter(tokens, lambda w: ~self._member(w, "stop"))
+
     def topic_words(self, tokens: Column | str) -> Column:
         """The different tokens that are neither stop words nor part of the sentiment rules."""
         known = sorted({w for kind in ("stop", *SCORE_FIELDS) for w in self.inline[kind]} | {""})
@@ -119,10 +107,10 @@ def preprocess(df: DataFrame, text: str, dictionary: Dictionary,
     (that text split on single spaces; empty when the text is empty).
     """
     raw = "__raw_tokens"
-    out = df.withColumn(raw, word_tokens(F.col(text)))
-    out = dictionary.annotate(out, raw, "__raw_attrs", PREPROCESS_FIELDS)
-    kept = F.col("__raw_attrs") if keep_stop_words else F.filter("__raw_attrs", lambda a: ~a["stop"])
-    lemmas = F.transform(kept, lambda a: F.coalesce(a["lemma"], a["word"]))
+    tokens = word_tokens(F.col(text))
+    out = df.withColumn(raw, tokens if keep_stop_words else dictionary.without_stop_words(tokens))
+    out = dictionary.annotate(out, raw, "__raw_attrs", ("lemma",))
+    lemmas = F.zip_with(raw, "__raw_attrs", lambda w, a: F.coalesce(a["lemma"], w))
     return (
         out.withColumn(processed_col, join_words(lemmas))
         .withColumn(tokens_col, split_on_space(F.col(processed_col)))
@@ -136,16 +124,16 @@ def _token_value(attrs: Column, i: Column) -> Column:
 
     def step(acc: Column, d: Column) -> Column:
         prev = F.get(attrs, i - d)
-        applies = (i - d >= 0) & prev["valence"].isNull()
         scale = F.when(d == 1, DISTANCE_SCALE[0]).when(d == 2, DISTANCE_SCALE[1]).otherwise(DISTANCE_SCALE[2])
         sign = F.when(acc < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
         delta = F.lit(BOOST_STEP) * sign * scale
         moved = (
             acc
-            + F.when(applies & prev["booster"], delta).otherwise(F.lit(0.0))
-            - F.when(applies & prev["dampener"], delta).otherwise(F.lit(0.0))
+            + F.when(prev["booster"], delta).otherwise(F.lit(0.0))
+            - F.when(prev["dampener"], delta).otherwise(F.lit(0.0))
         )
-        return F.when(applies & prev["negator"], moved * NEGATION_FACTOR).otherwise(moved)
+        return F.when(prev.isNull() | prev["valence"].isNotNull(), acc).when(
+            prev["negator"], moved * NEGATION_FACTOR).otherwise(moved)
 
     return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), start, step)
 
@@ -154,15 +142,18 @@ def token_values(attrs: Column) -> Column:
     """Per token: its valence after the look-back rules, 0 for a token without valence."""
     return F.transform(
         attrs,
-        lambda a, i: F.when(a["valence"].isNotNull(), _token_value(attrs, i)).otherwise(F.lit(0.0)),
+        lambda a, i: if_else(a["valence"].isNotNull(), _token_value(attrs, i), F.lit(0.0)),
     )
 
 
-def weigh_contrast(values: Column, tokens: Column, word: str) -> Column:
-    """Token values halved before the first ``word`` and raised by half after it; unchanged without it."""
-    place = F.array_position(tokens, word) - 1
-    return F.transform(values, lambda v, i: v * F.when((place < 0) | (i == place), 1.0).when(
-        i < place, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST))
+def weigh_contrast(values: Column, place: Column) -> Column:
+    """Token values halved before the contrasting word and raised by half after it.
+
+    ``place`` is the word's index, below 0 if there is none; then the values stay.
+    It should be a column reference, as it is read for every token.
+    """
+    return F.when(place < 0, values).otherwise(F.transform(values, lambda v, i: v * F.when(i == place, 1.0).when(
+        i < place, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)))
 
 
 def compound(total: Column) -> Column:
@@ -180,16 +171,18 @@ def sentiment_score(df: DataFrame, tokens: str, dictionary: Dictionary, out: str
     words, one sentence a row. Each intermediate is its own column, so the token annotations and
     the valence sum are computed once per row.
     """
-    annotated = dictionary.annotate(df, tokens, "__score_attrs", SCORE_FIELDS)
-    values = token_values(F.col("__score_attrs"))
+    valued = dictionary.annotate(df, tokens, "__score_attrs", SCORE_FIELDS).withColumn(
+        "__score_values", token_values(F.col("__score_attrs")))
+    values = F.col("__score_values")
     if contrast is not None:
-        values = weigh_contrast(values, F.col(tokens), contrast)
-    summed = annotated.withColumn("__score_sum", F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))
+        valued = valued.withColumn("__contrast", F.array_position(tokens, contrast) - 1)
+        values = weigh_contrast(values, F.col("__contrast"))
+    summed = valued.withColumn("__score_sum", F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))
     score = compound(F.col("__score_sum"))
     if digits is not None:
         score = F.round(score, digits)
     score = F.when(F.size("__score_attrs") == 0, F.lit(None).cast("double")).otherwise(score)
-    return summed.withColumn(out, score).drop("__score_attrs", "__score_sum")
+    return summed.withColumn(out, score).drop("__score_attrs", "__score_values", "__contrast", "__score_sum")
 
 
 def sentiment_category(score: Column | str, pos: float = 0.2, neg: float = -0.2) -> Column:

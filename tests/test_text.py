@@ -48,6 +48,15 @@ def test_clean_text_keeps_only_ascii_letters_and_white_space(spark):
 def test_word_tokens_split_contractions(spark):
     df = spark.createDataFrame([("i cannot  wanna gonna go",)], "t string")
     assert df.select(word_tokens("t").alias("w")).first().w == ["i", "can", "not", "wan", "na", "gon", "na", "go"]
+    odd = spark.createDataFrame([("",), (" \n ",), (None,), ("cannots",)], "t string")
+    assert [r.w for r in odd.select(word_tokens("t").alias("w")).collect()] == [[], [], None, ["cannots"]]
+
+
+def test_texts_are_processed_without_any_listed_word(spark):
+    none = tx.Dictionary.from_word_lists(spark.createDataFrame([], "word string, kind string, valence double, lemma string"))
+    df = tx.preprocess(spark.createDataFrame([("so good",), ("",), (None,)], "t string"), "t", none)
+    got = tx.sentiment_score(df, "tokens", none).select("processed_text", "tokens", "sentiment_score").collect()
+    assert [tuple(r) for r in got] == [("so good", ["so", "good"], 0.0), ("", [], None), (None, None, None)]
 
 
 def _score(tokens, table):
@@ -94,6 +103,27 @@ def test_scores_match_the_rules(spark, words):
             assert got[i] == pytest.approx(expected, abs=1e-4)
 
 
+def test_only_listed_words_have_attributes(spark, words):
+    df = spark.createDataFrame([(["the", "good", "dress", None, "not"],), ([],), (None,)], "tokens array<string>")
+    got = [r.a for r in words.annotate(df, "tokens", "a", ("valence", "negator")).collect()]
+    assert [a and a.asDict() for a in got[0]] == [
+        None, {"valence": dict((w, v) for w, k, v, _ in WORDS if k == "lexicon")["good"], "negator": False}, None, None,
+        {"valence": None, "negator": True}]
+    assert got[1] == [] and got[2] is None
+
+
+def test_the_contrasting_word_is_searched_once_a_sentence(spark, words):
+    docs = [["good", "but", "bad"], ["good", "bad"], ["dress", None], [], None]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, tokens array<string>")
+    scored = tx.sentiment_score(df, "tokens", words, "score", contrast="but", digits=None)
+    valence = {w: v for w, k, v, _ in WORDS if k == "lexicon"}
+    sums = [0.5 * valence["good"] + 1.5 * valence["bad"], valence["good"] + valence["bad"], 0.0]
+    got = {r.id: r.score for r in scored.collect()}
+    assert [got[i] for i in range(3)] == pytest.approx([s / math.sqrt(s * s + 15) for s in sums])
+    assert got[3] is None and got[4] is None
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("array_position") == 1
+
+
 def test_a_large_word_list_gives_the_same_texts(spark, words):
     many = WORDS + [(f"filler{i}", "lemma", None, f"base{i}") for i in range(21_000)]
     large = tx.Dictionary.from_word_lists(spark.createDataFrame(many, "word string, kind string, valence double, lemma string"))
