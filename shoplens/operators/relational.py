sentiment_breakdown: score the reviews once for counts and total

Symptom: sentiment_breakdown spends 532 CPU seconds per GB of reviews (1,227 before texts were cleaned and looked up faster), in two equal stages.
Evidence: the share divides by a total from a scalar subquery, which cleans and scores all 411,600 reviews a second time; 72 MB are shuffled and 144 MB read.
Fix: share_of_total sums the finished counts in a window, so that only the few groups are read twice. A test checks that the plan has one source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 420 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4938 -> 1543 s, shuffle 4.33 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 980 -> 299 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -59,9 +59,12 @@ def scalars(one_row: DataFrame) -> dict[str, Column]:
 
 
 def share_of_total(counts: DataFrame, count_col: str = "count", share_col: str = "share") -> DataFrame:
-    """Each group's count over the total; the total is a scalar subquery."""
-    total = counts.agg(F.sum(count_col)).scalar()
-    return counts.withColumn(share_col, F.col(count_col) / total)
+    """Each group's count over the total.
+
+    The total is a window over the finished counts, so that what they are counted
+    from is worked through once. All counts meet in one task: it is for few groups.
+    """
+    return counts.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(Window.partitionBy()))
 
 
 def share_within(counts: DataFrame, group: list[str], count_col: str, share_col: str = "share") -> DataFrame:

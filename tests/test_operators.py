@@ -27,6 +27,14 @@ def test_running_totals_match_cumsum_with_a_hot_group(spark):
     assert got == expected
 
 
+def test_shares_of_the_total_work_through_their_rows_once(spark):
+    counts = spark.range(10).groupBy(F.when(F.col("id") < 9, F.col("id") % 2).alias("g")).count()
+    shares = rel.share_of_total(counts)
+    assert {r.g: (r["count"], r.share) for r in shares.collect()} == {0: (5, 0.5), 1: (4, 0.4), None: (1, 0.1)}
+    assert shares._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert rel.share_of_total(counts.where("count < 0")).collect() == []
+
+
 def test_row_index_is_a_dense_position_per_group(spark):
     rows = [(i % 3, (i * 7919) % 1000) for i in range(1000)]
     df = spark.createDataFrame(rows, "g int, k int").repartition(7)
