@@ -32,6 +32,8 @@ ERRORS = 5.0
 MISSED = 1e-5
 #: Vectors in one part of a block.
 BLOCK_ROWS = 1024
+#: A group with more vectors than a part divided by this is compared with its mean first.
+MEAN_FIRST = 4
 
 
 def rotation(size: int, seed: int = 11) -> np.ndarray:
@@ -155,9 +157,10 @@ def within_ball(grouped: DataFrame, threshold: float) -> DataFrame:
 
     Two vectors within half the threshold's angle of a third one are within that
     angle of each other, so a group of near copies needs no comparison of all pairs.
+    That pays long before a group fills a block, whose one task would outlast the others.
     """
     unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, y: s + y * y)))
-    large = grouped.groupBy("key").count().where(F.col("count") > BLOCK_ROWS).select("key")
+    large = grouped.groupBy("key").count().where(F.col("count") > BLOCK_ROWS // MEAN_FIRST).select("key")
     means = grouped.join(large, "key").select("key", array_to_vector(unit).alias("unit")).groupBy("key").agg(Summarizer.mean(F.col("unit")).alias("mean"))
     means = write_once(means.select("key", vector_to_array("mean").alias("mean")), "near-vectors/means")
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
@@ -169,8 +172,8 @@ def within_ball(grouped: DataFrame, threshold: float) -> DataFrame:
 def linked_counts(grouped: DataFrame, threshold: float) -> DataFrame:
     """(a, b, n): links of the candidate groups (``key``), each vector standing for ``copies`` equal ones.
 
-    Rows with ``b`` connect two linked vectors and carry no count; the others say
-    how many links one block found for ``a``. Each pair is counted once.
+    Rows with ``b`` connect two linked vectors; ``n`` says how many links one block,
+    or a group's mean, found for ``a``. Each pair is counted once.
     """
     def run(frames):
         for rows, block in whole_blocks(frames):
@@ -203,9 +206,7 @@ def linked_counts(grouped: DataFrame, threshold: float) -> DataFrame:
         run, "a bigint, b bigint, n bigint")
     cores = grouped.where("core")
     whole = cores.groupBy("key").agg(F.min("id").alias("b"), F.sum("copies").alias("all"))
-    inside = cores.join(whole, "key")
-    return compared.unionByName(inside.select(F.col("id").alias("a"), "b", F.lit(0).cast("bigint").alias("n"))).unionByName(
-        inside.select(F.col("id").alias("a"), F.lit(None).cast("bigint").alias("b"), (F.col("all") - F.col("copies")).alias("n")))
+    return compared.unionByName(cores.join(whole, "key").select(F.col("id").alias("a"), "b", (F.col("all") - F.col("copies")).alias("n")))
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -66,3 +66,26 @@ def test_links_of_one_vector_repeated_or_slightly_changed(spark, sent, monkeypat
         assert [r.n_links for r in got] == (linked.sum(axis=1) - 1).tolist()
         assert [r.component_id for r in got] == _components(linked).tolist()
         assert sent[-1] < 4 * len(x)  # the exact comparison
+
+
+def test_near_copies_that_fit_one_block_are_not_compared_in_pairs(spark, sent):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=24)
+    copies = centre + rng.normal(0, 0.02, (400, 24))
+    chain = np.cos(0.2 * np.arange(5))[:, None] * np.eye(24)[0] + np.sin(0.2 * np.arange(5))[:, None] * np.eye(24)[1]
+    x = np.concatenate([copies, copies[:2], centre + rng.normal(0, 0.25, (10, 24)), chain]).astype(np.float32)
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    table = spark.createDataFrame([*rows, rows[0], (None, rows[1][1]), (900, None)], "vec_id long, embedding array<float>")
+    got = embedding_dedup.near_duplicate_vectors(table).collect()
+    every = np.concatenate([x, x[:1]]).astype(float)  # a repeated row counts as one more vector
+    units = every / np.linalg.norm(every, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    label = _components(linked)
+    expected = [(i % len(x), int(n) - 1, label[i]) for i, n in enumerate(linked.sum(axis=1))]
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got if r.vec_id is not None and r.vec_id != 900) == sorted(expected)
+    assert sorted((r.vec_id is None, r.n_links, r.component_id) for r in got if r.vec_id in (None, 900)) == [(False, 0, 900), (True, 0, None)]
+
+    sent.clear()
+    table = spark.createDataFrame(rows[:400], "vec_id long, embedding array<float>")
+    assert {r.n_links for r in embedding_dedup.near_duplicate_vectors(table).collect()} == {399}
+    assert sent[-1] == 0  # the exact comparison
